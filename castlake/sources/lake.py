@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.session import scratch_path
+from castlake.session import checkpoint_root, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -179,3 +179,50 @@ def publish(df: DataFrame, destinations: Sequence[dict]) -> dict[str, str]:
 def write_csv_report(df: DataFrame, path: str) -> None:
     """CSV with a header row, for hand-off to spreadsheet users."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def _marker(progress: str, spec: dict) -> str:
+    return partition_path(progress, spec)
+
+
+def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[dict],
+                    period_cols: Sequence[str], run_id: str) -> dict:
+    """Write ``df`` one period (e.g. month or day) per unit of work, restartably.
+
+    The result is computed once into a run-scoped stage in the shared scratch
+    folder, partitioned by ``period_cols``.  Then, for each period present,
+    every destination's partition is replaced (static overwrite, so a
+    rewritten period holds exactly the new rows) and a progress marker is
+    written.  Rerunning with the same ``run_id`` after a stop reuses the stage
+    and redoes only periods without a marker, so nothing is duplicated.
+    Destinations are dicts ``{"name", "path", "drop"?, "optional"?}``; a
+    failing optional destination is logged and reported, not raised.
+    """
+    root = checkpoint_root(spark)
+    stage = f"{root.rstrip('/')}/stage-{run_id}"
+    progress = f"{root.rstrip('/')}/progress-{run_id}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        write_partitioned(df, stage, period_cols)
+    staged = spark.read.parquet(stage)
+    periods = [r.asDict() for r in staged.select(*period_cols).distinct().orderBy(*period_cols).collect()]
+    status: dict = {"periods": len(periods), "skipped": 0, "failed": {}}
+    for spec in periods:
+        marker = _marker(progress, spec)
+        if path_exists(spark, f"{marker}/_SUCCESS"):
+            status["skipped"] += 1
+            continue
+        cond = F.lit(True)
+        for k, v in spec.items():
+            cond = cond & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
+        rows = staged.where(cond)
+        for dest in destinations:
+            try:
+                replace_partition(rows.drop(*dest.get("drop", ())), dest["path"], spec)
+            except Exception as exc:
+                if not dest.get("optional"):
+                    raise
+                log.warning("optional destination %s failed for %s: %s", dest["name"], spec, exc)
+                status["failed"].setdefault(dest["name"], []).append(spec)
+        spark.createDataFrame([tuple(spec.values())], list(spec.keys()) or ["none"]).write.mode(
+            "overwrite").parquet(marker)
+    return status
