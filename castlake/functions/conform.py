@@ -63,7 +63,7 @@ def _coerce(col: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return strip_text(col.cast("string"))
     if isinstance(kind, (T.LongType, T.IntegerType)):
-        return col.try_cast("double").try_cast(kind)
+        return F.coalesce(col.try_cast(kind), col.try_cast("decimal(38,6)").try_cast(kind))
     if isinstance(kind, T.BooleanType):
         text = F.lower(strip_text(col.cast("string")))
         return (F.when(text.isin("1", "true"), F.lit(True))

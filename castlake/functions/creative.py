@@ -52,7 +52,7 @@ def duration_seconds(text: Column) -> Column:
     ms = F.regexp_extract(text, r"^(\d+):(\d+)$", 0) != ""
     digits = F.regexp_extract(text, r"^(\d+)$", 0) != ""
     def part(i):
-        return F.element_at(F.split(text, ":"), i).try_cast("bigint")
+        return F.try_element_at(F.split(text, ":"), F.lit(i)).try_cast("bigint")
 
     return (F.when(hms, part(1) * 3600 + part(2) * 60 + part(3))
             .when(ms, part(1) * 60 + part(2))

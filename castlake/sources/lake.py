@@ -45,11 +45,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       sort_cols: Sequence[str] = ()) -> None:
     """Snappy Parquet under ``col=value`` folders, capped rows per file.
 
-    Rows are clustered by the partition keys first so each task writes few
-    files; null keys are kept (they read back as null).  ``overwrite``
+    Rows are hash-clustered by the partition keys over a fixed number of
+    writer tasks (``spark.sql.shuffle.partitions``), so each partition value
+    is written by one task and small tables still write in parallel; null
+    keys are kept (they read back as null).  ``overwrite``
     replaces the table, ``append`` only adds files.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else df
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(writers, *[F.col(c) for c in partition_cols]) if partition_cols else df
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
@@ -181,48 +184,73 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def _marker(progress: str, spec: dict) -> str:
-    return partition_path(progress, spec)
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def _period_filter(units: list[dict]) -> Column:
+    cond = F.lit(False)
+    for spec in units:
+        one = F.lit(True)
+        for k, v in spec.items():
+            one = one & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
+        cond = cond | one
+    return cond
 
 
 def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[dict],
-                    period_cols: Sequence[str], run_id: str) -> dict:
-    """Write ``df`` one period (e.g. month or day) per unit of work, restartably.
+                    period_cols: Sequence[str], run_id: str,
+                    rows_per_unit: int = 20_000_000) -> dict:
+    """Write ``df`` period by period (e.g. months or days), restartably.
 
     The result is computed once into a run-scoped stage in the shared scratch
-    folder, partitioned by ``period_cols``.  Then, for each period present,
-    every destination's partition is replaced (static overwrite, so a
-    rewritten period holds exactly the new rows) and a progress marker is
-    written.  Rerunning with the same ``run_id`` after a stop reuses the stage
-    and redoes only periods without a marker, so nothing is duplicated.
-    Destinations are dicts ``{"name", "path", "drop"?, "optional"?}``; a
-    failing optional destination is logged and reported, not raised.
+    folder, partitioned by ``period_cols``.  Consecutive pending periods are
+    grouped into units of about ``rows_per_unit`` rows (one period per unit
+    once periods are that large).  Each unit replaces exactly its periods in
+    every destination (dynamic partition overwrite, committed atomically per
+    job) and then marks each of its periods done.  Rerunning with the same
+    ``run_id`` after a stop reuses the stage and redoes only periods without
+    a marker, so nothing is lost or duplicated.  Destinations are dicts
+    ``{"name", "path", "drop"?, "optional"?}``; a failing optional
+    destination is logged and reported, not raised.
     """
     root = checkpoint_root(spark)
-    stage = f"{root.rstrip('/')}/stage-{run_id}"
-    progress = f"{root.rstrip('/')}/progress-{run_id}"
+    stage = f"{root}/stage-{run_id}"
+    progress = f"{root}/progress-{run_id}"
     if not path_exists(spark, f"{stage}/_SUCCESS"):
         write_partitioned(df, stage, period_cols)
     staged = spark.read.parquet(stage)
-    periods = [r.asDict() for r in staged.select(*period_cols).distinct().orderBy(*period_cols).collect()]
-    status: dict = {"periods": len(periods), "skipped": 0, "failed": {}}
-    for spec in periods:
-        marker = _marker(progress, spec)
-        if path_exists(spark, f"{marker}/_SUCCESS"):
-            status["skipped"] += 1
-            continue
-        cond = F.lit(True)
-        for k, v in spec.items():
-            cond = cond & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
-        rows = staged.where(cond)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = sorted(((tuple(r[c] for c in period_cols), r["n"]) for r in
+                    staged.groupBy(*period_cols).agg(F.count(F.lit(1)).alias("n")).collect()),
+                   key=lambda kv: tuple((v is None, v) for v in kv[0]))
+
+    done: set = set()
+    if path_exists(spark, progress):
+        done = {tuple(r[c] for c in period_cols) for r in spark.read.parquet(progress).collect()}
+    pending = [(k, n) for k, n in sizes if k not in done]
+    units: list[list[tuple]] = []
+    for key, n in pending:
+        if not units or sum(m for _, m in units[-1]) + n > rows_per_unit:
+            units.append([])
+        units[-1].append((key, n))
+    failed: dict[str, list] = {}
+    for unit in units:
+        specs = [dict(zip(period_cols, key)) for key, _ in unit]
+        rows = staged if len(unit) == len(sizes) else staged.where(_period_filter(specs))
         for dest in destinations:
             try:
-                replace_partition(rows.drop(*dest.get("drop", ())), dest["path"], spec)
+                (rows.drop(*dest.get("drop", ())).repartition(writers, *period_cols).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic")
+                 .option("maxRecordsPerFile", DEFAULT_MAX_RECORDS_PER_FILE)
+                 .partitionBy(*period_cols).parquet(dest["path"]))
             except Exception as exc:
                 if not dest.get("optional"):
                     raise
-                log.warning("optional destination %s failed for %s: %s", dest["name"], spec, exc)
-                status["failed"].setdefault(dest["name"], []).append(spec)
-        spark.createDataFrame([tuple(spec.values())], list(spec.keys()) or ["none"]).write.mode(
-            "overwrite").parquet(marker)
-    return status
+                log.warning("optional destination %s failed: %s", dest["name"], exc)
+                failed.setdefault(dest["name"], []).extend(specs)
+        marker = spark.createDataFrame([key for key, _ in unit], staged.select(*period_cols).schema)
+        marker.coalesce(1).write.mode("append").parquet(progress)
+    return {"periods": len(sizes), "skipped": len(sizes) - len(pending), "units": len(units),
+            "failed": failed}
