@@ -4,7 +4,7 @@ functions, so no Python runs per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Landing-URL outputs and the query key each reads (first non-blank value).
@@ -66,44 +66,50 @@ def decode_value(v: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(v, F.lit("+"), F.lit(" "))), v)
 
 
-def url_parameters(url: Column) -> dict[str, Column]:
-    """Base URL plus the first non-blank decoded value of each listed key."""
-    base = F.regexp_extract(url, r"^([^?#]*)", 1)
+def first_values(url: Column) -> Column:
+    """Map from query key to its first non-blank decoded value."""
     query = F.regexp_extract(url, r"^[^?]*\?([^#]*)", 1)
-    pairs = F.transform(_pairs(query), lambda p: F.struct(p["k"].alias("k"),
-                                                          decode_value(p["v"]).alias("v")))
+    pairs = F.transform(_pairs(query), lambda p: F.struct(p["k"].alias("k"), decode_value(p["v"]).alias("v")))
     usable = F.filter(pairs, lambda p: F.trim(p["v"]) != "")
+    empty = F.create_map().cast("map<string,string>")
+    return F.aggregate(usable, empty, lambda acc, p: F.when(F.map_contains_key(acc, p["k"]), acc)
+                       .otherwise(F.map_concat(acc, F.create_map(p["k"], p["v"]))))
 
-    def first(key: str) -> Column:
-        return F.try_element_at(F.filter(usable, lambda p: p["k"] == key), F.lit(1))["v"]
 
-    out = {"base_url": F.when(url.isNotNull(), base)}
+def add_url_parameters(df: DataFrame, url: str = "url") -> DataFrame:
+    """Base URL plus the first non-blank decoded value of each listed key."""
+    out = df.withColumn("__params", first_values(F.col(url)))
+    cols = {"base_url": F.when(F.col(url).isNotNull(), F.regexp_extract(F.col(url), r"^([^?#]*)", 1))}
     for name, keys in URL_PARAMETERS:
         keys = (keys,) if isinstance(keys, str) else keys
-        out[name] = F.when(url.isNotNull(), F.coalesce(*[first(k) for k in keys]))
-    return out
+        cols[name] = F.coalesce(*[F.try_element_at(F.col("__params"), F.lit(k)) for k in keys])
+    return out.withColumns(cols).drop("__params")
 
 
-def tracking_parameter(url: Column, columns: dict[str, Column] | None = None) -> dict[str, Column]:
-    """First tracking parameter found (URL first, then a same-named column).
+def tracking_choice(url: Column, gclid: Column | None = None) -> Column:
+    """Struct (t, v) of the first tracking parameter found, or null.
 
-    The raw query text after the first '?' is searched, fragment kept, values
-    not decoded.  A null or empty URL gives nulls without trying columns.
+    Parameters are tried in priority order; for each, the URL's raw query
+    text after the first '?' (fragment kept, values not decoded, first
+    occurrence) comes before a same-named session column (only ``gclid``).
+    A null or empty URL gives null without trying columns.
     """
-    columns = columns or {}
+    names = F.array(*[F.lit(n) for n in TRACKING_PARAMETERS])
     query = F.when(F.instr(url, "?") > 0, F.substr(url, F.instr(url, "?") + 1))
-    pairs = _pairs(query)
-    found = []
-    for name in TRACKING_PARAMETERS:
-        hit = F.try_element_at(F.filter(pairs, _key_is(name)), F.lit(1))["v"]
-        cand = F.when(hit.isNotNull(), F.struct(F.lit(name).alias("t"), hit.alias("v")))
-        found.append(cand)
-        if name in columns:
-            col = columns[name]
-            found.append(F.when(col.isNotNull() & (col != ""),
-                                F.struct(F.lit(name).alias("t"), col.alias("v"))))
-    best = F.when(url.isNotNull() & (url != ""), F.coalesce(*found))
-    return {"tracking_type": best["t"], "tracking_value": best["v"]}
+    ranked = F.transform(_pairs(query), lambda p, i: F.struct(
+        (F.array_position(names, p["k"]) * 2).alias("prio"), i.alias("pos"), p["k"].alias("t"), p["v"].alias("v")))
+    best = F.array_min(F.filter(ranked, lambda r: r["prio"] > 0))
+    if gclid is not None:
+        from_col = F.when(gclid.isNotNull() & (gclid != ""), F.struct(
+            F.lit(3).cast("bigint").alias("prio"), F.lit(0).alias("pos"), F.lit("gclid").alias("t"), gclid.alias("v")))
+        best = F.least(best, from_col)
+    return F.when(url.isNotNull() & (url != ""), F.struct(best["t"].alias("t"), best["v"].alias("v")))
+
+
+def add_tracking(df: DataFrame, url: str = "url", gclid: str | None = "gclid") -> DataFrame:
+    """tracking_type and tracking_value columns."""
+    out = df.withColumn("__tp", tracking_choice(F.col(url), F.col(gclid) if gclid else None))
+    return out.withColumns({"tracking_type": F.col("__tp.t"), "tracking_value": F.col("__tp.v")}).drop("__tp")
 
 
 def referrer_domain(referrer: Column) -> Column:
@@ -112,15 +118,15 @@ def referrer_domain(referrer: Column) -> Column:
     return F.regexp_extract(host, r"([^.]*\.)?[^.]*$", 0)
 
 
-def traffic_source(referrer: Column, url: Column, tracking_type: Column) -> Column:
+def traffic_source(referrer: Column, url: Column, tracking_type: Column, domain: Column | None = None) -> Column:
     """Traffic source label: direct, a paid network, organic search, social,
-    shopping, video or the referring domain (first rule that applies)."""
-    d = referrer_domain(referrer)
+    shopping, video or the referring domain (first rule that applies).
+    ``domain`` may pass a precomputed ``referrer_domain(referrer)``."""
+    d = referrer_domain(referrer) if domain is None else domain
     paid = tracking_type.isNotNull()
-    label = F.when(referrer.isNull() | (F.trim(referrer) == ""), F.lit("direct"))
-    for t in TRACKING_PARAMETERS:
-        if t in PAID_LABELS:
-            label = label.when(tracking_type == t, F.lit(PAID_LABELS[t]))
+    labels = F.create_map(*[F.lit(x) for kv in PAID_LABELS.items() for x in kv])
+    label = (F.when(referrer.isNull() | (F.trim(referrer) == ""), F.lit("direct"))
+             .when(F.try_element_at(labels, tracking_type).isNotNull(), F.try_element_at(labels, tracking_type)))
     for group, domains in (("social", SOCIAL_DOMAINS), ("search", SEARCH_DOMAINS),
                            ("shopping", SHOPPING_DOMAINS), ("video", VIDEO_DOMAINS)):
         for dom in domains:
@@ -130,6 +136,14 @@ def traffic_source(referrer: Column, url: Column, tracking_type: Column) -> Colu
     return label.when(F.coalesce(url.contains(d), F.lit(False)), F.lit("direct")).otherwise(d)
 
 
+def add_traffic_source(df: DataFrame, referrer: str = "referrer", url: str = "url",
+                       tracking_type: str = "tracking_type") -> DataFrame:
+    """calculated_source column (needs tracking_type)."""
+    out = df.withColumn("__domain", referrer_domain(F.col(referrer)))
+    return out.withColumn("calculated_source", traffic_source(
+        F.col(referrer), F.col(url), F.col(tracking_type), F.col("__domain"))).drop("__domain")
+
+
 def normalize_postal(code: Column) -> Column:
     """Upper-case with every U+0020 space removed."""
     return F.upper(F.replace(code, F.lit(" "), F.lit("")))

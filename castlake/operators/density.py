@@ -8,7 +8,7 @@ task; the mode is then a grouped ``max`` over the per-point sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRID_POINTS = 1200
@@ -57,8 +57,9 @@ def offset_histogram(pairs: DataFrame, group: str, value: str, width: float = 10
     bins = int(round((hi - lo) / width))
     b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
     counts = pairs.groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy(group).agg(F.sum("n").alias("__total"))
-    return (counts.join(totals, group)
+    # The counts table is small (groups x bins), so a window total is cheap.
+    totals = counts.withColumn("__total", F.sum("n").over(Window.partitionBy(group)))
+    return (totals
             .select(group, "bin", (F.lit(lo) + F.lit(width) * (F.col("bin") - 1)).alias("bin_start"), "n",
                     (F.col("n") / (F.col("__total") * F.lit(width))).alias("density")))
 

@@ -30,10 +30,7 @@ FALLBACK_COUNTRIES = ("US", "CA")
 
 def with_tracking(sessions: DataFrame) -> DataFrame:
     """tracking_type / tracking_value and calculated_source columns."""
-    tp = web.tracking_parameter(F.col("url"), {"gclid": F.col("gclid")})
-    out = sessions.withColumns(tp)
-    return out.withColumn("calculated_source", web.traffic_source(
-        F.col("referrer"), F.col("url"), F.col("tracking_type")))
+    return web.add_traffic_source(web.add_tracking(sessions))
 
 
 def geo_lookup(sessions: DataFrame, geos: DataFrame) -> DataFrame:
@@ -96,16 +93,14 @@ def session_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 def url_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Landing-URL parameters of each session."""
-    s = current_sessions(Tables(spark, root).web_sessions)
-    params = web.url_parameters(F.col("url"))
-    return s.select("activity_session_id", *[v.alias(k) for k, v in params.items()])
+    s = web.add_url_parameters(current_sessions(Tables(spark, root).web_sessions))
+    return s.select("activity_session_id", "base_url", *[name for name, _ in web.URL_PARAMETERS])
 
 
 def tracking_parameter(spark: SparkSession, root: str) -> DataFrame:
     """First prioritised tracking parameter of each session."""
-    s = current_sessions(Tables(spark, root).web_sessions)
-    tp = web.tracking_parameter(F.col("url"), {"gclid": F.col("gclid")})
-    return s.select("activity_session_id", *[v.alias(k) for k, v in tp.items()])
+    s = web.add_tracking(current_sessions(Tables(spark, root).web_sessions))
+    return s.select("activity_session_id", "tracking_type", "tracking_value")
 
 
 def traffic_source_label(spark: SparkSession, root: str) -> DataFrame:

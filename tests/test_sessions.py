@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, sf001, duck001, job, sql):
 
 def test_url_parameter_example(spark):
     df = spark.createDataFrame([("https://x.example/p?q=a+b%20c&ref=&ref=2#frag",), (None,)], "url string")
-    got = df.select(*[v.alias(k) for k, v in web.url_parameters(F.col("url")).items()]).collect()
+    got = web.add_url_parameters(df).collect()
     assert got[0]["base_url"] == "https://x.example/p"
     assert got[0]["search_keywords"] == "a b c" and got[0]["ref"] == "2"
     assert all(v is None for v in got[1])
@@ -40,8 +40,7 @@ def test_tracking_priority_beats_url_order(spark):
     df = spark.createDataFrame([("https://x.example/?fbclid=f&gclid=g", None), ("", "g2"),
                                 ("https://x.example/", "g3"), ("https://x.example/?uid", None)],
                                "url string, gclid string")
-    tp = web.tracking_parameter(F.col("url"), {"gclid": F.col("gclid")})
-    got = [tuple(r) for r in df.select(tp["tracking_type"], tp["tracking_value"]).collect()]
+    got = [tuple(r) for r in web.add_tracking(df).select("tracking_type", "tracking_value").collect()]
     assert got == [("gclid", "g"), (None, None), ("gclid", "g3"), ("uid", "")]
 
 
