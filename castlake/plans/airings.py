@@ -23,7 +23,7 @@ from castlake.functions.conform import fill_and_override as fill_override
 from castlake.functions.conform import stamp_audit
 from castlake.operators.latest import current_airings, current_creatives
 from castlake.session import scratch_path
-from castlake.sources.lake import publish, write_by_period, write_partitioned
+from castlake.sources.lake import publish, replace_partition, upsert, write_by_period, write_partitioned
 from castlake.sources.tables import Tables
 
 NATIONAL_MARKET = "808080"
@@ -266,3 +266,28 @@ def multi_destination_publish(spark: SparkSession, root: str) -> DataFrame:
         {"name": "C", "path": "unreachable-store://airings", "optional": True},
     ])
     return spark.read.parquet(a).select("occurrence_id", "clone_seq", "encoding_id", "geo_market_id")
+
+
+ARCHIVE_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "last_updated"]
+
+
+def rerun_archive_month(spark: SparkSession, root: str, archive_path: str, year: int, month: int) -> None:
+    """Replace one (year, month) partition of the airing archive with the
+    current airings of that month; other months are untouched and a month
+    without airings becomes empty.  Rerunning gives the same archive."""
+    a = current_airings(Tables(spark, root).detections).where(
+        (F.year("date_time") == year) & (F.month("date_time") == month)).select(*ARCHIVE_COLUMNS)
+    replace_partition(a, archive_path, {"year": year, "month": month})
+
+
+UPSERT_UPDATE_COLUMNS = ["last_updated", "cost", "tv_show_id", "broadcaster_id", "origin"]
+UPSERT_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "broadcaster_id", "tv_show_id", "cost",
+                  "origin", "last_updated"]
+
+
+def merge_restated_airings(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
+    """Merge restated airings into the airing table by occurrence_id: listed
+    columns come from the restatement, the rest stay; new ids are inserted.
+    The merged table is staged and swapped in, never written over itself."""
+    upsert(spark, table_path, current_airings(incoming).select(*UPSERT_COLUMNS), ["occurrence_id"],
+           UPSERT_UPDATE_COLUMNS)

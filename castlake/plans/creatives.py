@@ -23,7 +23,7 @@ from castlake.functions.conform import stamp_audit, conform_timestamps
 from castlake.operators.latest import current_creatives
 from castlake.operators.rules import WINNER_FIELDS, explode_code_list, match_advertisers
 from castlake.session import scratch_path
-from castlake.sources.lake import write_partitioned
+from castlake.sources.lake import replace_by_key, write_partitioned
 from castlake.sources.tables import Tables
 
 LOADABLE_STATUS = "encoded"
@@ -236,3 +236,30 @@ def clone_chain_roots(spark: SparkSession, root: str, max_rounds: int = 64) -> D
     from castlake.operators.chains import chain_roots
     c = current_creatives(Tables(spark, root).encodings).select("encoding_id", "clone_of")
     return chain_roots(c, "encoding_id", "clone_of", max_rounds=max_rounds)
+
+
+HIGH_WATER_DEFAULT = datetime(1990, 1, 1, tzinfo=timezone.utc)
+
+
+def incremental_extract(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Current loadable source creatives never loaded ('insert'), plus loaded
+    ones updated after the newest update already loaded ('update').
+
+    The high-water mark is one aggregate row joined to every source row, so
+    the comparison needs no driver round trip.
+    """
+    src = is_loadable(current_creatives(source)).select("encoding_id", "last_updated")
+    mark = loaded.agg(F.coalesce(F.max("last_updated"), F.lit(HIGH_WATER_DEFAULT).cast("timestamp")).alias("__h"))
+    seen = loaded.select(F.col("encoding_id").alias("__seen")).distinct()
+    j = src.join(seen, src["encoding_id"] == seen["__seen"], "left").join(F.broadcast(mark), how="left")
+    unseen = F.col("__seen").isNull()
+    newer = F.col("__seen").isNotNull() & (F.col("last_updated") > F.col("__h"))
+    return j.where(unseen | newer).select(
+        "encoding_id", "last_updated", F.when(unseen, F.lit("insert")).otherwise(F.lit("update")).alias("change"))
+
+
+def merge_increment(spark: SparkSession, loaded_path: str, source: DataFrame, extract: DataFrame) -> None:
+    """Merge the selected creatives' current rows into the loaded dimension
+    by encoding_id (staged replace-by-key, so a rerun after a stop is safe)."""
+    rows = current_creatives(source).join(extract.select("encoding_id"), "encoding_id", "left_semi")
+    replace_by_key(spark, loaded_path, rows, ["encoding_id"])
