@@ -89,8 +89,9 @@ def staged_rewrite(spark: SparkSession, new_table: DataFrame, target: str, name:
 
 
 def replace_by_key(spark: SparkSession, target: str, batch: DataFrame,
-                   keys: Sequence[str]) -> None:
-    """Delete every stored row whose key is in ``batch``, then append the batch.
+                   keys: Sequence[str], delete_keys: DataFrame | None = None) -> None:
+    """Delete every stored row whose key is in ``batch`` (or in
+    ``delete_keys`` when given), then append the batch.
 
     Creates the target when absent.  Idempotent: rerunning with the same
     batch leaves the same table.
@@ -99,7 +100,8 @@ def replace_by_key(spark: SparkSession, target: str, batch: DataFrame,
         batch.write.mode("overwrite").parquet(target)
         return
     current = spark.read.parquet(target)
-    merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    gone = (delete_keys if delete_keys is not None else batch).select(*keys).distinct()
+    merged = current.join(gone, list(keys), "left_anti").unionByName(batch)
     staged_rewrite(spark, merged, target, "replace")
 
 
@@ -254,3 +256,24 @@ def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[d
         marker.coalesce(1).write.mode("append").parquet(progress)
     return {"periods": len(sizes), "skipped": len(sizes) - len(pending), "units": len(units),
             "failed": failed}
+
+
+def upsert_buckets(spark: SparkSession, target: str, batch: DataFrame, bucket_of, merge) -> None:
+    """Merge ``batch`` into a table partitioned by ``bucket``, rewriting only
+    the buckets the batch touches.
+
+    ``bucket_of(df)`` adds the ``bucket`` column; ``merge(rows)`` reduces the
+    stored rows of the touched buckets plus the batch to the new contents.
+    The result is staged, then copied over the touched buckets with dynamic
+    partition overwrite, so a replayed batch gives the same table.
+    """
+    rows = bucket_of(batch)
+    if path_exists(spark, target):
+        touched = rows.select("bucket").distinct()
+        stored = spark.read.parquet(target).join(touched, "bucket", "left_semi")
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+    staged = scratch_path(spark, "bucket-stage")
+    write_partitioned(merge(rows), staged, ["bucket"])
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(target))
+    remove_own_folder(spark, staged)
