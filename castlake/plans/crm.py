@@ -165,3 +165,10 @@ def crm_column_backfill(spark: SparkSession, root: str, mode: str = "blank") ->
     customers = t.customers.select("customer_id", "customer_name")
     out = backfill_column(t.crm_customers, customers, "customer_id", "customer_name", mode)
     return out.select("crm_id", "customer_id", "customer_name", "changed")
+
+
+def attributes_to_json(df: DataFrame, column: str = "attributes", out: str = "attributes_json") -> DataFrame:
+    """Render an array of structs as JSON objects joined by ', ' (null fields
+    kept as null, as the CRM field expects every key)."""
+    as_json = F.transform(F.col(column), lambda x: F.to_json(x, {"ignoreNullFields": "false"}))
+    return df.withColumn(out, F.array_join(as_json, ", "))
