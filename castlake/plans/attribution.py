@@ -20,7 +20,7 @@ from castlake.operators.intervals import band_join, seconds_between
 from castlake.operators.latest import current_airings, current_sessions
 from castlake.plans.creatives import creative_dimension
 from castlake.plans.sessions import with_tracking
-from castlake.session import scratch_path
+from castlake.session import scratch_path, stage
 from castlake.sources.tables import Tables
 
 DEFAULT_LENGTH_SECONDS = 30
@@ -41,7 +41,10 @@ def attribution_airings(t: Tables) -> DataFrame:
     """
     dim = creative_dimension(t).where(F.col("crm_advertiser_id").isNotNull()).select(
         "encoding_id", "crm_advertiser_id", "length_in_seconds")
-    a = current_airings(t.detections).select("occurrence_id", "encoding_id", "broadcaster_id", "date_time")
+    # Rows equal in (occurrence_id, last_updated) are copies, so only the
+    # columns used here need to travel through the dedupe shuffle.
+    a = current_airings(t.detections.select("occurrence_id", "encoding_id", "broadcaster_id", "date_time",
+                                            "last_updated")).drop("last_updated")
     length = F.when(F.col("length_in_seconds").isNull() | (F.col("length_in_seconds") == 0),
                     F.lit(DEFAULT_LENGTH_SECONDS).cast("bigint")).otherwise(F.col("length_in_seconds"))
     out = a.join(dim, "encoding_id").select(
@@ -258,11 +261,16 @@ def cohort_selection(spark: SparkSession, root: str, advertiser: str = "a0F8b000
                                   F.col("created_time").alias("at"))))
 
 
-def attribution_report_rows(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+def attribution_report_rows(t: Tables, staged: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     airings = attribution_airings(t)
-    sessions = attribution_sessions(t, with_source=True)
+    sessions = attribution_sessions(t, with_source=True).select(
+        "crm_advertiser_id", "activity_session_id", "created_time", "calculated_source")
+    if staged:
+        airings, sessions = stage(airings, "attribution-airings"), stage(sessions, "attribution-sessions")
     wpairs = window_pairs(airings, sessions)
     rpairs = response_pair_rows(airings, sessions, ("calculated_source",))
+    if staged:
+        wpairs, rpairs = stage(wpairs, "window-pairs"), stage(rpairs, "response-pairs")
     report = (airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end")
               .join(credit_per_airing(airings, wpairs), "occurrence_id")
               .join(overlap_flags(airings), "occurrence_id")
@@ -277,7 +285,7 @@ def attribution_report_rows(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
 def run_attribution_report(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
     """Write the per-airing report, response histogram and statistics, and the
     per-airing credit lists under ``out_root``; returns the table paths."""
-    report, rpairs, credit_lists = attribution_report_rows(Tables(spark, root))
+    report, rpairs, credit_lists = attribution_report_rows(Tables(spark, root), staged=True)
     paths = {name: f"{out_root}/{name}" for name in ("report", "histogram", "stats", "credit_lists")}
     report.write.mode("overwrite").parquet(paths["report"])
     offset_histogram(rpairs, "calculated_source", "time_diff").write.mode("overwrite").parquet(paths["histogram"])

@@ -82,3 +82,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df, name: str):
+    """Write ``df`` once under the shared scratch folder and read it back.
+
+    Used where several outputs reuse one intermediate: the intermediate is
+    computed once, its lineage is cut, and the files survive executor loss.
+    """
+    path = scratch_path(df.sparkSession, f"stage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
