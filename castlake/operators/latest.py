@@ -35,14 +35,27 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def current_airings(detections: DataFrame) -> DataFrame:
-    """One row per occurrence_id, greatest last_updated winning."""
-    return keep_one(detections, ["occurrence_id"], [F.col("last_updated")])
+def _needed(df: DataFrame, key: str, columns: Sequence[str] | None) -> DataFrame:
+    if columns is None:
+        return df
+    keep = [key, "last_updated", *[c for c in columns if c not in (key, "last_updated")]]
+    return df.select(*keep)
 
 
-def current_creatives(encodings: DataFrame) -> DataFrame:
-    """One row per encoding_id, greatest last_updated winning (null lowest)."""
-    return keep_one(encodings, ["encoding_id"], [F.col("last_updated")])
+def current_airings(detections: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per occurrence_id, greatest last_updated winning.
+
+    Rows equal in (occurrence_id, last_updated) are copies, so passing the
+    ``columns`` a caller needs keeps the result exact while only those
+    columns are read and shuffled.
+    """
+    return keep_one(_needed(detections, "occurrence_id", columns), ["occurrence_id"], [F.col("last_updated")])
+
+
+def current_creatives(encodings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per encoding_id, greatest last_updated winning (null lowest);
+    ``columns`` as for ``current_airings``."""
+    return keep_one(_needed(encodings, "encoding_id", columns), ["encoding_id"], [F.col("last_updated")])
 
 
 def current_sessions(web_sessions: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def partition_date_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def airing_months_present(spark: SparkSession, root: str) -> DataFrame:
     """Months holding current airings: the units of a monthly backfill."""
-    a = current_airings(Tables(spark, root).detections)
+    a = current_airings(Tables(spark, root).detections, ["date_time"])
     return (a.groupBy(F.year("date_time").alias("year"), F.month("date_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("airings")))
 
@@ -220,7 +220,7 @@ def archive_collapse(spark: SparkSession, root: str) -> DataFrame:
 def top_channels_by_airings(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` broadcasters with the most current airings (a top-k report)."""
     t = Tables(spark, root)
-    counts = (current_airings(t.detections).where(F.col("broadcaster_id").isNotNull())
+    counts = (current_airings(t.detections, ["broadcaster_id"]).where(F.col("broadcaster_id").isNotNull())
               .groupBy("broadcaster_id").agg(F.count(F.lit(1)).alias("airings")))
     top = counts.orderBy(F.desc("airings"), F.asc("broadcaster_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(

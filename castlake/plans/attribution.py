@@ -43,8 +43,7 @@ def attribution_airings(t: Tables) -> DataFrame:
         "encoding_id", "crm_advertiser_id", "length_in_seconds")
     # Rows equal in (occurrence_id, last_updated) are copies, so only the
     # columns used here need to travel through the dedupe shuffle.
-    a = current_airings(t.detections.select("occurrence_id", "encoding_id", "broadcaster_id", "date_time",
-                                            "last_updated")).drop("last_updated")
+    a = current_airings(t.detections, ["encoding_id", "broadcaster_id", "date_time"]).drop("last_updated")
     length = F.when(F.col("length_in_seconds").isNull() | (F.col("length_in_seconds") == 0),
                     F.lit(DEFAULT_LENGTH_SECONDS).cast("bigint")).otherwise(F.col("length_in_seconds"))
     out = a.join(dim, "encoding_id").select(
@@ -246,7 +245,8 @@ def cohort_selection(spark: SparkSession, root: str, advertiser: str = "a0F8b000
     t = Tables(spark, root)
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     dim = creative_dimension(t).where(F.col("crm_advertiser_id") == advertiser).select("encoding_id")
-    a = current_airings(t.detections).where((F.col("date_time") >= lo) & (F.col("date_time") < hi))
+    a = current_airings(t.detections, ["encoding_id", "broadcaster_id", "date_time", "origin"]).where(
+        (F.col("date_time") >= lo) & (F.col("date_time") < hi))
     a = a.where(F.lower(F.trim("origin")).isNull() | ~F.lower(F.trim("origin")).isin(*excluded_origins))
     a = a.join(dim, "encoding_id", "left_semi")
     if national_only:

@@ -39,7 +39,8 @@ def rule_terms(rules: DataFrame) -> DataFrame:
 def billing_master_rows(t: Tables, year: int, month: int) -> DataFrame:
     """One row per current airing of the broadcast month with its creative's
     account, advertiser and rate-card terms (clones not expanded)."""
-    a = in_broadcast_month(current_airings(t.detections), "date_time", year, month).select(
+    a = in_broadcast_month(current_airings(t.detections, ["encoding_id", "date_time", "broadcaster_id"]),
+                           "date_time", year, month).select(
         "occurrence_id", "encoding_id", "date_time", "broadcaster_id")
     dim = creative_dimension(t).select("encoding_id", "crm_account_id", "crm_advertiser_id", "isci", "rate_card_id")
     terms = rule_terms(t.advertiser_rules).drop("crm_advertiser_name")
@@ -59,7 +60,7 @@ def detection_summary_rows(t: Tables, satellites: DataFrame | None = None) -> Da
     live_customers = t.customers.where(~F.col("deleted")).select("customer_id")
     dim = (creative_dimension(t).select("encoding_id", "format_id", "crm_account_id", "crm_advertiser_id")
            .join(live_formats, "format_id").join(live_customers, "customer_id"))
-    a = current_airings(t.detections).select("occurrence_id", "encoding_id", "broadcaster_id", "date_time")
+    a = current_airings(t.detections, ["encoding_id", "broadcaster_id", "date_time"])
     week = cal.broadcast_week(F.col("date_time"))
     rows = (a.join(dim, "encoding_id").join(sat, "broadcaster_id", "left")
             .withColumns({"bcm_year": week["bcm_year"], "bcm_month": week["bcm_month"]}))

@@ -67,7 +67,8 @@ def enrich_creatives(creatives: DataFrame, formats: DataFrame, customers: DataFr
 def creative_dimension(t: Tables) -> DataFrame:
     """Current loadable creatives with identifiers, account, advertiser and
     partition keys (the rows of the creative dimension load)."""
-    creatives = with_identifiers(is_loadable(current_creatives(t.encodings)))
+    creatives = with_identifiers(is_loadable(current_creatives(
+        t.encodings, ["format_id", "status", "attributes", "encoded_timestamp"])))
     creatives = creatives.withColumns({
         "campaign_key": cf.campaign_key(),
         "segment_group": cf.segment_group(F.col("format_id")),
