@@ -302,3 +302,25 @@ def tv_web_attribution_report(spark: SparkSession, root: str) -> DataFrame:
     paths = run_attribution_report(spark, root, scratch_path(spark, f"attribution-{uuid.uuid4().hex[:6]}"))
     return spark.read.parquet(paths["report"])
 
+
+
+def response_lift(pairs: DataFrame, airings: DataFrame) -> DataFrame:
+    """Sessions in the 600 s after each airing against the 600 s before it:
+    the baseline-corrected response (lift = after - before).  Airings
+    without pairs get zeros."""
+    counts = pairs.groupBy("occurrence_id").agg(
+        F.count_if(F.col("time_diff") < 0).alias("sessions_before"),
+        F.count_if(F.col("time_diff") >= 0).alias("sessions_after"))
+    zero = F.lit(0).cast("bigint")
+    out = airings.select("occurrence_id", "crm_advertiser_id").join(counts, "occurrence_id", "left").select(
+        "occurrence_id", "crm_advertiser_id", F.coalesce("sessions_before", zero).alias("sessions_before"),
+        F.coalesce("sessions_after", zero).alias("sessions_after"))
+    return out.withColumn("lift", F.col("sessions_after") - F.col("sessions_before"))
+
+
+def airing_response_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per airing: sessions of its advertiser in the ten minutes before and
+    after the start, and their difference."""
+    t = Tables(spark, root)
+    airings = attribution_airings(t)
+    return response_lift(response_pair_rows(airings, attribution_sessions(t)), airings)

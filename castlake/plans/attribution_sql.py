@@ -119,3 +119,10 @@ TV_WEB_ATTRIBUTION_REPORT = (
     f"{_SOURCED}, {WINDOW_PAIRS}, {_CREDIT}, {_FLAGS}, {_PEAKS} SELECT a.occurrence_id, a.crm_advertiser_id, a.start, "
     "a.window_end, c.sessions_in_window, c.credit, f.overlaps, f.has_overlap, p.peak_lag FROM attribution_windows a "
     "JOIN credit c USING (occurrence_id) JOIN flags f USING (occurrence_id) LEFT JOIN peaks p USING (occurrence_id)")
+
+AIRING_RESPONSE_LIFT = (
+    f"{_SOURCED}, c AS (SELECT occurrence_id, count(*) FILTER (WHERE time_diff < 0) AS b, "
+    "count(*) FILTER (WHERE time_diff >= 0) AS a FROM response_pair_rows GROUP BY 1) "
+    "SELECT w.occurrence_id, w.crm_advertiser_id, coalesce(c.b, 0) AS sessions_before, "
+    "coalesce(c.a, 0) AS sessions_after, coalesce(c.a, 0) - coalesce(c.b, 0) AS lift "
+    "FROM attribution_airings w LEFT JOIN c USING (occurrence_id)")

@@ -27,6 +27,7 @@ CASES = [
     (attribution.lag_by_ad_length, attribution_sql.LAG_BY_AD_LENGTH),
     (attribution.cohort_selection, attribution_sql.COHORT_SELECTION),
     (attribution.tv_web_attribution_report, attribution_sql.TV_WEB_ATTRIBUTION_REPORT),
+    (attribution.airing_response_lift, attribution_sql.AIRING_RESPONSE_LIFT),
 ]
 
 
