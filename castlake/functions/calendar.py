@@ -70,3 +70,11 @@ def billing_period(bcm_index: Column) -> dict[str, Column]:
         "last_day": F.when(valid, F.last_day(first)),
         "month_name": F.when(valid, F.date_format(first, "MMMM-yyyy")),
     }
+
+
+def month_windows(start: Column, count: int) -> Column:
+    """Array of ``count`` back-to-back (first, last) calendar-month windows
+    starting with the month of ``start``."""
+    first = F.trunc(start, "month")
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.struct(
+        F.add_months(first, i).alias("first_day"), F.last_day(F.add_months(first, i)).alias("last_day")))

@@ -114,3 +114,107 @@ def export_text(ts: Column) -> dict[str, Column]:
         "plain": plain,
         "millis": F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS"),
     }
+
+
+def enforce_schema(df: DataFrame, declared: Sequence[tuple[str, T.DataType]], fills: dict | None = None,
+                   keep_extras: bool = True) -> DataFrame:
+    """Coerce the declared columns and add missing ones with their fill;
+    undeclared columns are kept after them (``keep_extras``).  Types other
+    than string, integral, double, boolean, timestamp and date are rejected."""
+    allowed = (T.StringType, T.LongType, T.IntegerType, T.DoubleType, T.BooleanType, T.TimestampType, T.DateType)
+    for name, kind in declared:
+        if not isinstance(kind, allowed):
+            raise TypeError(f"unsupported type {kind} for {name}")
+    names = {n for n, _ in declared}
+    extras = [c for c in df.columns if c not in names] if keep_extras else []
+    return df.select(*[_coerced(df, n, k, fills) for n, k in declared], *extras)
+
+
+def _coerced(df: DataFrame, name: str, kind: T.DataType, fills: dict | None) -> Column:
+    fill = (fills or {}).get(name, DEFAULT_FILLS.get(kind))
+    value = _coerce(F.col(name), kind) if name in df.columns else F.lit(None).cast(kind)
+    if fill is not None:
+        value = F.coalesce(value, F.lit(fill).cast(kind))
+    return value.alias(name)
+
+
+def preprocess_by_role(df: DataFrame, roles: dict[str, Sequence[str]]) -> DataFrame:
+    """Clean columns by role: ``date`` (UTC timestamp to the second, plus an
+    ``<name>_epoch`` seconds copy), ``int``, ``float``, ``bool``, ``lower``
+    (trimmed lower-case text), ``string`` (trimmed text, 'None' as null)."""
+    cols = {}
+    for name in roles.get("date", ()):
+        ts = to_utc_seconds(F.col(name), df.schema[name].dataType)
+        cols[name] = ts
+        cols[f"{name}_epoch"] = F.unix_seconds(ts)
+    for name in roles.get("int", ()):
+        cols[name] = _coerce(F.col(name), T.LongType())
+    for name in roles.get("float", ()):
+        cols[name] = F.col(name).try_cast("double")
+    for name in roles.get("bool", ()):
+        cols[name] = _coerce(F.col(name), T.BooleanType())
+    for name in roles.get("lower", ()):
+        cols[name] = F.lower(strip_text(F.col(name).cast("string")))
+    for name in roles.get("string", ()):
+        text = strip_text(F.col(name).cast("string"))
+        cols[name] = F.when(text != NULL_TEXT, text)
+    return df.withColumns(cols)
+
+
+def parse_attribute_text(text: Column, schema: T.StructType) -> Column:
+    """Struct from attribute text written as JSON or as a Python literal
+    (single quotes, None / True / False): the literal words are rewritten
+    first, as JSON parsing would otherwise null the whole value."""
+    fixed = F.regexp_replace(text, r"\bNone\b", "null")
+    fixed = F.regexp_replace(F.regexp_replace(fixed, r"\bTrue\b", "true"), r"\bFalse\b", "false")
+    fixed = F.regexp_replace(fixed, "'", '"')
+    return F.from_json(fixed, schema)
+
+
+def rename_with_prefix(df: DataFrame, prefix: str) -> DataFrame:
+    """Prefix every column not already carrying the prefix."""
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in df.columns if not c.startswith(prefix)})
+
+
+def clean_crm_columns(df: DataFrame, id_col: str, name_col: str, prefix: str = "crm") -> DataFrame:
+    """CRM field names made plain: the '__c' suffix removed, lower-cased, and
+    the id and name columns renamed to ``<prefix>_<object>_id`` / ``_name``
+    style given names."""
+    plain = {c: c[:-3].lower() if c.endswith("__c") else c.lower() for c in df.columns}
+    out = df.withColumnsRenamed(plain)
+    return out.withColumnsRenamed({plain.get(id_col, id_col): f"{prefix}_{plain.get(id_col, id_col)}",
+                                   plain.get(name_col, name_col): f"{prefix}_{plain.get(name_col, name_col)}"})
+
+
+def stringify_except(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Every column but the excluded ones as text; arrays, maps and structs
+    keep their shape with text leaves, nested nulls becoming ''."""
+    def text(col: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.ArrayType):
+            return F.transform(col, lambda x: text(x, kind.elementType))
+        if isinstance(kind, T.MapType):
+            return F.transform_values(col, lambda k, v: text(v, kind.valueType))
+        if isinstance(kind, T.StructType):
+            return F.struct(*[text(col[f.name], f.dataType).alias(f.name) for f in kind.fields])
+        return F.coalesce(col.cast("string"), F.lit(""))
+
+    out = []
+    for field in df.schema.fields:
+        if field.name in exclude:
+            out.append(F.col(field.name))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            out.append(F.when(F.col(field.name).isNotNull(), text(F.col(field.name), field.dataType))
+                       .alias(field.name))
+        else:
+            out.append(F.col(field.name).cast("string").alias(field.name))
+    return df.select(*out)
+
+
+def clean_values(df: DataFrame, year_columns: Sequence[str] = ()) -> DataFrame:
+    """NaN becomes null in every double column; listed year columns become
+    null unless they are four digits."""
+    cols = {f.name: F.nanvl(F.col(f.name), F.lit(None).cast("double"))
+            for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    for name in year_columns:
+        cols[name] = F.when(F.col(name).cast("string").rlike(r"^\d{4}$"), F.col(name))
+    return df.withColumns(cols)

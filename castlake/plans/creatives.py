@@ -246,15 +246,15 @@ def incremental_extract(source: DataFrame, loaded: DataFrame) -> DataFrame:
     """Current loadable source creatives never loaded ('insert'), plus loaded
     ones updated after the newest update already loaded ('update').
 
-    The high-water mark is one aggregate row joined to every source row, so
-    the comparison needs no driver round trip.
+    The high-water mark is one scalar read from the loaded set (a single
+    aggregate row), then compared as a literal.
     """
-    src = is_loadable(current_creatives(source)).select("encoding_id", "last_updated")
-    mark = loaded.agg(F.coalesce(F.max("last_updated"), F.lit(HIGH_WATER_DEFAULT).cast("timestamp")).alias("__h"))
+    src = is_loadable(current_creatives(source, ["format_id", "status"])).select("encoding_id", "last_updated")
+    mark = loaded.agg(F.max("last_updated")).first()[0] or HIGH_WATER_DEFAULT
     seen = loaded.select(F.col("encoding_id").alias("__seen")).distinct()
-    j = src.join(seen, src["encoding_id"] == seen["__seen"], "left").join(F.broadcast(mark), how="left")
+    j = src.join(seen, src["encoding_id"] == seen["__seen"], "left")
     unseen = F.col("__seen").isNull()
-    newer = F.col("__seen").isNotNull() & (F.col("last_updated") > F.col("__h"))
+    newer = F.col("__seen").isNotNull() & (F.col("last_updated") > F.lit(mark).cast("timestamp"))
     return j.where(unseen | newer).select(
         "encoding_id", "last_updated", F.when(unseen, F.lit("insert")).otherwise(F.lit("update")).alias("change"))
 

@@ -277,3 +277,24 @@ def upsert_buckets(spark: SparkSession, target: str, batch: DataFrame, bucket_of
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
     remove_own_folder(spark, staged)
+
+
+def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                     where: Column | None = None) -> DataFrame:
+    """Scan a Hive-style partitioned Parquet folder with a column list and a
+    filter; filters on partition columns prune folders, others are pushed to
+    the Parquet reader."""
+    df = spark.read.option("basePath", path).parquet(path)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Drop and re-create a catalog table as ``df`` (for example the month's
+    working snapshot).  The rows are staged first, so ``df`` may read the
+    table it replaces."""
+    staged = scratch_path(spark, f"table-{name}")
+    df.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").saveAsTable(name)
+    remove_own_folder(spark, staged)
