@@ -101,7 +101,7 @@ def replace_by_key(spark: SparkSession, target: str, batch: DataFrame,
         return
     current = spark.read.parquet(target)
     gone = (delete_keys if delete_keys is not None else batch).select(*keys).distinct()
-    merged = current.join(gone, list(keys), "left_anti").unionByName(batch)
+    merged = current.join(gone, list(keys), "left_anti").select(*current.columns).unionByName(batch)
     staged_rewrite(spark, merged, target, "replace")
 
 
