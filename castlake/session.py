@@ -64,8 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="castlake-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        # Core settings may be read-only at runtime; the context's
+        # checkpoint folder, read first above, then carries the choice.
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return root
 
 
