@@ -28,6 +28,21 @@ def bucket_of(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
 
 
+MAX_BUCKETS_PER_INTERVAL = 64
+
+
+def _band_join_level(left: DataFrame, points: DataFrame, keys: Sequence[str], at: Column, width: int,
+                     lower: Column, upper: Column) -> DataFrame:
+    left = left.withColumn(BUCKET, F.explode(F.sequence(bucket_of(F.col("__lo"), width),
+                                                        bucket_of(F.col("__hi"), width))))
+    right = points.withColumns({"__at": at, BUCKET: bucket_of(at, width)})
+    right = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    right = right.withColumnRenamed(BUCKET, "__r_bucket")
+    cond = [F.col(k) == F.col(f"__r_{k}") for k in keys] + [F.col(BUCKET) == F.col("__r_bucket")]
+    joined = left.join(right, cond, "inner").where(lower & upper)
+    return joined.drop(BUCKET, "__r_bucket", "__lo", "__hi", "__at", "__level", *[f"__r_{k}" for k in keys])
+
+
 def band_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
               at: Column, bucket_seconds: int, lo_closed: bool = True, hi_closed: bool = True) -> DataFrame:
     """Rows of ``intervals`` paired with rows of ``points`` whose time ``at``
@@ -35,18 +50,26 @@ def band_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str], lo:
 
     ``lo``/``hi`` are expressions over ``intervals``, ``at`` over ``points``;
     column names of the two sides must not clash except for ``keys``.
-    ``bucket_seconds`` should be near the typical interval length.  Intervals
-    without points are not returned: aggregate the pairs and left-join them
-    back to the intervals by id.
+    ``bucket_seconds`` should be near the typical interval length.  An
+    interval spanning more than ``MAX_BUCKETS_PER_INTERVAL`` buckets (dirty
+    lengths) is joined on buckets ``MAX_BUCKETS_PER_INTERVAL`` times wider,
+    level by level, so no interval explodes into more than that many rows per
+    level; one small aggregate over the intervals decides which levels exist,
+    and the common case is a single join.  Intervals without points are not
+    returned: aggregate the pairs and left-join them back by id.
     """
     left = intervals.withColumns({"__lo": lo, "__hi": hi})
-    left = left.withColumn(BUCKET, F.explode(F.sequence(bucket_of(F.col("__lo"), bucket_seconds),
-                                                        bucket_of(F.col("__hi"), bucket_seconds))))
-    right = points.withColumns({"__at": at, BUCKET: bucket_of(at, bucket_seconds)})
-    right = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    right = right.withColumnRenamed(BUCKET, "__r_bucket")
+    span = (F.unix_micros("__hi") - F.unix_micros("__lo")) / F.lit(bucket_seconds * 1_000_000)
+    level = F.greatest(F.lit(0), F.ceil(F.log(float(MAX_BUCKETS_PER_INTERVAL),
+                                              F.greatest(span, F.lit(1.0)))) - 1).cast("int")
+    left = left.withColumn("__level", F.coalesce(level, F.lit(0)))
+    top = left.agg(F.max("__level")).first()[0] or 0
     lower = (F.col("__at") >= F.col("__lo")) if lo_closed else (F.col("__at") > F.col("__lo"))
     upper = (F.col("__at") <= F.col("__hi")) if hi_closed else (F.col("__at") < F.col("__hi"))
-    cond = [F.col(k) == F.col(f"__r_{k}") for k in keys] + [F.col(BUCKET) == F.col("__r_bucket")]
-    joined = left.join(right, cond, "inner").where(lower & upper)
-    return joined.drop(BUCKET, "__r_bucket", "__lo", "__hi", "__at", *[f"__r_{k}" for k in keys])
+    out = None
+    for lvl in range(top + 1):
+        width = bucket_seconds * MAX_BUCKETS_PER_INTERVAL ** lvl
+        part = _band_join_level(left.where(F.col("__level") == lvl) if top else left, points, keys, at,
+                                width, lower, upper)
+        out = part if out is None else out.unionByName(part)
+    return out

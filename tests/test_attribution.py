@@ -90,3 +90,18 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
             lo = xs[max(0, math.floor((q - 0.01) * n) - 1)]
             hi = xs[min(n - 1, math.ceil((q + 0.01) * n))]
             assert lo <= approx[src][name] <= hi
+
+
+def test_band_join_long_intervals_match_naive(spark):
+    # Two intervals far longer than the bucket width, among ordinary ones.
+    iv = spark.range(0, 50).select(F.col("id").alias("iid"), (F.col("id") % 2).alias("k"),
+                                   F.timestamp_seconds(F.col("id") * 37).alias("lo"))
+    iv = iv.withColumn("hi", F.timestamp_add("SECOND", F.when(F.col("iid") < 2, F.lit(4_000_000))
+                                             .otherwise(F.lit(95)), F.col("lo")))
+    pts = spark.range(0, 400).select(F.col("id").alias("pid"), (F.col("id") % 2).alias("k"),
+                                     F.timestamp_seconds(F.col("id") * 9973).alias("t"))
+    fast = band_join(iv, pts, ["k"], F.col("lo"), F.col("hi"), F.col("t"), 60).select("iid", "pid")
+    naive = iv.alias("a").join(pts.alias("b"), (F.col("a.k") == F.col("b.k")) & (F.col("b.t") >= F.col("a.lo"))
+                               & (F.col("b.t") <= F.col("a.hi"))).select("iid", "pid")
+    got, want = sorted(map(tuple, fast.collect())), sorted(map(tuple, naive.collect()))
+    assert got == want and len(want) > 100
