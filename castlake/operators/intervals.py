@@ -43,8 +43,17 @@ def _band_join_level(left: DataFrame, points: DataFrame, keys: Sequence[str], at
     return joined.drop(BUCKET, "__r_bucket", "__lo", "__hi", "__at", "__level", *[f"__r_{k}" for k in keys])
 
 
+def level_of(span_seconds: float, bucket_seconds: int) -> int:
+    """Coarsest bucket level an interval of ``span_seconds`` needs."""
+    level, width = 0, bucket_seconds
+    while span_seconds / width > MAX_BUCKETS_PER_INTERVAL - 1:
+        level, width = level + 1, width * MAX_BUCKETS_PER_INTERVAL
+    return level
+
+
 def band_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
-              at: Column, bucket_seconds: int, lo_closed: bool = True, hi_closed: bool = True) -> DataFrame:
+              at: Column, bucket_seconds: int, lo_closed: bool = True, hi_closed: bool = True,
+              max_span_seconds: float | None = None) -> DataFrame:
     """Rows of ``intervals`` paired with rows of ``points`` whose time ``at``
     lies between ``lo`` and ``hi`` (closed or open ends), on equal ``keys``.
 
@@ -63,13 +72,19 @@ def band_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str], lo:
     level = F.greatest(F.lit(0), F.ceil(F.log(float(MAX_BUCKETS_PER_INTERVAL),
                                               F.greatest(span, F.lit(1.0)))) - 1).cast("int")
     left = left.withColumn("__level", F.coalesce(level, F.lit(0)))
-    top = left.agg(F.max("__level")).first()[0] or 0
+    if max_span_seconds is not None:
+        top = level_of(max_span_seconds, bucket_seconds)
+    else:
+        top = left.agg(F.max("__level")).first()[0] or 0
     lower = (F.col("__at") >= F.col("__lo")) if lo_closed else (F.col("__at") > F.col("__lo"))
     upper = (F.col("__at") <= F.col("__hi")) if hi_closed else (F.col("__at") < F.col("__hi"))
     out = None
     for lvl in range(top + 1):
         width = bucket_seconds * MAX_BUCKETS_PER_INTERVAL ** lvl
-        part = _band_join_level(left.where(F.col("__level") == lvl) if top else left, points, keys, at,
-                                width, lower, upper)
+        # The top level also takes any interval beyond it, so no row is lost
+        # even when a caller's span bound is too small.
+        rows = left if top == 0 else left.where(
+            (F.col("__level") >= lvl) if lvl == top else (F.col("__level") == lvl))
+        part = _band_join_level(rows, points, keys, at, width, lower, upper)
         out = part if out is None else out.unionByName(part)
     return out

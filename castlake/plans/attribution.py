@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.functions.creative import duration_seconds
 from castlake.operators.density import equal_width_counts, kde_mode, offset_histogram
 from castlake.operators.intervals import band_join, seconds_between
 from castlake.operators.latest import current_airings, current_sessions
@@ -53,6 +54,14 @@ def attribution_airings(t: Tables) -> DataFrame:
         "SECOND", F.col("length_seconds") + WINDOW_TAIL_SECONDS, F.col("start")))
 
 
+def window_span_bound(t: Tables) -> float:
+    """Upper bound on any attribution window's length in seconds: the longest
+    parsed creative length over all creative rows (a superset of the current
+    loadable ones) plus the tail.  One narrow scan of the creative table."""
+    longest = t.encodings.agg(F.max(duration_seconds(F.col("attributes.length")))).first()[0]
+    return float(max(longest or 0, DEFAULT_LENGTH_SECONDS) + WINDOW_TAIL_SECONDS)
+
+
 def attribution_sessions(t: Tables, with_source: bool = False) -> DataFrame:
     """Current sessions carrying a CRM advertiser id."""
     s = current_sessions(t.web_sessions).where(F.col("crm_advertiser_id").isNotNull())
@@ -61,12 +70,12 @@ def attribution_sessions(t: Tables, with_source: bool = False) -> DataFrame:
     return s
 
 
-def window_pairs(airings: DataFrame, sessions: DataFrame) -> DataFrame:
+def window_pairs(airings: DataFrame, sessions: DataFrame, span_bound: float | None = None) -> DataFrame:
     """(airing, session) pairs with start <= created_time <= window_end."""
     pts = sessions.select("crm_advertiser_id", "activity_session_id", "created_time")
     pairs = band_join(airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end"), pts,
                       ["crm_advertiser_id"], F.col("start"), F.col("window_end"), F.col("created_time"),
-                      WINDOW_BUCKET_SECONDS)
+                      WINDOW_BUCKET_SECONDS, max_span_seconds=span_bound)
     return pairs.withColumn("seconds_after", seconds_between(F.col("created_time"), F.col("start")))
 
 
@@ -76,7 +85,7 @@ def response_pair_rows(airings: DataFrame, sessions: DataFrame, extra: tuple[str
     span = F.expr(f"INTERVAL {RESPONSE_SPAN_SECONDS} SECONDS")
     pairs = band_join(airings.select("occurrence_id", "crm_advertiser_id", "start"), pts,
                       ["crm_advertiser_id"], F.col("start") - span, F.col("start") + span,
-                      F.col("created_time"), SPAN_BUCKET_SECONDS)
+                      F.col("created_time"), SPAN_BUCKET_SECONDS, max_span_seconds=2.0 * RESPONSE_SPAN_SECONDS)
     return pairs.withColumn("time_diff", seconds_between(F.col("created_time"), F.col("start")))
 
 
@@ -90,7 +99,7 @@ def credit_per_airing(airings: DataFrame, pairs: DataFrame, decay: float = DECAY
                     F.coalesce("credit", F.lit(0.0)).alias("credit")))
 
 
-def overlap_pairs(airings: DataFrame) -> DataFrame:
+def overlap_pairs(airings: DataFrame, span_bound: float | None = None) -> DataFrame:
     """(airing a, other airing b) of one advertiser with b starting in
     [a.start, max(a.window_end, a.start + 300 s)]: the candidates for both
     overlap rules."""
@@ -98,14 +107,15 @@ def overlap_pairs(airings: DataFrame) -> DataFrame:
                             F.col("start").alias("other_start"))
     hi = F.greatest(F.col("window_end"), F.timestamp_add("SECOND", F.lit(FOLLOW_ON_SECONDS), F.col("start")))
     pairs = band_join(airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end"), others,
-                      ["crm_advertiser_id"], F.col("start"), hi, F.col("other_start"), WINDOW_BUCKET_SECONDS)
+                      ["crm_advertiser_id"], F.col("start"), hi, F.col("other_start"), WINDOW_BUCKET_SECONDS,
+                      max_span_seconds=None if span_bound is None else max(span_bound, FOLLOW_ON_SECONDS))
     return pairs.where(F.col("occurrence_id") != F.col("overlap_id"))
 
 
-def overlap_flags(airings: DataFrame) -> DataFrame:
+def overlap_flags(airings: DataFrame, span_bound: float | None = None) -> DataFrame:
     """overlaps: another airing starts in [start, window_end); has_overlap:
     one starts in (start, start + 300 s).  Both look forward only."""
-    p = overlap_pairs(airings)
+    p = overlap_pairs(airings, span_bound)
     in_window = (F.col("other_start") >= F.col("start")) & (F.col("other_start") < F.col("window_end"))
     follow = ((F.col("other_start") > F.col("start"))
               & (F.col("other_start") < F.timestamp_add("SECOND", F.lit(FOLLOW_ON_SECONDS), F.col("start"))))
@@ -133,7 +143,7 @@ def airing_session_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Sessions inside each airing's window, sorted; empty list when none."""
     t = Tables(spark, root)
     airings = attribution_airings(t)
-    pairs = window_pairs(airings, attribution_sessions(t))
+    pairs = window_pairs(airings, attribution_sessions(t), window_span_bound(t))
     lists = pairs.groupBy("occurrence_id").agg(F.array_sort(F.collect_list(
         F.struct("seconds_after", "activity_session_id"))).alias("__l"))
     sessions = F.transform(F.coalesce(F.col("__l"), F.array()),
@@ -147,7 +157,7 @@ def airing_credit(spark: SparkSession, root: str) -> DataFrame:
     """Decayed web-visit credit each airing earns from sessions in its window."""
     t = Tables(spark, root)
     airings = attribution_airings(t)
-    return credit_per_airing(airings, window_pairs(airings, attribution_sessions(t)))
+    return credit_per_airing(airings, window_pairs(airings, attribution_sessions(t), window_span_bound(t)))
 
 
 def response_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +175,7 @@ def market_pairs(t: Tables) -> DataFrame:
     pts = sessions.select("crm_advertiser_id", "dma_id", "activity_session_id", "created_time")
     pairs = band_join(airings.select("occurrence_id", "crm_advertiser_id", "dma_id", "start", "window_end"), pts,
                       ["crm_advertiser_id", "dma_id"], F.col("start"), F.col("window_end"), F.col("created_time"),
-                      WINDOW_BUCKET_SECONDS)
+                      WINDOW_BUCKET_SECONDS, max_span_seconds=window_span_bound(t))
     return pairs.withColumn("seconds_after", seconds_between(F.col("created_time"), F.col("start")))
 
 
@@ -182,12 +192,14 @@ def exact_offset_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def airing_overlap_flags(spark: SparkSession, root: str) -> DataFrame:
     """Forward-looking overlap flags per attribution airing."""
-    return overlap_flags(attribution_airings(Tables(spark, root)))
+    t = Tables(spark, root)
+    return overlap_flags(attribution_airings(t), window_span_bound(t))
 
 
 def airing_overlap_details(spark: SparkSession, root: str) -> DataFrame:
     """Other airings starting inside each airing's window, with the gap."""
-    p = overlap_pairs(attribution_airings(Tables(spark, root)))
+    t = Tables(spark, root)
+    p = overlap_pairs(attribution_airings(t), window_span_bound(t))
     p = p.where((F.col("other_start") >= F.col("start")) & (F.col("other_start") < F.col("window_end")))
     return p.select("occurrence_id", "overlap_id",
                     (seconds_between(F.col("other_start"), F.col("start")) / 60.0).alias("gap_minutes"))
@@ -267,13 +279,14 @@ def attribution_report_rows(t: Tables, staged: bool = False) -> tuple[DataFrame,
         "crm_advertiser_id", "activity_session_id", "created_time", "calculated_source")
     if staged:
         airings, sessions = stage(airings, "attribution-airings"), stage(sessions, "attribution-sessions")
-    wpairs = window_pairs(airings, sessions)
+    bound = window_span_bound(t)
+    wpairs = window_pairs(airings, sessions, bound)
     rpairs = response_pair_rows(airings, sessions, ("calculated_source",))
     if staged:
         wpairs, rpairs = stage(wpairs, "window-pairs"), stage(rpairs, "response-pairs")
     report = (airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end")
               .join(credit_per_airing(airings, wpairs), "occurrence_id")
-              .join(overlap_flags(airings), "occurrence_id")
+              .join(overlap_flags(airings, bound), "occurrence_id")
               .join(peak_lags(rpairs).select("occurrence_id", "peak_lag"), "occurrence_id", "left"))
     weights = wpairs.select("occurrence_id", "activity_session_id", "seconds_after",
                             F.exp(-DECAY_PER_SECOND * F.col("seconds_after")).alias("weight"))
