@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -28,10 +29,10 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Split pattern published with the rank files, with \s written out as Unicode white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-SLICE = 8_000_000     # bytes encoded, or tokens decoded, at once
-WORDS = 100_000       # words in one query
-LONG = 200            # bytes from which a word's equal pairs are contracted together
-REMEMBERED = 600_000  # pieces whose ids a task keeps
+SLICE = 32_000_000  # bytes encoded at once
+TOKENS = 4_000_000  # tokens decoded at once
+WORDS = 50_000      # words in one query
+LONG = 200          # bytes from which a word's equal pairs are contracted together
 
 #: One contraction a round: few rounds, as words are short.
 MERGE_WORDS = """
@@ -70,97 +71,109 @@ SELECT doc, list(text ORDER BY place) AS texts FROM ids JOIN vocabulary USING (t
 """
 
 
+class Lists:
+    """Lists of numbers side by side: the numbers, and where each list starts and how long it is."""
+
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
+        self.flat, self.sizes = flat, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def take(self, which: np.ndarray) -> np.ndarray:
+        """The chosen lists, one after the other."""
+        sizes = self.sizes[which]
+        shift = self.starts[which] - (np.cumsum(sizes) - sizes)
+        return self.flat[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
+
+
 class Vocabulary:
     """Ranks of a .tiktoken file, and every way to make a token from two others."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        ranks = self.ranks
+            self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.merges = np.array([(ranks[token[:at]], ranks[token[at:]], rank) for token, rank in ranks.items()
                                 for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks], dtype=np.int32)
         self.bytes = np.array([ranks[bytes([value])] for value in range(256)], dtype=np.int32)
 
     def database(self) -> duckdb.DuckDBPyConnection:
-        con = duckdb.connect(config={"threads": 1, "memory_limit": "1GB"})
+        con = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
         merges = pa.table({name: self.merges[:, at] for at, name in enumerate(("a", "b", "rank"))})
         tokens = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "text": pa.array(self.ranks, pa.binary())})
         con.register("given", merges).execute("CREATE TABLE merges AS FROM given")
         con.register("given", tokens).execute("CREATE TABLE vocabulary AS FROM given")
         return con
 
-    def encode_words(self, con: duckdb.DuckDBPyConnection, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word as packed 32-bit numbers."""
-        found, short, long = {}, [], []
-        for word in words:
-            raw = word.encode("utf-8", "surrogatepass")
-            if raw in self.ranks:
-                found[word] = np.int32(self.ranks[raw]).tobytes()
-            else:
-                (short if len(raw) < LONG else long).append((word, raw))
-        for query, group in ((MERGE_WORDS, short), (MERGE_LONG_WORDS, long)):
-            for at in range(0, len(group), WORDS):
-                part = group[at:at + WORDS]
-                sizes = np.array([len(raw) for _, raw in part])
-                ends = np.cumsum(sizes)
-                table = pa.table({
-                    "word": np.repeat(np.arange(len(part), dtype=np.int32), sizes),
-                    "place": (np.arange(ends[-1]) - np.repeat(ends - sizes, sizes) + 1).astype(np.int32),
-                    "token": self.bytes[np.frombuffer(b"".join(raw for _, raw in part), dtype=np.uint8)]})
-                ids = con.register("bytes", table).sql(query).to_arrow_table()["ids"].combine_chunks()
-                packed, starts = ids.flatten().to_numpy().astype(np.int32).tobytes(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
-                found.update((word, packed[i:j]) for (word, _), i, j in zip(part, starts[:-1].tolist(), starts[1:].tolist()))
-        return found
-
 
 class Encoder:
-    """Encodes texts of one task and remembers the ids of pieces."""
+    """Encodes texts in the database of one task."""
 
     def __init__(self, vocabulary: Vocabulary, split: str):
-        self.vocabulary, self.con, self.pieces = vocabulary, vocabulary.database(), regex.compile(split).findall
-        self.words: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text.
-
-        Text between single spaces is looked up whole: no piece of the split
-        pattern crosses a space that a word follows.  Texts with longer runs of
-        spaces are split as they are.
+        self.bytes, self.con, self.pieces = vocabulary.bytes, vocabulary.database(), regex.compile(split).findall
+        self.tokens = pa.array(vocabulary.ranks, pa.binary())
+        self.ranks = np.array(list(vocabulary.ranks.values()), dtype=np.int32)
+
+    def merge(self, words: pa.Array) -> Lists:
+        """Ids of distinct words (binary)."""
+        whole = pc.index_in(words, value_set=self.tokens).fill_null(-1).to_numpy(zero_copy_only=False)
+        length = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        order, flat, sizes = [np.flatnonzero(whole >= 0)], [self.ranks[whole[whole >= 0]]], [np.ones((whole >= 0).sum(), np.int64)]
+        for query, chosen in ((MERGE_WORDS, (whole < 0) & (length < LONG)), (MERGE_LONG_WORDS, (whole < 0) & (length >= LONG))):
+            chosen = np.flatnonzero(chosen)
+            for at in range(0, len(chosen), WORDS):
+                part = chosen[at:at + WORDS]
+                size = length[part].astype(np.int64)
+                table = pa.table({
+                    "word": np.repeat(np.arange(len(part), dtype=np.int32), size),
+                    "place": (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + 1).astype(np.int32),
+                    "token": self.bytes[np.frombuffer(b"".join(words.take(pa.array(part)).to_pylist()), dtype=np.uint8)]})
+                ids = self.con.register("bytes", table).sql(query).to_arrow_table()["ids"].combine_chunks()
+                order.append(part), flat.append(ids.flatten().to_numpy()), sizes.append(ids.value_lengths().to_numpy().astype(np.int64))
+        found = Lists(np.concatenate(flat), np.concatenate(sizes))
+        back = np.argsort(np.concatenate(order))
+        return Lists(found.take(back).astype(np.int32), found.sizes[back])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text (string, no nulls).
+
+        No piece of the split pattern crosses a single space that a word follows,
+        so text is cut at spaces first and each distinct part is split once.
+        Texts with longer runs of spaces are split as they are.
         """
-        if len(self.spaced) > REMEMBERED:
-            self.words, self.spaced = {}, {}
-        parts = [None if "  " in text or text.endswith(" ") else text.split(" ") for text in texts]
-        whole = [self.pieces(text if part is None else part[0]) for text, part in zip(texts, parts)]
-        new = set().union(*(part[1:] for part in parts if part)) - self.spaced.keys()
-        cut = {word: self.pieces(" " + word) for word in new}
-        unknown = set().union(*whole, *cut.values()) - self.words.keys()
-        self.words |= self.vocabulary.encode_words(self.con, list(unknown))
-        known = self.words.__getitem__
-        self.spaced |= {word: b"".join(map(known, pieces)) for word, pieces in cut.items()}
-        spaced = self.spaced.__getitem__
-        return [b"".join(map(known, first)) + (b"".join(map(spaced, part[1:])) if part else b"") for first, part in zip(whole, parts)]
-
-
-def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows of about SLICE in all."""
+        spaces = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " "))
+        cut = pc.split_pattern(pc.if_else(spaces, "", texts), " ")
+        sizes = cut.value_lengths().to_numpy().astype(np.int64)
+        coded = cut.flatten().dictionary_encode()
+        words = coded.indices.to_numpy().astype(np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        # A text's first part has no space before it; it is a part of its own, as is a text that is split whole.
+        opening = pc.if_else(spaces, texts, cut.flatten().take(pa.array(firsts))).to_pylist()
+        words[firsts] = len(coded.dictionary) + np.arange(len(texts))
+        flat, held = [], []
+        for part in chain((" " + word for word in coded.dictionary.to_pylist()), opening):
+            found = self.pieces(part)
+            flat += found
+            held.append(len(found))
+        pieces = pa.array(flat, pa.string()).dictionary_encode()
+        merged = self.merge(pieces.dictionary.cast(pa.binary()))
+        codes = Lists(pieces.indices.to_numpy(), np.array(held, dtype=np.int64))
+        per_part = np.add.reduceat(np.append(merged.sizes[codes.flat], 0), np.minimum(codes.starts, len(codes.flat))) * (codes.sizes > 0)
+        parts = Lists(merged.take(codes.flat), per_part)
+        totals = np.add.reduceat(per_part[words], firsts)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(totals)]), pa.int32()), pa.array(parts.take(words)))
+
+
+def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows of about ``most`` in all; a larger row stands alone."""
     start, held = 0, 0
     for at, size in enumerate(sizes.tolist()):
+        if held and held + size > most:
+            yield start, at
+            start, held = at, 0
         held += size
-        if held >= SLICE:
-            yield start, at + 1
-            start, held = at + 1, 0
     if start < len(sizes):
         yield start, len(sizes)
 
 
-def _lists(packed: list[bytes], ids: bool) -> pa.Array:
-    offsets = pa.array(np.concatenate([[0], np.cumsum([len(part) for part in packed])]) // (4 if ids else 1), pa.int32())
-    if ids:
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-    return pa.array(packed, pa.binary())
-
-
 def encode(docs: DataFrame, ranks: str, text: str = "text", into: str = "ids", split: str = SPLIT) -> DataFrame:
     """``docs`` with the token ids of every whole text (null: empty), without special tokens.
 
@@ -172,12 +185,10 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", into: str = "ids", s
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(vocabulary, split)
-            column = batch.column(batch.schema.get_field_index(text))
-            sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-            for start, end in _slices(sizes):
-                rows = batch.slice(start, end - start)
-                ids = encoder.encode([value or "" for value in column[start:end].to_pylist()])
-                yield pa.RecordBatch.from_arrays([*rows.columns, _lists(ids, True)], names=[*batch.schema.names, into])
+            texts = batch.column(batch.schema.get_field_index(text)).fill_null("")
+            for start, end in _slices(pc.binary_length(texts).to_numpy(), SLICE):
+                ids = encoder.encode(texts[start:end])
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, ids], names=[*batch.schema.names, into])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, ArrayType(IntegerType()))]))
 
@@ -192,7 +203,7 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "ids", into: str = "decoded
             con = con or vocabulary.database()
             column = batch.column(batch.schema.get_field_index(ids))
             sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            for start, end in _slices(sizes):
+            for start, end in _slices(sizes, TOKENS):
                 part, flat = sizes[start:end], column[start:end].flatten()
                 table = pa.table({"doc": np.repeat(np.arange(len(part)), part), "place": np.arange(len(flat)), "token": flat})
                 found = con.register("ids", table).sql(DECODE).to_arrow_table()
@@ -202,7 +213,7 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "ids", into: str = "decoded
                     raw, at = memoryview(lists.values.buffers()[2]), np.frombuffer(lists.values.buffers()[1], dtype=np.int32)[lists.values.offset:]
                     for doc, i, j in zip(chunk["doc"].to_pylist(), at[lists.offsets[:-1].to_numpy()].tolist(), at[lists.offsets[1:].to_numpy()].tolist()):
                         texts[doc] = bytes(raw[i:j])
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, _lists(texts, False)],
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, pa.array(texts, pa.binary())],
                                                  names=[*batch.schema.names, into])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField(into, BinaryType())]))
