@@ -29,9 +29,9 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Split pattern published with the rank files, with \s written out as Unicode white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-SLICE = 32_000_000  # bytes encoded at once
-TOKENS = 4_000_000  # tokens decoded at once
-WORDS = 50_000      # words in one query
+SLICE = 16_000_000  # bytes encoded at once
+TOKENS = 1_000_000  # words put together, or tokens decoded, at once
+WORDS = 25_000      # words in one query
 LONG = 200          # bytes from which a word's equal pairs are contracted together
 
 #: One contraction a round: few rounds, as words are short.
@@ -132,8 +132,8 @@ class Encoder:
         back = np.argsort(np.concatenate(order))
         return Lists(found.take(back).astype(np.int32), found.sizes[back])
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Ids of each text (string, no nulls).
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """Ids of each text (string, no nulls), some texts at a time.
 
         No piece of the split pattern crosses a single space that a word follows,
         so text is cut at spaces first and each distinct part is split once.
@@ -148,18 +148,23 @@ class Encoder:
         # A text's first part has no space before it; it is a part of its own, as is a text that is split whole.
         opening = pc.if_else(spaces, texts, cut.flatten().take(pa.array(firsts))).to_pylist()
         words[firsts] = len(coded.dictionary) + np.arange(len(texts))
+        distinct = coded.dictionary
+        del cut, coded
         flat, held = [], []
-        for part in chain((" " + word for word in coded.dictionary.to_pylist()), opening):
+        for part in chain((" " + word.as_py() for word in distinct), opening):
             found = self.pieces(part)
             flat += found
             held.append(len(found))
         pieces = pa.array(flat, pa.string()).dictionary_encode()
+        del flat
         merged = self.merge(pieces.dictionary.cast(pa.binary()))
         codes = Lists(pieces.indices.to_numpy(), np.array(held, dtype=np.int64))
         per_part = np.add.reduceat(np.append(merged.sizes[codes.flat], 0), np.minimum(codes.starts, len(codes.flat))) * (codes.sizes > 0)
         parts = Lists(merged.take(codes.flat), per_part)
-        totals = np.add.reduceat(per_part[words], firsts)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(totals)]), pa.int32()), pa.array(parts.take(words)))
+        for start, end in _slices(sizes, TOKENS):
+            part, first = words[firsts[start]:firsts[end - 1] + sizes[end - 1]], firsts[start:end] - firsts[start]
+            ends = np.cumsum(np.add.reduceat(per_part[part], first))
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(parts.take(part)))
 
 
 def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -174,23 +179,27 @@ def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def encode(docs: DataFrame, ranks: str, text: str = "text", into: str = "ids", split: str = SPLIT) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, text: str = "text", into: str = "ids", split: str = SPLIT,
+           carry: list[str] | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text (null: empty), without special tokens.
 
     ``ranks`` is the path of a .tiktoken file that the Spark driver can read.
+    ``carry`` names the columns to return (default: all).
     """
     vocabulary = Vocabulary(ranks)  # sent with the tasks; its size is that of the rank file
+    kept = docs.columns if carry is None else carry
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(vocabulary, split)
-            texts = batch.column(batch.schema.get_field_index(text)).fill_null("")
+            texts, rows, at = batch.column(batch.schema.get_field_index(text)).fill_null(""), batch.select(kept), 0
             for start, end in _slices(pc.binary_length(texts).to_numpy(), SLICE):
-                ids = encoder.encode(texts[start:end])
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, ids], names=[*batch.schema.names, into])
+                for ids in encoder.encode(texts[start:end]):
+                    yield pa.RecordBatch.from_arrays([*rows.slice(at, len(ids)).columns, ids], names=[*kept, into])
+                    at += len(ids)
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), StructField(into, ArrayType(IntegerType()))]))
 
 
 def decode(tokens: DataFrame, ranks: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -229,7 +238,7 @@ def token_digests(spark: SparkSession, dataset: str, tokenizers: str | None = No
 
 def digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
-    decoded = decode(encode(docs, ranks).select("doc_id", "ids"), ranks)
+    decoded = decode(encode(docs, ranks, carry=["doc_id"]), ranks)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
