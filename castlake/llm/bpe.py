@@ -110,27 +110,32 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, split: str):
         self.bytes, self.con, self.pieces = vocabulary.bytes, vocabulary.database(), regex.compile(split).findall
         self.tokens = pa.array(vocabulary.ranks, pa.binary())
-        self.ranks = np.array(list(vocabulary.ranks.values()), dtype=np.int32)
+        self.ranks = Lists(np.array(list(vocabulary.ranks.values()), dtype=np.int32), np.ones(len(self.tokens), np.int64))
+        self.known, self.ids = self.tokens, self.ranks
 
     def merge(self, words: pa.Array) -> Lists:
-        """Ids of distinct words (binary)."""
-        whole = pc.index_in(words, value_set=self.tokens).fill_null(-1).to_numpy(zero_copy_only=False)
-        length = pc.binary_length(words).to_numpy(zero_copy_only=False)
-        order, flat, sizes = [np.flatnonzero(whole >= 0)], [self.ranks[whole[whole >= 0]]], [np.ones((whole >= 0).sum(), np.int64)]
-        for query, chosen in ((MERGE_WORDS, (whole < 0) & (length < LONG)), (MERGE_LONG_WORDS, (whole < 0) & (length >= LONG))):
+        """Ids of distinct words (binary). Tokens, and words of the call before, need no query."""
+        seen = pc.index_in(words, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        length = pc.binary_length(words).to_numpy()
+        flat, sizes, size = [self.ids.flat], [self.ids.sizes], len(self.ids.sizes)
+        for query, chosen in ((MERGE_WORDS, (seen < 0) & (length < LONG)), (MERGE_LONG_WORDS, (seen < 0) & (length >= LONG))):
             chosen = np.flatnonzero(chosen)
             for at in range(0, len(chosen), WORDS):
                 part = chosen[at:at + WORDS]
-                size = length[part].astype(np.int64)
+                taken, long = words.take(pa.array(part)), length[part].astype(np.int64)
                 table = pa.table({
-                    "word": np.repeat(np.arange(len(part), dtype=np.int32), size),
-                    "place": (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + 1).astype(np.int32),
-                    "token": self.bytes[np.frombuffer(b"".join(words.take(pa.array(part)).to_pylist()), dtype=np.uint8)]})
+                    "word": np.repeat(np.arange(len(part), dtype=np.int32), long),
+                    "place": (np.arange(long.sum()) - np.repeat(np.cumsum(long) - long, long) + 1).astype(np.int32),
+                    "token": self.bytes[np.frombuffer(taken.buffers()[2], dtype=np.uint8, count=long.sum())]})
                 ids = self.con.register("bytes", table).sql(query).to_arrow_table()["ids"].combine_chunks()
-                order.append(part), flat.append(ids.flatten().to_numpy()), sizes.append(ids.value_lengths().to_numpy().astype(np.int64))
+                flat.append(ids.flatten().to_numpy()), sizes.append(ids.value_lengths().to_numpy().astype(np.int64))
+                seen[part] = size + np.arange(len(part))
+                size += len(part)
         found = Lists(np.concatenate(flat), np.concatenate(sizes))
-        back = np.argsort(np.concatenate(order))
-        return Lists(found.take(back).astype(np.int32), found.sizes[back])
+        merged = Lists(found.take(seen).astype(np.int32), found.sizes[seen])
+        self.known = pa.concat_arrays([self.tokens, words])
+        self.ids = Lists(np.concatenate([self.ranks.flat, merged.flat]), np.concatenate([self.ranks.sizes, merged.sizes]))
+        return merged
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """Ids of each text (string, no nulls), some texts at a time.
@@ -151,7 +156,7 @@ class Encoder:
         distinct = coded.dictionary
         del cut, coded
         flat, held = [], []
-        for part in chain((" " + word.as_py() for word in distinct), opening):
+        for part in chain(map(" ".__add__, distinct.to_pylist()), opening):
             found = self.pieces(part)
             flat += found
             held.append(len(found))
@@ -214,7 +219,8 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "ids", into: str = "decoded
             sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             for start, end in _slices(sizes, TOKENS):
                 part, flat = sizes[start:end], column[start:end].flatten()
-                table = pa.table({"doc": np.repeat(np.arange(len(part)), part), "place": np.arange(len(flat)), "token": flat})
+                table = pa.table({"doc": np.repeat(np.arange(len(part), dtype=np.int32), part), "place": np.arange(len(flat), dtype=np.int32),
+                                  "token": flat})
                 found = con.register("ids", table).sql(DECODE).to_arrow_table()
                 texts = [b""] * len(part)
                 for chunk in found.to_batches():  # the bytes of a list lie side by side
