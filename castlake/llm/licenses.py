@@ -62,7 +62,7 @@ FORMS = ((1.0, "spdx license identifier {0}"),
          (0.9, "under (?:the )?(?:terms of )?(?:the |an? )?{0}(?: licen[cs]e)?"),
          (0.8, "{0} licen[cs]ed?"), (0.5, "licen[cs]e (?:is )?{0}"))
 #: Names that say enough alone.
-PLAIN = ("licen[cs]e", "cc", "wtfpl", "unlicense")
+PLAIN = ("licen", "cc", "creative commons", "wtfpl")
 ANY = r"licen[cs]|spdx| cc |cc0|creative commons|general public|public domain|wtfpl|copyleft"
 RULE = "struct<rank:int,label:string,base:boolean,score:double,keyword:string,pattern:string>"
 
