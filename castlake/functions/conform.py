@@ -162,13 +162,15 @@ def preprocess_by_role(df: DataFrame, roles: dict[str, Sequence[str]]) -> DataFr
 
 
 def parse_attribute_text(text: Column, schema: T.StructType) -> Column:
-    """Struct from attribute text written as JSON or as a Python literal
-    (single quotes, None / True / False): the literal words are rewritten
-    first, as JSON parsing would otherwise null the whole value."""
-    fixed = F.regexp_replace(text, r"\bNone\b", "null")
-    fixed = F.regexp_replace(F.regexp_replace(fixed, r"\bTrue\b", "true"), r"\bFalse\b", "false")
-    fixed = F.regexp_replace(fixed, "'", '"')
-    return F.from_json(fixed, schema)
+    """Struct from attribute text written as JSON or as a Python literal.
+
+    None, True and False are rewritten outside quoted text only; single quotes
+    are read as they are.
+    """
+    for word, json in (("None", "null"), ("True", "true"), ("False", "false")):
+        before = rf"""\G((?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|(?!\b{word}\b)[^"'])*+)\b{word}\b"""
+        text = F.regexp_replace(text, before, f"$1{json}")
+    return F.from_json(text, schema)
 
 
 def rename_with_prefix(df: DataFrame, prefix: str) -> DataFrame:

@@ -47,16 +47,14 @@ def creative_identifiers(attrs: str = "attributes") -> dict[str, Column]:
 
 
 def duration_seconds(text: Column) -> Column:
-    """'H:M:S', 'M:S' or plain digits to seconds; anything else null."""
-    hms = F.regexp_extract(text, r"^(\d+):(\d+):(\d+)$", 0) != ""
-    ms = F.regexp_extract(text, r"^(\d+):(\d+)$", 0) != ""
-    digits = F.regexp_extract(text, r"^(\d+)$", 0) != ""
+    """'H:M:S', 'M:S' or plain digits to seconds; anything else, too large numbers included, null."""
     def part(i):
         return F.try_element_at(F.split(text, ":"), F.lit(i)).try_cast("bigint")
 
-    return (F.when(hms, part(1) * 3600 + part(2) * 60 + part(3))
-            .when(ms, part(1) * 60 + part(2))
-            .when(digits, text.try_cast("bigint")))
+    minutes = lambda high, low: F.try_add(F.try_multiply(high, F.lit(60)), low)
+    return (F.when(text.rlike(r"\A\d+:\d+:\d+\z"), minutes(minutes(part(1), part(2)), part(3)))
+            .when(text.rlike(r"\A\d+:\d+\z"), minutes(part(1), part(2)))
+            .when(text.rlike(r"\A\d+\z"), text.try_cast("bigint")))
 
 
 def segment_group(format_id: Column) -> Column:

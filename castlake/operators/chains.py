@@ -11,6 +11,8 @@ few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,10 @@ from castlake.session import cut_lineage
 CHECKPOINT_EVERY = 4
 
 
-def chain_roots(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def chain_roots(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """``(id, root_id, depth)`` for every node of ``nodes``.
 
     A parent counts only when not null, not 0 and present in ``nodes``.
-    Raises if some chain is longer than ``max_rounds`` (never truncates).
     """
     ids = nodes.select(F.col(id_col).alias("__id")).distinct()
     parents = (nodes.where(F.col(parent_col).isNotNull() & (F.col(parent_col) != 0))
@@ -32,7 +33,7 @@ def chain_roots(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int
     walking = nodes.select(F.col(id_col).alias("start"), F.col(id_col).alias("__cur"),
                            F.array(F.col(id_col)).alias("path"))
     done = None
-    for round_no in range(1, max_rounds + 2):
+    for round_no in count(1):
         step = walking.join(parents, "__cur", "left")
         ended = step.where(F.col("__next").isNull()).select(
             "start", F.col("__cur").alias("root_id"), (F.size("path") - 1).alias("depth"))
@@ -52,6 +53,4 @@ def chain_roots(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int
             walking = cut_lineage(walking)
         if walking.isEmpty():
             break
-    else:
-        raise ValueError(f"a chain is longer than {max_rounds} links")
     return done.select(F.col("start").alias(id_col), "root_id", F.col("depth").cast("int"))

@@ -74,7 +74,10 @@ def rule_keys(rules: DataFrame) -> DataFrame:
     keys = exploded.select(
         "tier", F.col("crm_account_id").alias("k_account"), key_format.alias("k_format"),
         key_code.alias("k_code"), *WINNER_FIELDS)
-    return keys.where(F.col("k_format").isNotNull() & F.col("k_code").isNotNull())
+    keys = keys.where(F.col("k_format").isNotNull() & F.col("k_code").isNotNull())
+    # Rules that repeat a key are reduced to its winner, so the join never multiplies creatives.
+    best = keys.groupBy("tier", "k_account", "k_format", "k_code").agg(F.min(F.struct(*WINNER_FIELDS)).alias("__w"))
+    return best.select("tier", "k_account", "k_format", "k_code", "__w.*")
 
 
 def creative_keys(creatives: DataFrame, account: str = "crm_account_id",

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from castlake.functions import calendar as cal
 from castlake.operators.latest import current_airings
 from castlake.plans.creatives import creative_dimension
-from castlake.sources.lake import replace_by_key, replace_partition
+from castlake.session import stage
+from castlake.sources.lake import partition_path, path_exists, replace_by_key, replace_partition
 from castlake.sources.tables import Tables
 
 DEFAULT_CURRENCY = "USD"
@@ -70,7 +71,7 @@ def detection_summary_rows(t: Tables, satellites: DataFrame | None = None) -> Da
     return out.withColumn("any_satellite", F.col("satellite_airings") > 0)
 
 
-def partition_totals_rows(summary: DataFrame, year: int, month: int) -> DataFrame:
+def summary_with_totals(summary: DataFrame, year: int, month: int) -> DataFrame:
     """Six totals per summary row of one month (the filter comes first):
     by advertiser, format and account, each with and without satellites.
     The summary is already aggregated, so these windows are small."""
@@ -81,9 +82,13 @@ def partition_totals_rows(summary: DataFrame, year: int, month: int) -> DataFram
         w = Window.partitionBy(key)
         cols[f"{name}_total"] = F.sum("airings").over(w)
         cols[f"{name}_total_no_sat"] = F.sum(no_sat).over(w)
-    return s.withColumns(cols).select("crm_account_id", "crm_advertiser_id", "format_id", "airings",
-                                      "adv_total", "adv_total_no_sat", "fmt_total", "fmt_total_no_sat",
-                                      "acct_total", "acct_total_no_sat")
+    return s.withColumns(cols)
+
+
+def partition_totals_rows(summary: DataFrame, year: int, month: int) -> DataFrame:
+    return summary_with_totals(summary, year, month).select(
+        "crm_account_id", "crm_advertiser_id", "format_id", "airings", "adv_total", "adv_total_no_sat", "fmt_total",
+        "fmt_total_no_sat", "acct_total", "acct_total_no_sat")
 
 
 def account_names(crm_customers: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def monthly_invoice_lines(items: DataFrame, rules: DataFrame) -> DataFrame:
     names = rules.select("crm_advertiser_id", F.col("crm_advertiser_name").alias("li_label"))
     labelled = items.join(names, "crm_advertiser_id", "left")
     summary = labelled.groupBy("invoice_id", "crm_advertiser_id", "li_label").agg(
-        F.sum("li_quantity").alias("li_quantity"), F.sum("li_total").alias("li_total"))
+        F.sum("li_quantity").alias("li_quantity"), F.sum("li_total").cast("decimal(18,4)").alias("li_total"))
     summary = summary.select(F.lit("summary").alias("kind"), "invoice_id", "crm_advertiser_id",
                              F.lit(None).cast("string").alias("isci"), "li_label", "li_quantity",
                              F.lit(None).cast("decimal(18,4)").alias("li_price"), "li_total")
@@ -209,10 +214,12 @@ def run_monthly_billing(spark: SparkSession, root: str, items: DataFrame, out_ro
     Replaces the month's billing snapshot, the month in the airing archive
     and the month's detection summary with partition totals; replaces by
     invoice_id the invoice lines, adjustments, totals, manifest and
-    opportunity change set.  Every write is a replacement, so rerunning the
+    opportunity change set, and drops the month's invoices that ``items`` no
+    longer holds.  Every write is a replacement, so rerunning the
     month leaves the same tables.  Returns one row per invoice.
     """
     t = Tables(spark, root)
+    items = stage(items, "billing-items")
     period = f"{year:04d}-{month:02d}"
     spec = {"year": year, "month": month}
     replace_partition(billing_master_rows(t, year, month), f"{out_root}/billing_snapshot", spec)
@@ -220,7 +227,7 @@ def run_monthly_billing(spark: SparkSession, root: str, items: DataFrame, out_ro
         (F.year("date_time") == year) & (F.month("date_time") == month)).select(
         "occurrence_id", "encoding_id", "date_time", "last_updated")
     replace_partition(archive, f"{out_root}/airing_archive", spec)
-    replace_partition(partition_totals_rows(detection_summary_rows(t), year, month),
+    replace_partition(summary_with_totals(detection_summary_rows(t), year, month).drop("bcm_year", "bcm_month"),
                       f"{out_root}/detection_summary", spec)
     rules = t.advertiser_rules
     first_day = f"{period}-01"
@@ -235,8 +242,16 @@ def run_monthly_billing(spark: SparkSession, root: str, items: DataFrame, out_ro
         "opportunities": opportunity_export(items, rules, t.crm_customers, adjustments, totals, first_day,
                                             str(last_day)),
     }
+    # Invoices that the month has held are listed until their rows are replaced, so a stop forgets none.
+    current = items.select("invoice_id").distinct()
+    listed, billed = partition_path(f"{out_root}/invoices", spec), current
+    if path_exists(spark, listed):
+        billed = billed.unionByName(spark.read.parquet(listed)).distinct()
+    billed = stage(billed, "billed-invoices")
+    replace_partition(billed, f"{out_root}/invoices", spec)
     for name, df in outputs.items():
-        replace_by_key(spark, f"{out_root}/{name}", df, ["invoice_id"])
+        replace_by_key(spark, f"{out_root}/{name}", df, ["invoice_id"], delete_keys=billed)
+    replace_partition(current, f"{out_root}/invoices", spec)
     tot = spark.read.parquet(f"{out_root}/invoice_totals")
     adj = spark.read.parquet(f"{out_root}/adjustments").select("invoice_id", F.col("li_price").alias("adjustment"))
     man = spark.read.parquet(f"{out_root}/manifest").select("invoice_id", "file_name")

@@ -19,15 +19,13 @@ from castlake.session import scratch_path
 from castlake.sources.tables import Tables
 
 TRAIN_SHARE = 80
-# Page counts above this share one category.
-PAGE_CAP = 10
 
 
 def session_features(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "activity_session_id", F.col("is_bot").cast("double").alias("label"),
         F.coalesce(F.lower("device_type"), F.lit("unknown")).alias("device"),
-        F.least(F.coalesce(F.col("page_count"), F.lit(0)), F.lit(PAGE_CAP)).cast("string").alias("pages"),
+        F.coalesce(F.col("page_count"), F.lit(0)).cast("string").alias("pages"),
         F.hour("created_time").cast("string").alias("hour"),
         (F.col("referrer").isNull() | (F.trim("referrer") == "")).cast("double").alias("no_referrer"),
         F.coalesce(F.upper(F.trim("country")), F.lit("unknown")).alias("country_code"),

@@ -22,8 +22,8 @@ from castlake.functions import creative as cf
 from castlake.functions.conform import stamp_audit, conform_timestamps
 from castlake.operators.latest import current_creatives
 from castlake.operators.rules import WINNER_FIELDS, explode_code_list, match_advertisers
-from castlake.session import scratch_path
-from castlake.sources.lake import replace_by_key, write_partitioned
+from castlake.session import scratch_path, stage
+from castlake.sources.lake import replace_by_key, staging_path, swap_in, write_partitioned
 from castlake.sources.tables import Tables
 
 LOADABLE_STATUS = "encoded"
@@ -200,22 +200,24 @@ def load_creative_dimension(spark: SparkSession, root: str, out_path: str,
                             run_id: str | None = None, run_time: datetime | None = None) -> DataFrame:
     """Full load: compute the dimension, reconcile, stamp and write it.
 
-    Writes Parquet partitioned by segment_group, replacing the previous load,
-    and raises if matched plus unmatched creatives differ from the loadable
-    input.  Returns the reconciliation rows.
+    Writes Parquet partitioned by segment_group and replaces the previous load
+    once matched plus unmatched creatives equal the loadable input; raises and
+    leaves the previous load in place otherwise.  Returns the reconciliation rows.
     """
     t = Tables(spark, root)
     dim = creative_dimension(t)
     run_id = run_id or str(uuid.uuid4())
     run_time = run_time or datetime.now(timezone.utc)
     stamped = stamp_audit(dim, run_id, run_time)
-    write_partitioned(stamped, out_path, ["segment_group"], mode="overwrite")
-    written = spark.read.parquet(out_path)
+    staged = staging_path(out_path)
+    write_partitioned(stamped, staged, ["segment_group"])
+    written = spark.read.parquet(staged)
     loadable = is_loadable(current_creatives(t.encodings)).agg(F.count(F.lit(1)).alias("loadable"))
-    recon = reconcile_matches(t.advertiser_rules, written.where(F.col("run_id") == run_id), loadable)
+    recon = stage(reconcile_matches(t.advertiser_rules, written, loadable), "reconciled")
     bad = recon.where((F.col("kind") == "check") & (F.col("n") != 0)).count()
     if bad:
         raise ValueError("creative dimension does not reconcile with its input")
+    swap_in(spark, staged, out_path)
     return recon
 
 
@@ -223,7 +225,8 @@ def creative_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the full creative load into scratch space and read the table back."""
     out = scratch_path(spark, "creative_dimension")
     load_creative_dimension(spark, root, out)
-    return spark.read.parquet(out).select(*DIMENSION_COLUMNS)
+    loaded = spark.read.parquet(out).withColumn("segment_group", F.col("segment_group").cast("bigint"))
+    return loaded.select(*DIMENSION_COLUMNS)
 
 
 def timestamp_conform(spark: SparkSession, root: str) -> DataFrame:
@@ -232,11 +235,11 @@ def timestamp_conform(spark: SparkSession, root: str) -> DataFrame:
     return e.select("encoding_id", "encoded_timestamp", "last_updated", "detection_end_date", "status")
 
 
-def clone_chain_roots(spark: SparkSession, root: str, max_rounds: int = 64) -> DataFrame:
-    """Root creative of every clone chain, by pointer doubling over joins."""
+def clone_chain_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Root creative of every clone chain, followed to its end."""
     from castlake.operators.chains import chain_roots
     c = current_creatives(Tables(spark, root).encodings).select("encoding_id", "clone_of")
-    return chain_roots(c, "encoding_id", "clone_of", max_rounds=max_rounds)
+    return chain_roots(c, "encoding_id", "clone_of")
 
 
 HIGH_WATER_DEFAULT = datetime(1990, 1, 1, tzinfo=timezone.utc)

@@ -100,7 +100,9 @@ def rates_asof(quotes: DataFrame, dates: DataFrame) -> DataFrame:
     quotes give units per US dollar, so the rate is their inverse.  Each quote
     is valid until the next one, so the match is an equi-join on the days of
     its validity range (bounded by the gap between quotes and the last date
-    asked for), and ``stale`` marks quotes more than 30 days old."""
+    asked for), and ``stale`` marks quotes more than 30 days old.  Of several
+    quotes on one date the highest counts."""
+    quotes = quotes.groupBy("currency", "quote_date").agg(F.max("quote").alias("quote"))
     w = Window.partitionBy("currency").orderBy("quote_date")
     ranges = quotes.withColumn("__next", F.lead("quote_date").over(w))
     horizon = dates.groupBy("currency").agg(F.max("date").alias("__last"))

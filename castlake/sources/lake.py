@@ -1,14 +1,16 @@
 """Lake sinks: partitioned Parquet writes, period and key replacement, upserts,
 external-table registration, multi-destination publish and CSV reports.
 
-Rewrites never overwrite a path they are reading: the new version is staged
-in a fresh folder of the shared scratch space, then copied over the target,
-then the staging folder (made by this run) is removed.
+Rewrites never overwrite a path they are reading: the new version is written
+beside the target and put in its place by renaming.  The version before it
+stays beside the target (``.old-...``) unless this run had written it too; if a
+stop leaves the target missing, ``recover`` puts the latest version back.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 
+# Tables written by this process; their earlier versions may be removed.
+_written: set[str] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -45,14 +50,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       sort_cols: Sequence[str] = ()) -> None:
     """Snappy Parquet under ``col=value`` folders, capped rows per file.
 
-    Rows are hash-clustered by the partition keys over a fixed number of
-    writer tasks (``spark.sql.shuffle.partitions``), so each partition value
-    is written by one task and small tables still write in parallel; null
-    keys are kept (they read back as null).  ``overwrite``
+    Rows are brought together by partition key and rebalanced: adaptive
+    execution splits a partition value too large for one task and merges small
+    ones.  Null keys are kept (they read back as null).  ``overwrite``
     replaces the table, ``append`` only adds files.
     """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(writers, *[F.col(c) for c in partition_cols]) if partition_cols else df
+    out = df.hint("rebalance", *[F.col(c) for c in partition_cols]) if partition_cols else df
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
@@ -75,15 +78,46 @@ def replace_partition(df: DataFrame, path: str, spec: dict,
      .parquet(partition_path(path, spec)))
 
 
+def staging_path(target: str) -> str:
+    """A new folder name beside ``target``, on the same file system."""
+    return f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Copy a staged table over the target, then drop the staging folder."""
-    spark.read.parquet(staged).write.mode("overwrite").parquet(target)
-    remove_own_folder(spark, staged)
+    """Put a staged table in the target's place by renaming both."""
+    target = target.rstrip("/")
+    old = f"{target}.old-{uuid.uuid4().hex[:12]}"
+    if path_exists(spark, target):
+        _move(spark, target, old)
+    _move(spark, staged, target)
+    if target in _written:
+        remove_own_folder(spark, old)
+    _written.add(target)
 
 
-def staged_rewrite(spark: SparkSession, new_table: DataFrame, target: str, name: str) -> None:
-    """Write ``new_table`` (which may read ``target``) to staging, then swap."""
-    staged = scratch_path(spark, f"staging-{name}")
+def recover(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` exists, after putting back its latest version if a stop left it missing."""
+    target = target.rstrip("/")
+    if path_exists(spark, target):
+        return True
+    fs, pattern = _fs(spark, f"{target}.old-*")
+    versions = sorted(fs.globStatus(pattern) or [], key=lambda status: status.getModificationTime())
+    if versions:
+        _move(spark, versions[-1].getPath().toString(), target)
+    return bool(versions)
+
+
+def staged_rewrite(spark: SparkSession, new_table: DataFrame, target: str) -> None:
+    """Write ``new_table`` (which may read ``target``) beside the target, then swap."""
+    staged = staging_path(target)
     new_table.write.mode("overwrite").parquet(staged)
     swap_in(spark, staged, target)
 
@@ -96,13 +130,13 @@ def replace_by_key(spark: SparkSession, target: str, batch: DataFrame,
     Creates the target when absent.  Idempotent: rerunning with the same
     batch leaves the same table.
     """
-    if not path_exists(spark, target):
+    if not recover(spark, target):
         batch.write.mode("overwrite").parquet(target)
         return
     current = spark.read.parquet(target)
     gone = (delete_keys if delete_keys is not None else batch).select(*keys).distinct()
     merged = current.join(gone, list(keys), "left_anti").select(*current.columns).unionByName(batch)
-    staged_rewrite(spark, merged, target, "replace")
+    staged_rewrite(spark, merged, target)
 
 
 def merge_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
@@ -128,11 +162,11 @@ def merge_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
 def upsert(spark: SparkSession, target: str, incoming: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str]) -> None:
     """Merge ``incoming`` into the Parquet table at ``target`` (staged swap)."""
-    if not path_exists(spark, target):
+    if not recover(spark, target):
         incoming.write.mode("overwrite").parquet(target)
         return
     merged = merge_rows(spark.read.parquet(target), incoming, keys, update_cols)
-    staged_rewrite(spark, merged, target, "upsert")
+    staged_rewrite(spark, merged, target)
 
 
 def register_external(spark: SparkSession, name: str, path: str,
@@ -164,13 +198,17 @@ def publish(df: DataFrame, destinations: Sequence[dict]) -> dict[str, str]:
     """
     status: dict[str, str] = {}
     first = destinations[0]
+    spark, source = df.sparkSession, first["path"]
+    if first.get("drop"):
+        source = scratch_path(spark, "publish")
+        df.write.parquet(source)
+        df = spark.read.parquet(source)
     write_partitioned(df.drop(*first.get("drop", ())), first["path"],
                       first.get("partition_cols", ()))
     status[first["name"]] = "ok"
-    spark = df.sparkSession
     for dest in destinations[1:]:
         try:
-            src = spark.read.parquet(first["path"]).drop(*dest.get("drop", ()))
+            src = spark.read.parquet(source).drop(*dest.get("drop", ()))
             write_partitioned(src, dest["path"], dest.get("partition_cols", ()))
             status[dest["name"]] = "ok"
         except Exception as exc:
@@ -191,71 +229,58 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def _period_filter(units: list[dict]) -> Column:
-    cond = F.lit(False)
-    for spec in units:
-        one = F.lit(True)
-        for k, v in spec.items():
-            one = one & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
-        cond = cond | one
-    return cond
+def _periods(spark: SparkSession, path: str, period_cols: Sequence[str]) -> set[str]:
+    """Folders of the periods a partitioned table holds, relative to it."""
+    fs, pattern = _fs(spark, "/".join([path, *(f"{c}=*" for c in period_cols)]))
+    found = fs.globStatus(pattern) or []
+    return {"/".join(status.getPath().toString().split("/")[-len(period_cols):]) for status in found}
 
 
 def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[dict],
-                    period_cols: Sequence[str], run_id: str,
-                    rows_per_unit: int = 20_000_000) -> dict:
-    """Write ``df`` period by period (e.g. months or days), restartably.
+                    period_cols: Sequence[str], run_id: str) -> dict:
+    """Replace partitioned tables by ``df`` period by period (e.g. months or days), restartably.
 
     The result is computed once into a run-scoped stage in the shared scratch
-    folder, partitioned by ``period_cols``.  Consecutive pending periods are
-    grouped into units of about ``rows_per_unit`` rows (one period per unit
-    once periods are that large).  Each unit replaces exactly its periods in
-    every destination (dynamic partition overwrite, committed atomically per
-    job) and then marks each of its periods done.  Rerunning with the same
-    ``run_id`` after a stop reuses the stage and redoes only periods without
-    a marker, so nothing is lost or duplicated.  Destinations are dicts
-    ``{"name", "path", "drop"?, "optional"?}``; a failing optional
-    destination is logged and reported, not raised.
+    folder, and written beside each destination.  Then one period at a time is
+    renamed into place, so a period is whole or untouched.  What still lies
+    beside a destination is unfinished: rerunning with the same ``run_id`` after
+    a stop moves only that.  Periods that ``df`` no longer holds leave the
+    destination.  Replaced periods stay in ``<path>.old-<run_id>``.
+    Destinations are dicts ``{"name", "path", "drop"?, "optional"?}``, each with
+    its own marker; a failing optional destination is logged, reported and tried
+    again by a rerun.
     """
     root = checkpoint_root(spark)
     stage = f"{root}/stage-{run_id}"
-    progress = f"{root}/progress-{run_id}"
     if not path_exists(spark, f"{stage}/_SUCCESS"):
         write_partitioned(df, stage, period_cols)
-    staged = spark.read.parquet(stage)
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = sorted(((tuple(r[c] for c in period_cols), r["n"]) for r in
-                    staged.groupBy(*period_cols).agg(F.count(F.lit(1)).alias("n")).collect()),
-                   key=lambda kv: tuple((v is None, v) for v in kv[0]))
-
-    done: set = set()
-    if path_exists(spark, progress):
-        done = {tuple(r[c] for c in period_cols) for r in spark.read.parquet(progress).collect()}
-    pending = [(k, n) for k, n in sizes if k not in done]
-    units: list[list[tuple]] = []
-    for key, n in pending:
-        if not units or sum(m for _, m in units[-1]) + n > rows_per_unit:
-            units.append([])
-        units[-1].append((key, n))
-    failed: dict[str, list] = {}
-    for unit in units:
-        specs = [dict(zip(period_cols, key)) for key, _ in unit]
-        rows = staged if len(unit) == len(sizes) else staged.where(_period_filter(specs))
-        for dest in destinations:
-            try:
-                (rows.drop(*dest.get("drop", ())).repartition(writers, *period_cols).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .option("maxRecordsPerFile", DEFAULT_MAX_RECORDS_PER_FILE)
-                 .partitionBy(*period_cols).parquet(dest["path"]))
-            except Exception as exc:
-                if not dest.get("optional"):
-                    raise
-                log.warning("optional destination %s failed: %s", dest["name"], exc)
-                failed.setdefault(dest["name"], []).extend(specs)
-        marker = spark.createDataFrame([key for key, _ in unit], staged.select(*period_cols).schema)
-        marker.coalesce(1).write.mode("append").parquet(progress)
-    return {"periods": len(sizes), "skipped": len(sizes) - len(pending), "units": len(units),
-            "failed": failed}
+    periods = _periods(spark, stage, period_cols)
+    failed: dict[str, str] = {}
+    moved: set[str] = set()
+    for dest in destinations:
+        path = dest["path"].rstrip("/")
+        new, old, marker = f"{path}.new-{run_id}", f"{path}.old-{run_id}", f"{root}/progress-{run_id}/{dest['name']}"
+        if path_exists(spark, marker):
+            continue
+        try:
+            if not path_exists(spark, f"{new}/_SUCCESS"):
+                write_partitioned(spark.read.parquet(stage).drop(*dest.get("drop", ())), new, period_cols)
+            pending = _periods(spark, new, period_cols)
+            for period in sorted((_periods(spark, path, period_cols) - periods) | pending):
+                if path_exists(spark, f"{path}/{period}"):
+                    _move(spark, f"{path}/{period}", f"{old}/{period}")
+                if period in pending:
+                    _move(spark, f"{new}/{period}", f"{path}/{period}")
+                    moved.add(period)
+        except Exception as exc:
+            if not dest.get("optional"):
+                raise
+            log.warning("optional destination %s failed: %s", dest["name"], exc)
+            failed[dest["name"]] = str(exc)
+            continue
+        _touch(spark, marker)
+        remove_own_folder(spark, new)
+    return {"periods": len(periods), "skipped": len(periods - moved), "units": len(moved), "failed": failed}
 
 
 def upsert_buckets(spark: SparkSession, target: str, batch: DataFrame, bucket_of, merge) -> None:

@@ -17,7 +17,6 @@ from castlake.operators.intervals import band_join
 from castlake.operators.latest import keep_one
 from castlake.plans import attribution
 from castlake.plans.stability import COUNTRIES, ip_metrics, postal_changes
-from castlake.session import scratch_path
 from castlake.sources.lake import path_exists, remove_own_folder, replace_by_key, upsert_buckets
 from castlake.sources.tables import SCHEMAS, Tables
 
@@ -86,9 +85,11 @@ def credit_sessions_stream(spark: SparkSession, root: str, source_dir: str, out_
         if path_exists(spark, sessions_path):
             old = spark.read.parquet(sessions_path).join(changed, "activity_session_id", "left_semi")
             versions = new.unionByName(old.select(*cols))
-        # Old versions are read from files the upsert replaces: stage them first.
-        staged = scratch_path(spark, "session-versions")
-        versions.write.parquet(staged)
+        # The upsert replaces the old versions. They are kept by batch until its credit is written, so that a batch
+        # replayed after a stop still finds the airings that its sessions have left.
+        staged = f"{out_root}/versions-{epoch}"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            versions.write.mode("overwrite").parquet(staged)
         versions = spark.read.parquet(staged)
         upsert_buckets(spark, sessions_path, new, _bucketed("activity_session_id"), latest)
         touched = band_join(airings, versions.where(F.col("crm_advertiser_id").isNotNull()).select(
