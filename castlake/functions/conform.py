@@ -116,26 +116,34 @@ def export_text(ts: Column) -> dict[str, Column]:
     }
 
 
-def enforce_schema(df: DataFrame, declared: Sequence[tuple[str, T.DataType]], fills: dict | None = None,
-                   keep_extras: bool = True) -> DataFrame:
-    """Coerce the declared columns and add missing ones with their fill;
-    undeclared columns are kept after them (``keep_extras``).  Types other
-    than string, integral, double, boolean, timestamp and date are rejected."""
-    allowed = (T.StringType, T.LongType, T.IntegerType, T.DoubleType, T.BooleanType, T.TimestampType, T.DateType)
+def enforce_schema(df: DataFrame, declared: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Cast the declared columns in place and add the missing ones at the end; all other columns stay.
+
+    Missing values become the fill of their type (NaN counts as missing),
+    missing timestamps stay null.  Text becomes a whole number only if it is 1
+    to 18 digits between optional spaces.  Types other than string, bigint,
+    double, boolean and timestamp are rejected.
+    """
     for name, kind in declared:
-        if not isinstance(kind, allowed):
+        if not isinstance(kind, (T.StringType, T.LongType, T.DoubleType, T.BooleanType, T.TimestampType)):
             raise TypeError(f"unsupported type {kind} for {name}")
-    names = {n for n, _ in declared}
-    extras = [c for c in df.columns if c not in names] if keep_extras else []
-    return df.select(*[_coerced(df, n, k, fills) for n, k in declared], *extras)
+    kinds = dict(declared)
+    present = [_enforced(F.col(f.name), f.dataType, kinds[f.name]).alias(f.name) if f.name in kinds else F.col(f.name)
+               for f in df.schema.fields]
+    added = [_enforced(F.lit(None), T.NullType(), kind).alias(name) for name, kind in declared if name not in df.columns]
+    return df.select(*present, *added)
 
 
-def _coerced(df: DataFrame, name: str, kind: T.DataType, fills: dict | None) -> Column:
-    fill = (fills or {}).get(name, DEFAULT_FILLS.get(kind))
-    value = _coerce(F.col(name), kind) if name in df.columns else F.lit(None).cast(kind)
-    if fill is not None:
-        value = F.coalesce(value, F.lit(fill).cast(kind))
-    return value.alias(name)
+def _enforced(col: Column, source: T.DataType, kind: T.DataType) -> Column:
+    if isinstance(kind, T.LongType) and isinstance(source, T.StringType):
+        digits = F.regexp_extract(col, r"\A *([0-9]{1,18}) *\z", 1)
+        value = F.when(digits != "", digits).try_cast(kind)
+    else:
+        value = col.try_cast(kind)
+    if isinstance(kind, T.DoubleType):
+        value = F.nanvl(value, F.lit(None).cast(kind))
+    fill = DEFAULT_FILLS.get(kind)
+    return value if fill is None else F.coalesce(value, F.lit(fill).cast(kind))
 
 
 def preprocess_by_role(df: DataFrame, roles: dict[str, Sequence[str]]) -> DataFrame:
@@ -214,9 +222,9 @@ def stringify_except(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 def clean_values(df: DataFrame, year_columns: Sequence[str] = ()) -> DataFrame:
     """NaN becomes null in every double column; listed year columns become
-    null unless they are four digits."""
+    null unless they consist of digits only."""
     cols = {f.name: F.nanvl(F.col(f.name), F.lit(None).cast("double"))
             for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     for name in year_columns:
-        cols[name] = F.when(F.col(name).cast("string").rlike(r"^\d{4}$"), F.col(name))
+        cols[name] = F.when(F.col(name).cast("string").rlike(r"\A[0-9]+\z"), F.col(name))
     return df.withColumns(cols)

@@ -85,10 +85,13 @@ FACT_COLUMNS = [
 GEO_COLUMNS = ["geo_market_id"]
 
 
+FACT_INPUT = ["encoding_id", "date_time", "broadcaster_id", "tv_show_id"]
+
+
 def airing_fact(t: Tables) -> DataFrame:
     """Rows of the airing fact: one per (current airing, clone_seq)."""
-    creatives = current_creatives(t.encodings)
-    fanned = fan_out_clones(current_airings(t.detections), creatives)
+    creatives = current_creatives(t.encodings, ["format_id", "clone_of"])
+    fanned = fan_out_clones(current_airings(t.detections, FACT_INPUT), creatives)
     enriched = enrich_airings(fanned, t.channels, t.geos, creatives)
     week = cal.broadcast_week(F.col("date_time"))
     return enriched.withColumns({
@@ -108,18 +111,37 @@ def load_airing_fact(spark: SparkSession, root: str, out_path: str, no_geo_path:
     ], ["year", "month"], run_id or uuid.uuid4().hex)
 
 
+def publish_airing_fact(spark: SparkSession, root: str, path: str, no_geo_path: str,
+                        optional_path: str) -> dict[str, str]:
+    """Compute the airing fact once and write it to three destinations by month; the second goes without
+    geo columns and the last may fail.  Returns the outcome of each."""
+    return publish(airing_fact(Tables(spark, root)), [
+        {"name": "whole", "path": path, "partition_cols": ["year", "month"]},
+        {"name": "no_geo", "path": no_geo_path, "partition_cols": ["year", "month"], "drop": GEO_COLUMNS},
+        {"name": "copy", "path": optional_path, "partition_cols": ["year", "month"], "optional": True},
+    ])
+
+
+AIRINGS_BY_AFFILIATE = """
+SELECT affiliate, count(*) AS airings, max(date_time) AS last_airing
+FROM detections LEFT JOIN channels USING (broadcaster_id)
+WHERE date_time >= CAST(:first AS timestamp) AND date_time < CAST(:end AS timestamp)
+GROUP BY affiliate
+"""
+
+
 # ---------------------------------------------------------------- queries
 
 def broadcast_week_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Broadcast week and month of each current airing."""
-    a = current_airings(Tables(spark, root).detections)
+    a = current_airings(Tables(spark, root).detections, ["date_time"])
     return a.select("occurrence_id", "date_time", *[
         v.alias(k) for k, v in cal.broadcast_week(F.col("date_time")).items()])
 
 
 def airing_calendar_labels(spark: SparkSession, root: str) -> DataFrame:
     """Day name, media and period labels of each current airing."""
-    a = current_airings(Tables(spark, root).detections).withColumn(
+    a = current_airings(Tables(spark, root).detections, ["date_time"]).withColumn(
         "segments_date", F.to_date("date_time"))
     labels = cal.calendar_labels(F.col("segments_date"))
     return a.select("occurrence_id", "segments_date", *[v.alias(k) for k, v in labels.items()])
@@ -127,7 +149,7 @@ def airing_calendar_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_date_keys(spark: SparkSession, root: str) -> DataFrame:
     """Partition keys of each current airing."""
-    a = current_airings(Tables(spark, root).detections)
+    a = current_airings(Tables(spark, root).detections, ["date_time"])
     return a.select("occurrence_id", *[
         v.alias(k) for k, v in cal.partition_keys(F.col("date_time")).items()])
 
@@ -167,7 +189,8 @@ def monday_week_spine(spark: SparkSession, root: str) -> DataFrame:
 def airing_clone_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Each current airing copied to every clone of its creative."""
     t = Tables(spark, root)
-    out = fan_out_clones(current_airings(t.detections), current_creatives(t.encodings))
+    out = fan_out_clones(current_airings(t.detections, ["encoding_id", "date_time"]),
+                         current_creatives(t.encodings, ["clone_of"]))
     return out.select("occurrence_id", F.col("clone_seq").cast("int"), "encoding_id",
                       "source_encoding_id", "date_time")
 
@@ -175,8 +198,8 @@ def airing_clone_fanout(spark: SparkSession, root: str) -> DataFrame:
 def airing_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Channel, market, geography and format of each current airing."""
     t = Tables(spark, root)
-    out = enrich_airings(current_airings(t.detections), t.channels, t.geos,
-                         current_creatives(t.encodings))
+    out = enrich_airings(current_airings(t.detections, FACT_INPUT), t.channels, t.geos,
+                         current_creatives(t.encodings, ["format_id"]))
     return out.select("occurrence_id", "encoding_id", "broadcaster_id", "date_time", "affiliate",
                       "callsign", "dma_id", "is_cable", "geo_market_id", "geo_state", "format_id",
                       "tv_show_id")
@@ -256,16 +279,11 @@ def partitioned_table_write(spark: SparkSession, root: str,
 
 
 def multi_destination_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the airing fact to three destinations; the third is optional
-    and points at an unreachable store, so its failure is recorded only."""
-    fact = airing_fact(Tables(spark, root))
-    a, b = scratch_path(spark, "publish_a"), scratch_path(spark, "publish_b")
-    publish(fact, [
-        {"name": "A", "path": a, "partition_cols": ["year", "month"]},
-        {"name": "B", "path": b, "partition_cols": ["year", "month"], "drop": GEO_COLUMNS},
-        {"name": "C", "path": "unreachable-store://airings", "optional": True},
-    ])
-    return spark.read.parquet(a).select("occurrence_id", "clone_seq", "encoding_id", "geo_market_id")
+    """Publish the airing fact into scratch space: whole, without geo columns, and as an optional
+    copy whose failure is only recorded.  Returns the whole one."""
+    whole, no_geo, copy = (scratch_path(spark, f"publish_{name}") for name in ("whole", "no_geo", "copy"))
+    publish_airing_fact(spark, root, whole, no_geo, copy)
+    return spark.read.parquet(whole).select(*FACT_COLUMNS)
 
 
 ARCHIVE_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "last_updated"]

@@ -82,8 +82,7 @@ AIRING_FACT_LOAD = (
     f"CAST(month({_MONDAY} + 6) AS INT) AS bcm_month, CAST(year({_UTC}) AS INT) AS year, "
     f"CAST(month({_UTC}) AS INT) AS month, CAST(day({_UTC}) AS INT) AS day FROM ({_enriched('fanned')})")
 
-MULTI_DESTINATION_PUBLISH = (
-    f"SELECT occurrence_id, clone_seq, encoding_id, geo_market_id FROM ({AIRING_FACT_LOAD})")
+MULTI_DESTINATION_PUBLISH = AIRING_FACT_LOAD
 
 FILL_AND_OVERRIDE = (
     "SELECT d.occurrence_id, d.broadcaster_id, coalesce(d.tv_show_id, -10) AS tv_show_id, "

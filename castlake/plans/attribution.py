@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.creative import duration_seconds
 from castlake.operators.density import equal_width_counts, kde_mode, offset_histogram
 from castlake.operators.intervals import band_join, seconds_between
 from castlake.operators.latest import current_airings, current_sessions
+from castlake.operators.sequence import with_previous
 from castlake.plans.creatives import creative_dimension
 from castlake.plans.sessions import with_tracking
 from castlake.session import scratch_path, stage
@@ -32,6 +33,7 @@ FOLLOW_ON_SECONDS = 300
 # Bucket widths near the interval lengths they cut.
 WINDOW_BUCKET_SECONDS = 600
 SPAN_BUCKET_SECONDS = 1200
+MICROS_PER_DAY = 86_400_000_000
 
 
 def attribution_airings(t: Tables) -> DataFrame:
@@ -70,9 +72,10 @@ def attribution_sessions(t: Tables, with_source: bool = False) -> DataFrame:
     return s
 
 
-def window_pairs(airings: DataFrame, sessions: DataFrame, span_bound: float | None = None) -> DataFrame:
+def window_pairs(airings: DataFrame, sessions: DataFrame, span_bound: float | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """(airing, session) pairs with start <= created_time <= window_end."""
-    pts = sessions.select("crm_advertiser_id", "activity_session_id", "created_time")
+    pts = sessions.select("crm_advertiser_id", "activity_session_id", "created_time", *extra)
     pairs = band_join(airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end"), pts,
                       ["crm_advertiser_id"], F.col("start"), F.col("window_end"), F.col("created_time"),
                       WINDOW_BUCKET_SECONDS, max_span_seconds=span_bound)
@@ -101,8 +104,7 @@ def credit_per_airing(airings: DataFrame, pairs: DataFrame, decay: float = DECAY
 
 def overlap_pairs(airings: DataFrame, span_bound: float | None = None) -> DataFrame:
     """(airing a, other airing b) of one advertiser with b starting in
-    [a.start, max(a.window_end, a.start + 300 s)]: the candidates for both
-    overlap rules."""
+    [a.start, max(a.window_end, a.start + 300 s)]."""
     others = airings.select("crm_advertiser_id", F.col("occurrence_id").alias("overlap_id"),
                             F.col("start").alias("other_start"))
     hi = F.greatest(F.col("window_end"), F.timestamp_add("SECOND", F.lit(FOLLOW_ON_SECONDS), F.col("start")))
@@ -112,18 +114,24 @@ def overlap_pairs(airings: DataFrame, span_bound: float | None = None) -> DataFr
     return pairs.where(F.col("occurrence_id") != F.col("overlap_id"))
 
 
-def overlap_flags(airings: DataFrame, span_bound: float | None = None) -> DataFrame:
+def overlap_flags(airings: DataFrame) -> DataFrame:
     """overlaps: another airing starts in [start, window_end); has_overlap:
-    one starts in (start, start + 300 s).  Both look forward only."""
-    p = overlap_pairs(airings, span_bound)
-    in_window = (F.col("other_start") >= F.col("start")) & (F.col("other_start") < F.col("window_end"))
-    follow = ((F.col("other_start") > F.col("start"))
-              & (F.col("other_start") < F.timestamp_add("SECOND", F.lit(FOLLOW_ON_SECONDS), F.col("start"))))
-    flags = p.groupBy("occurrence_id").agg(F.bool_or(in_window).alias("overlaps"),
-                                           F.bool_or(follow).alias("has_overlap"))
-    return (airings.select("occurrence_id").join(flags, "occurrence_id", "left")
-            .select("occurrence_id", F.coalesce("overlaps", F.lit(False)).alias("overlaps"),
-                    F.coalesce("has_overlap", F.lit(False)).alias("has_overlap")))
+    one starts in (start, start + 300 s).  Both look forward only.
+
+    The next start of the advertiser and the airings sharing this one decide
+    both, so no pairs are built: starts run backwards in time here, and the
+    previous row is the next start."""
+    starts = airings.groupBy("crm_advertiser_id", "start").agg(F.count(F.lit(1)).alias("__same")).withColumn(
+        "__back", -F.unix_micros("start"))
+    starts = with_previous(starts, "crm_advertiser_id", ["__back"], F.floor(F.col("__back") / MICROS_PER_DAY), ["__back"])
+    upcoming = F.timestamp_micros(-F.col("prev___back"))
+    nearest = F.when(F.col("__same") > 1, F.col("start")).otherwise(F.col("__next"))
+    follow_end = F.timestamp_add("SECOND", F.lit(FOLLOW_ON_SECONDS), F.col("start"))
+    return (airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end")
+            .join(starts.select("crm_advertiser_id", "start", "__same", upcoming.alias("__next")),
+                  ["crm_advertiser_id", "start"], "left")
+            .select("occurrence_id", F.coalesce(nearest < F.col("window_end"), F.lit(False)).alias("overlaps"),
+                    F.coalesce(F.col("__next") < follow_end, F.lit(False)).alias("has_overlap")))
 
 
 def peak_lags(pairs: DataFrame) -> DataFrame:
@@ -193,7 +201,7 @@ def exact_offset_curve(spark: SparkSession, root: str) -> DataFrame:
 def airing_overlap_flags(spark: SparkSession, root: str) -> DataFrame:
     """Forward-looking overlap flags per attribution airing."""
     t = Tables(spark, root)
-    return overlap_flags(attribution_airings(t), window_span_bound(t))
+    return overlap_flags(attribution_airings(t))
 
 
 def airing_overlap_details(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +294,7 @@ def attribution_report_rows(t: Tables, staged: bool = False) -> tuple[DataFrame,
         wpairs, rpairs = stage(wpairs, "window-pairs"), stage(rpairs, "response-pairs")
     report = (airings.select("occurrence_id", "crm_advertiser_id", "start", "window_end")
               .join(credit_per_airing(airings, wpairs), "occurrence_id")
-              .join(overlap_flags(airings, bound), "occurrence_id")
+              .join(overlap_flags(airings), "occurrence_id")
               .join(peak_lags(rpairs).select("occurrence_id", "peak_lag"), "occurrence_id", "left"))
     weights = wpairs.select("occurrence_id", "activity_session_id", "seconds_after",
                             F.exp(-DECAY_PER_SECOND * F.col("seconds_after")).alias("weight"))
@@ -316,7 +324,6 @@ def tv_web_attribution_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["report"])
 
 
-
 def response_lift(pairs: DataFrame, airings: DataFrame) -> DataFrame:
     """Sessions in the 600 s after each airing against the 600 s before it:
     the baseline-corrected response (lift = after - before).  Airings
@@ -337,3 +344,23 @@ def airing_response_lift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     airings = attribution_airings(t)
     return response_lift(response_pair_rows(airings, attribution_sessions(t)), airings)
+
+
+def credit_by_source(pairs: DataFrame) -> DataFrame:
+    """Sessions, pairs and decayed credit per advertiser and traffic source, with the source's share of the
+    advertiser's credit (null if that is 0).  Pairs are counted by session first, so a source that holds most
+    sessions is summed from many tasks."""
+    weight = F.exp(-DECAY_PER_SECOND * F.col("seconds_after"))
+    per_session = pairs.groupBy("crm_advertiser_id", "calculated_source", "activity_session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w"))
+    totals = per_session.groupBy("crm_advertiser_id", "calculated_source").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("n").alias("pairs"), F.sum("w").alias("credit"))
+    whole = F.sum("credit").over(Window.partitionBy("crm_advertiser_id"))
+    return totals.withColumn("credit_share", F.try_divide("credit", whole))
+
+
+def session_credit_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Which traffic sources carry the visits that airings are credited with, from the response-study sessions."""
+    t = Tables(spark, root)
+    sessions = with_tracking(current_sessions(t.response_sessions).where(F.col("crm_advertiser_id").isNotNull()))
+    return credit_by_source(window_pairs(attribution_airings(t), sessions, window_span_bound(t), ("calculated_source",)))

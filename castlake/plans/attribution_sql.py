@@ -126,3 +126,11 @@ AIRING_RESPONSE_LIFT = (
     "SELECT w.occurrence_id, w.crm_advertiser_id, coalesce(c.b, 0) AS sessions_before, "
     "coalesce(c.a, 0) AS sessions_after, coalesce(c.a, 0) - coalesce(c.b, 0) AS lift "
     "FROM attribution_airings w LEFT JOIN c USING (occurrence_id)")
+
+SESSION_CREDIT_BY_SOURCE = (
+    f"WITH {ATTRIBUTION_CTES}, {TRACKING}, {SOURCES}, totals AS (SELECT a.crm_advertiser_id, s.calculated_source, "
+    "count(DISTINCT s.activity_session_id) AS sessions, count(*) AS pairs, "
+    f"sum(exp(-0.01 * {_SECS.format(a='s.created_time', b='a.start')})) AS credit FROM attribution_windows a "
+    "JOIN sources s ON s.crm_advertiser_id = a.crm_advertiser_id AND s.created_time >= a.start "
+    "AND s.created_time <= a.window_end GROUP BY ALL) SELECT *, credit / nullif(sum(credit) OVER "
+    "(PARTITION BY crm_advertiser_id), 0) AS credit_share FROM totals").replace("web_sessions", "response_sessions")

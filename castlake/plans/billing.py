@@ -16,7 +16,7 @@ from castlake.functions import calendar as cal
 from castlake.operators.latest import current_airings
 from castlake.plans.creatives import creative_dimension
 from castlake.session import stage
-from castlake.sources.lake import partition_path, path_exists, replace_by_key, replace_partition
+from castlake.sources.lake import partition_path, path_exists, replace_by_key, replace_partition, replace_table
 from castlake.sources.tables import Tables
 
 DEFAULT_CURRENCY = "USD"
@@ -37,15 +37,16 @@ def rule_terms(rules: DataFrame) -> DataFrame:
                         "billing_type", "min_value", "max_value", "min_applied_at")
 
 
-def billing_master_rows(t: Tables, year: int, month: int) -> DataFrame:
+def billing_master_rows(t: Tables, year: int, month: int, loadable_only: bool = False) -> DataFrame:
     """One row per current airing of the broadcast month with its creative's
-    account, advertiser and rate-card terms (clones not expanded)."""
+    account, advertiser and rate-card terms (clones not expanded);
+    ``loadable_only`` leaves out airings without a loadable creative."""
     a = in_broadcast_month(current_airings(t.detections, ["encoding_id", "date_time", "broadcaster_id"]),
                            "date_time", year, month).select(
         "occurrence_id", "encoding_id", "date_time", "broadcaster_id")
     dim = creative_dimension(t).select("encoding_id", "crm_account_id", "crm_advertiser_id", "isci", "rate_card_id")
     terms = rule_terms(t.advertiser_rules).drop("crm_advertiser_name")
-    out = a.join(dim, "encoding_id", "left").join(terms, "crm_advertiser_id", "left")
+    out = a.join(dim, "encoding_id", "inner" if loadable_only else "left").join(terms, "crm_advertiser_id", "left")
     return out.withColumn("currency", F.coalesce("currency", F.lit(DEFAULT_CURRENCY))).select(
         "occurrence_id", "encoding_id", "date_time", "broadcaster_id", "crm_account_id", "crm_advertiser_id",
         "isci", "rate_card_id", "currency", "billing_type", "min_value", "max_value", "min_applied_at")
@@ -271,8 +272,20 @@ def split_exclusions(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return billable, excluded
 
 
+def snapshot_billing_month(spark: SparkSession, root: str, table: str, year: int, month: int) -> DataFrame:
+    """Replace the named working table by one broadcast month of rated airings and read it by name."""
+    replace_table(spark, billing_master_rows(Tables(spark, root), year, month, loadable_only=True), table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- queries
 
+def billing_month_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The billing working table after May and then June 2024 were loaded into it."""
+    snapshot_billing_month(spark, root, "billing_month", 2024, 5)
+    return snapshot_billing_month(spark, root, "billing_month", 2024, 6)
+
+
 def billing_master(spark: SparkSession, root: str, year: int = 2024, month: int = 6) -> DataFrame:
     """Airings of one broadcast month with account, advertiser and terms."""
     return billing_master_rows(Tables(spark, root), year, month)

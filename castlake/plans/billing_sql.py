@@ -37,3 +37,7 @@ PARTITION_TOTALS = (
     "sum(airings - satellite_airings) OVER (PARTITION BY format_id) AS fmt_total_no_sat, "
     "sum(airings) OVER (PARTITION BY crm_account_id) AS acct_total, "
     "sum(airings - satellite_airings) OVER (PARTITION BY crm_account_id) AS acct_total_no_sat FROM m")
+
+BILLING_MONTH_SNAPSHOT = (
+    f"SELECT * FROM ({BILLING_MASTER}) WHERE encoding_id IN (WITH {DIMENSION_CTES} "
+    "SELECT encoding_id FROM creative_dimension)")

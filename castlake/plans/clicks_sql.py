@@ -54,3 +54,14 @@ OFFLINE_CONVERSION_FEED = (
     "coalesce(click_view_gclid, click_view_gbraid, click_view_wbraid) AS id_value, customer_id, g.t FROM recent r "
     "JOIN good g ON g.gclid = r.click_view_gclid) SELECT id_type, id_value, min(customer_id) AS customer_id, "
     "strftime(timezone('UTC', min(t)), '%Y-%m-%d %H:%M:%S') || '+00:00' AS conversion_time FROM rows GROUP BY 1, 2")
+
+CAMPAIGN_CALL_FUNNEL = (
+    "WITH first_click AS (SELECT * FROM ad_clicks WHERE click_view_gclid IS NOT NULL QUALIFY row_number() OVER "
+    "(PARTITION BY click_view_gclid ORDER BY segments_date, customer_id, campaign_id) = 1), "
+    f"linked AS ({CLICK_SESSION_LINK}) "
+    "SELECT customer_id, campaign_id, count(*) AS clicks, "
+    "count(*) FILTER (EXISTS (SELECT 1 FROM linked l WHERE l.click_view_gclid = f.click_view_gclid "
+    "AND l.session_time IS NOT NULL)) AS clicks_with_session, "
+    "count(*) FILTER (EXISTS (SELECT 1 FROM calls c WHERE c.gclid = f.click_view_gclid)) AS clicks_with_call, "
+    "count(*) FILTER (EXISTS (SELECT 1 FROM calls c WHERE c.gclid = f.click_view_gclid AND c.duration >= 60)) "
+    "AS clicks_with_long_call FROM first_click f GROUP BY ALL")

@@ -88,7 +88,7 @@ DIMENSION_COLUMNS = [
 
 
 def advertiser_rule_match_rows(t: Tables) -> DataFrame:
-    creatives = with_identifiers(is_loadable(current_creatives(t.encodings)))
+    creatives = with_identifiers(is_loadable(current_creatives(t.encodings, ["format_id", "status", "attributes"])))
     enriched = enrich_creatives(creatives, t.formats, t.customers, t.crm_customers)
     return match_advertisers(enriched, t.advertiser_rules)
 
@@ -107,8 +107,33 @@ def reconcile_matches(rules: DataFrame, matches: DataFrame, loadable_count: Data
     return rule_rows.unionByName(creative_rows).unionByName(check)
 
 
+MISSING_DATE = datetime(1971, 1, 1, tzinfo=timezone.utc)
+MISSING_IDS = {"encoding_id": -1, "encoder_id": -1, "encoder_group_id": -1, "format_id": -1, "clone_of": 0}
+DATE_COLUMNS = ["encoded_timestamp", "last_updated", "detection_end_date"]
+
+
+def clean_creatives(encodings: DataFrame) -> DataFrame:
+    """Extracted creatives without nulls in ids and dates, with flat attributes and their length in seconds.
+
+    Dates are cut to whole seconds; one row per input row.
+    """
+    dates = {c: F.coalesce(F.date_trunc("second", c), F.lit(MISSING_DATE).cast("timestamp")) for c in DATE_COLUMNS}
+    cleaned = encodings.withColumns(dates).fillna(MISSING_IDS)
+    seconds = F.coalesce(cf.duration_seconds(F.col("attributes.length")), F.lit(0).cast("bigint"))
+    return cleaned.select(
+        "encoding_id", "format_id", "encoder_group_id", "encoder_id", "clone_of", "status", "encoded_timestamp",
+        F.unix_seconds("encoded_timestamp").alias("encoded_timestamp_epoch"), "last_updated", "detection_end_date",
+        "last_audit_id", seconds.alias("length_in_seconds"),
+        *[F.col(f"attributes.{f}").alias(f"attributes_{f}") for f in cf.ATTRIBUTE_FIELDS])
+
+
 # ---------------------------------------------------------------- queries
 
+def creative_role_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Every extracted creative row, cleaned by column role."""
+    return clean_creatives(Tables(spark, root).encodings)
+
+
 def creative_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """ISCI, product and advertiser codes of every current creative."""
     return with_identifiers(current_creatives(Tables(spark, root).encodings)).select(
@@ -117,7 +142,7 @@ def creative_identifiers(spark: SparkSession, root: str) -> DataFrame:
 
 def creative_length_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Creative length in seconds parsed from the free-text length attribute."""
-    c = current_creatives(Tables(spark, root).encodings)
+    c = current_creatives(Tables(spark, root).encodings, ["attributes"])
     seconds = cf.duration_seconds(F.col("attributes.length"))
     return c.select("encoding_id", F.col("attributes.length").alias("length_text"),
                     seconds.alias("seconds"),
@@ -126,7 +151,7 @@ def creative_length_seconds(spark: SparkSession, root: str) -> DataFrame:
 
 def format_segment_group(spark: SparkSession, root: str) -> DataFrame:
     """Partition group of each creative, in blocks of 1000 format ids."""
-    c = current_creatives(Tables(spark, root).encodings)
+    c = current_creatives(Tables(spark, root).encodings, ["format_id"])
     return c.select("encoding_id", "format_id",
                     cf.segment_group(F.col("format_id")).alias("segment_group"))
 
@@ -147,7 +172,7 @@ def flatten_attributes(spark: SparkSession, root: str) -> DataFrame:
 def creative_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Format, customer and CRM account of each current creative."""
     t = Tables(spark, root)
-    out = enrich_creatives(current_creatives(t.encodings), t.formats, t.customers, t.crm_customers)
+    out = enrich_creatives(current_creatives(t.encodings, ["format_id"]), t.formats, t.customers, t.crm_customers)
     return out.select("encoding_id", "format_id", "profile_id", "format_deleted", "customer_id",
                       "customer_name", "customer_deleted", "crm_account_id", "crm_account_name")
 
@@ -165,7 +190,7 @@ def rule_code_explode(spark: SparkSession, root: str) -> DataFrame:
 def match_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rule and creative counts per match type, with a zero-difference check."""
     t = Tables(spark, root)
-    loadable = is_loadable(current_creatives(t.encodings)).agg(
+    loadable = is_loadable(current_creatives(t.encodings, ["format_id", "status"])).agg(
         F.count(F.lit(1)).alias("loadable"))
     return reconcile_matches(t.advertiser_rules, advertiser_rule_match_rows(t), loadable)
 
@@ -173,7 +198,7 @@ def match_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_creatives(spark: SparkSession, root: str) -> DataFrame:
     """Loadable creatives no rule matched, with the codes that failed."""
     t = Tables(spark, root)
-    creatives = with_identifiers(is_loadable(current_creatives(t.encodings)))
+    creatives = with_identifiers(is_loadable(current_creatives(t.encodings, ["format_id", "status", "attributes"])))
     enriched = enrich_creatives(creatives, t.formats, t.customers, t.crm_customers)
     matched = match_advertisers(enriched, t.advertiser_rules)
     return (enriched.join(matched.where(F.col("crm_advertiser_id").isNull()), "encoding_id", "left_semi")
@@ -187,7 +212,7 @@ def unmatched_customers(spark: SparkSession, root: str) -> DataFrame:
     orphans = (t.customers.where(~F.col("deleted"))
                .join(crm_ids, "customer_id", "left_anti")
                .select("customer_id", "customer_name"))
-    counts = (is_loadable(current_creatives(t.encodings)).groupBy("format_id")
+    counts = (is_loadable(current_creatives(t.encodings, ["format_id", "status"])).groupBy("format_id")
               .agg(F.count(F.lit(1)).alias("creatives")))
     fmts = t.formats.where(F.col("customer_id").isNotNull()).select("customer_id", "format_id")
     return (orphans.join(fmts, "customer_id", "left")
@@ -212,7 +237,7 @@ def load_creative_dimension(spark: SparkSession, root: str, out_path: str,
     staged = staging_path(out_path)
     write_partitioned(stamped, staged, ["segment_group"])
     written = spark.read.parquet(staged)
-    loadable = is_loadable(current_creatives(t.encodings)).agg(F.count(F.lit(1)).alias("loadable"))
+    loadable = is_loadable(current_creatives(t.encodings, ["format_id", "status"])).agg(F.count(F.lit(1)).alias("loadable"))
     recon = stage(reconcile_matches(t.advertiser_rules, written, loadable), "reconciled")
     bad = recon.where((F.col("kind") == "check") & (F.col("n") != 0)).count()
     if bad:
@@ -238,7 +263,7 @@ def timestamp_conform(spark: SparkSession, root: str) -> DataFrame:
 def clone_chain_roots(spark: SparkSession, root: str) -> DataFrame:
     """Root creative of every clone chain, followed to its end."""
     from castlake.operators.chains import chain_roots
-    c = current_creatives(Tables(spark, root).encodings).select("encoding_id", "clone_of")
+    c = current_creatives(Tables(spark, root).encodings, ["clone_of"])
     return chain_roots(c, "encoding_id", "clone_of")
 
 

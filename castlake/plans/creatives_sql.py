@@ -66,3 +66,15 @@ TIMESTAMP_CONFORM = (
     "SELECT encoding_id, date_trunc('second', encoded_timestamp) AS encoded_timestamp, "
     "date_trunc('second', last_updated) AS last_updated, "
     "date_trunc('second', detection_end_date) AS detection_end_date, status FROM encodings")
+
+_MISSING_DATE = "TIMESTAMPTZ '1971-01-01 00:00:00+00'"
+CREATIVE_ROLE_CLEAN = (
+    "SELECT coalesce(encoding_id, -1) AS encoding_id, coalesce(format_id, -1) AS format_id, "
+    "coalesce(encoder_group_id, -1) AS encoder_group_id, coalesce(encoder_id, -1) AS encoder_id, "
+    "coalesce(clone_of, 0) AS clone_of, status, "
+    f"coalesce(date_trunc('second', encoded_timestamp), {_MISSING_DATE}) AS encoded_timestamp, "
+    f"CAST(epoch(coalesce(date_trunc('second', encoded_timestamp), {_MISSING_DATE})) AS BIGINT) AS encoded_timestamp_epoch, "
+    f"coalesce(date_trunc('second', last_updated), {_MISSING_DATE}) AS last_updated, "
+    f"coalesce(date_trunc('second', detection_end_date), {_MISSING_DATE}) AS detection_end_date, last_audit_id, "
+    f"coalesce({LENGTH_SECONDS}, 0) AS length_in_seconds, "
+    + ", ".join(f"attributes.{f} AS attributes_{f}" for f in ATTRIBUTE_FIELDS) + " FROM encodings")

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from castlake.functions import calendar as cal
 from castlake.functions import web
-from castlake.functions.conform import conform_schema, export_text, stamp_audit
+from castlake.functions.conform import conform_schema, enforce_schema, export_text, stamp_audit
 from castlake.operators.latest import current_sessions
 from castlake.session import scratch_path
-from castlake.sources.lake import write_by_period
+from castlake.sources.lake import read_partitioned, write_by_period
 from castlake.sources.tables import Tables
 
 GEO_FIELDS = ["geo_location", "geo_type", "geo_city", "geo_state", "geo_country", "geo_market_id"]
@@ -82,6 +82,12 @@ def load_session_lake(spark: SparkSession, root: str, out_path: str, mirror_path
     return write_by_period(spark, rows, dests, ["year", "month", "day"], run_id)
 
 
+def lake_month(spark: SparkSession, lake_path: str, year: int, month: int, columns: list[str]) -> DataFrame:
+    """The listed columns of one month of the session lake; only that month's folders are read.
+    A month that the lake lacks gives no rows, a missing lake an error."""
+    return read_partitioned(spark, lake_path, columns, (F.col("year") == year) & (F.col("month") == month))
+
+
 # ---------------------------------------------------------------- queries
 
 def session_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +167,21 @@ def schema_conform(spark: SparkSession, root: str) -> DataFrame:
     return conform_schema(Tables(spark, root).web_sessions, SESSION_DECLARED)
 
 
+ENFORCED = [
+    ("activity_session_id", T.StringType()), ("gclid", T.StringType()), ("region", T.StringType()),
+    ("zip_code", T.LongType()), ("market_dma_id", T.LongType()), ("visit_number", T.LongType()),
+    ("lat", T.DoubleType()), ("score", T.DoubleType()), ("is_bot", T.BooleanType()), ("is_new", T.BooleanType()),
+    ("created_time", T.TimestampType()), ("first_seen", T.TimestampType()),
+]
+
+
+def session_schema_enforce(spark: SparkSession, root: str) -> DataFrame:
+    """Web sessions with the declared columns cast or added and all others kept."""
+    return enforce_schema(Tables(spark, root).web_sessions, ENFORCED)
+
+
 def session_lake_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily session lake load into scratch space and read it back."""
     out = scratch_path(spark, "session_lake")
-    load_session_lake(spark, root, out, mirror_path="unreachable-store://sessions")
+    load_session_lake(spark, root, out)
     return spark.read.parquet(out).select(*LAKE_COLUMNS)

@@ -122,3 +122,11 @@ SESSION_LAKE_LOAD = (
     "'DIGITAL' AS media, CAST(year(timezone('UTC', created_time)) AS INT) AS year, "
     "CAST(month(timezone('UTC', created_time)) AS INT) AS month, "
     "CAST(day(timezone('UTC', created_time)) AS INT) AS day FROM geo_sessions")
+
+SESSION_SCHEMA_ENFORCE = (
+    "SELECT coalesce(activity_session_id, '') AS activity_session_id, created_time, url, referrer, ip_address, "
+    "coalesce(CAST(nullif(regexp_extract(zip_code, '^ *([0-9]{1,18}) *$', 1), '') AS BIGINT), -1) AS zip_code, country, "
+    "coalesce(market_dma_id, -1) AS market_dma_id, coalesce(CASE WHEN NOT isnan(lat) THEN lat END, -1.0) AS lat, lon, "
+    "coalesce(gclid, '') AS gclid, crm_advertiser_id, device_type, page_count, coalesce(is_bot, false) AS is_bot, "
+    "'' AS region, CAST(-1 AS BIGINT) AS visit_number, CAST(-1 AS DOUBLE) AS score, false AS is_new, "
+    "CAST(NULL AS TIMESTAMPTZ) AS first_seen FROM web_sessions")

@@ -316,10 +316,26 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | No
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Drop and re-create a catalog table as ``df`` (for example the month's
-    working snapshot).  The rows are staged first, so ``df`` may read the
-    table it replaces."""
-    staged = scratch_path(spark, f"table-{name}")
-    df.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").saveAsTable(name)
-    remove_own_folder(spark, staged)
+    """Make the catalog table ``name`` hold exactly ``df``, columns included (a month's working snapshot).
+
+    The rows are written to a new folder of the warehouse and registered under
+    another name first, so ``df`` may read the table it replaces and a failed
+    run leaves the old table readable.  The earlier version's files stay.
+    """
+    run = uuid.uuid4().hex[:12]
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.split('.')[-1]}-{run}"
+    df.write.parquet(path)
+    incoming, outgoing = f"{name}_new_{run}", f"{name}_old_{run}"
+    spark.catalog.createTable(incoming, path=path, source="parquet", schema=df.schema)
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {outgoing}")
+    try:
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+    except Exception:
+        if replaces:
+            spark.sql(f"ALTER TABLE {outgoing} RENAME TO {name}")
+        raise
+    # Dropping an external table forgets its name only; a managed one would lose its files and is kept.
+    if replaces and spark.catalog.getTable(outgoing).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {outgoing}")

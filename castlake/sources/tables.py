@@ -75,6 +75,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("geo_country", S), ("geo_latitude", D), ("geo_longitude", D), ("geo_market_id", L)),
 }
 
+# Sessions recorded for response studies, in the shape of web_sessions.
+SCHEMAS["response_sessions"] = SCHEMAS["web_sessions"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

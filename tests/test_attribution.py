@@ -28,6 +28,7 @@ CASES = [
     (attribution.cohort_selection, attribution_sql.COHORT_SELECTION),
     (attribution.tv_web_attribution_report, attribution_sql.TV_WEB_ATTRIBUTION_REPORT),
     (attribution.airing_response_lift, attribution_sql.AIRING_RESPONSE_LIFT),
+    (attribution.session_credit_by_source, attribution_sql.SESSION_CREDIT_BY_SOURCE),
 ]
 
 

@@ -10,6 +10,7 @@ from castlake.plans import billing, billing_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (billing.billing_month_snapshot, billing_sql.BILLING_MONTH_SNAPSHOT),
     (billing.billing_master, billing_sql.BILLING_MASTER),
     (billing.detection_summary, billing_sql.DETECTION_SUMMARY),
     (billing.partition_totals, billing_sql.PARTITION_TOTALS),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +17,8 @@ from castlake.sources import lake
 def test_enforce_schema_adds_coerces_and_keeps_extras(spark):
     df = spark.createDataFrame([(" a\t", "7", "x"), (None, "bad", "y")], "s string, n string, extra string")
     out = conform.enforce_schema(df, [("s", T.StringType()), ("n", T.LongType()), ("missing", T.BooleanType())])
-    assert out.columns == ["s", "n", "missing", "extra"]
-    assert [tuple(r) for r in out.collect()] == [("a", 7, False, "x"), ("", -1, False, "y")]
+    assert out.columns == ["s", "n", "extra", "missing"]
+    assert [tuple(r) for r in out.collect()] == [(" a\t", 7, "x", False), ("", -1, "y", False)]
 
 
 def test_preprocess_by_role(spark):
@@ -90,3 +91,18 @@ def test_upsert_keeps_unlisted_columns(spark, tmp_path):
     for _ in range(2):
         lake.upsert(spark, target, incoming, ["id"], ["upd"])
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "x", 10), (2, "y", 99), (3, "z", 30)]
+
+
+def test_replace_table_swaps_rows_and_columns(spark):
+    name = "replaced_table"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    lake.replace_table(spark, spark.range(3), name)
+    lake.replace_table(spark, spark.table(name).selectExpr("id + 1 AS next"), name)
+    assert spark.table(name).columns == ["next"] and sorted(r[0] for r in spark.table(name).collect()) == [1, 2, 3]
+    # A run that fails while its rows are computed leaves the table as it was.
+    with pytest.raises(Exception):
+        lake.replace_table(spark, spark.range(1).selectExpr("raise_error('made up for the test') AS next"), name)
+    assert spark.table(name).count() == 3
+    lake.replace_table(spark, spark.table(name).where("false"), name)
+    assert spark.table(name).columns == ["next"] and spark.table(name).count() == 0
+    spark.sql(f"DROP TABLE {name}")

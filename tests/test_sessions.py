@@ -10,6 +10,7 @@ from castlake.plans import sessions, sessions_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (sessions.session_schema_enforce, sessions_sql.SESSION_SCHEMA_ENFORCE),
     (sessions.session_dedupe, sessions_sql.SESSION_DEDUPE),
     (sessions.url_parameters, sessions_sql.URL_PARAMETERS_SQL),
     (sessions.tracking_parameter, sessions_sql.TRACKING_PARAMETER),
