@@ -48,8 +48,9 @@ def test_rename_clean_stringify_and_values(spark):
                                    "keep int, arr array<int>, m map<string,int>, x double")
     row = conform.stringify_except(nested, ["keep"]).collect()[0]
     assert (row["keep"], row["arr"], row["m"], row["x"]) == (1, ["1", ""], {"k": ""}, "2.5")
-    vals = spark.createDataFrame([(float("nan"), "2024"), (1.0, "24")], "v double, y string")
-    assert [tuple(r) for r in conform.clean_values(vals, ["y"]).collect()] == [(None, "2024"), (1.0, None)]
+    vals = spark.createDataFrame([(float("nan"), "2024"), (1.0, "24"), (2.0, "FY24"), (3.0, "")], "v double, y string")
+    assert [tuple(r) for r in conform.clean_values(vals, ["y"]).collect()] == [
+        (None, "2024"), (1.0, "24"), (2.0, None), (3.0, None)]
 
 
 def test_order_and_slice_put_nulls_last(spark):
