@@ -15,7 +15,6 @@ from castlake.session import stage
 SAMPLE = 20_000  # distinct vectors that the cell centres are fitted on
 CELL = 2_000     # distinct vectors wanted per cell, and largest block compared at once
 CELLS = 4_096    # most cells
-REACH = 0.08     # a vector is also compared in cells whose border is nearer than this
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,14 +39,20 @@ def fit_centres(sample: np.ndarray, cells: int, turns: int = 10, seed: int = 7)
 def _compare(block: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links of the block's left vectors to its right ones, and what they connect.
 
-    Returns per vector: how many vectors it links with (left ones only), and the
-    first of its connected set inside the block.
+    Returns per vector: how many vectors it links with, and the first of its
+    connected set inside the block.  A link counts for the left vector; it counts
+    for the right one too if the left one is not compared in the right one's home
+    cell, where the link would be met again.
     """
     left, right = block[block["left"]], block[~block["left"]]
     hits = _unit(np.stack(left["vector"])) @ _unit(np.stack(right["vector"])).T >= least if len(left) and len(right) else np.zeros((len(left), len(right)), bool)
     own = left["key"].to_numpy()[:, None] == right["key"].to_numpy()[None]
     hits &= ~own
     a, b = np.nonzero(hits)
+    back = np.zeros(len(right), np.int64)
+    if len(a):
+        reached = np.unpackbits(np.stack([np.frombuffer(bits, np.uint8) for bits in left["reached"]]), axis=1).astype(bool)
+        back = (hits & ~reached[:, right["home"].to_numpy()]).T @ left["copies"].to_numpy()
     keys = np.concatenate([left["key"], right["key"]])
     names, node = np.unique(keys, return_inverse=True)
     label, a, b = np.arange(len(names)), node[a], node[len(left) + b]
@@ -59,19 +64,20 @@ def _compare(block: pd.DataFrame, least: float) -> pd.DataFrame:
         label = label[label]
         if (label == before).all():
             break
-    links = np.concatenate([hits @ right["copies"].to_numpy(), np.zeros(len(right), np.int64)]).astype(np.int64)
+    links = np.concatenate([hits @ right["copies"].to_numpy(), back]).astype(np.int64)
     out = pd.DataFrame({"key": keys, "links": links, "first": names[label[node]]})
     return out[(out["links"] > 0) | (out["first"] != out["key"])]
 
 
-def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9,
-                 reach: float = REACH) -> DataFrame:
+def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
     """One row (id, n_links, component_id) per row of ``table``.
 
     Equal vectors are compared once and counted as often as they occur.  Cells
     are fitted on ``SAMPLE`` vectors; every vector is compared in its own cell
-    and reaches into cells whose border lies within ``reach``.  Crowded cells
-    are split into pairs of blocks, so no task holds a whole cell.  Vectors that
+    and in cells whose border is no further than half the distance of two vectors
+    at cosine ``least``.  Of two linked vectors in different cells, one is always
+    that near to their border, so every link is found.  Crowded cells are split
+    into pairs of blocks, so no task holds a whole cell.  Vectors that
     are null, zero, of another length than most or hold null or non-finite
     components, and rows without id, link with nothing.
     """
@@ -91,7 +97,8 @@ def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding"
 
     sample = np.array([row["vector"] for row in distinct.orderBy("key").limit(SAMPLE).select("vector").collect()])
     centres = fit_centres(sample, min(max(total // CELL, 1), CELLS, len(sample)))
-    apart = np.maximum(np.linalg.norm(centres[:, None] - centres[None], axis=2), 1e-9)
+    apart = np.maximum([np.linalg.norm(centres - centre, axis=1) for centre in centres], 1e-9)
+    reach = np.sqrt(max(1 - least, 0) / 2) + 1e-6  # and some room for rounding
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -99,19 +106,20 @@ def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding"
             home = near.argmax(axis=1)
             margin = (near[np.arange(len(near)), home][:, None] - near) / apart[home]
             margin[np.arange(len(near)), home] = 0
-            yield frame.assign(home=home, cells=[np.flatnonzero(row <= reach) for row in margin])
+            within = margin <= reach
+            yield frame.assign(home=home, cells=[np.flatnonzero(row) for row in within], reached=[bits.tobytes() for bits in np.packbits(within, axis=1)])
 
     placed = stage(distinct.select("key", "copies", "vector").mapInPandas(
-        place, "key long, copies long, vector array<double>, home int, cells array<int>"), "placed")
-    held = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-    blocks = held.select("cell", F.ceil(F.col("count") / CELL).cast("int").alias("blocks"))
-    members = (placed.withColumn("cell", F.explode("cells")).join(F.broadcast(blocks), "cell")  # one row a cell, CELLS at most
-               .withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sides = members.where("cell = home").withColumn("at", other).select(
-        "cell", F.col("own").alias("i"), F.col("at").alias("j"), F.lit(True).alias("left"), "key", "copies", "vector").unionByName(
-        members.withColumn("at", other).select(
-            "cell", F.col("at").alias("i"), F.col("own").alias("j"), F.lit(False).alias("left"), "key", "copies", "vector"))
+        place, "key long, copies long, vector array<double>, home int, cells array<int>, reached binary"), "placed")
+    held = placed.select("home", F.explode("cells").alias("cell")).groupBy("cell").agg(F.count_if(F.col("cell") == F.col("home")).alias("homes"), F.count("*").alias("all"))
+    blocks = held.where("homes > 0").select("cell", *(F.ceil(F.col(count) / CELL).cast("int").alias(into) for count, into in (("homes", "lefts"), ("all", "rights"))))
+    members = placed.withColumn("cell", F.explode("cells")).drop("cells").join(F.broadcast(blocks), "cell")  # one row a cell, CELLS at most
+    own = lambda count: F.pmod(F.xxhash64("key"), count).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    sides = members.where("cell = home").select(
+        "cell", own("lefts").alias("i"), each("rights").alias("j"), F.lit(True).alias("left"), "key", "copies", "vector", "home", "reached").unionByName(
+        members.select("cell", each("lefts").alias("i"), own("rights").alias("j"), F.lit(False).alias("left"), "key", "copies", "vector", "home",
+                       F.lit(None).cast("binary").alias("reached")))
     found = stage(sides.groupBy("cell", "i", "j").applyInPandas(
         lambda block: _compare(block, least), "key long, links long, first long"), "found")
 
