@@ -120,14 +120,16 @@ def print_links(prints: DataFrame, distance: int = 2) -> DataFrame:
 
 
 def groups(prints: DataFrame, distance: int = 2) -> DataFrame:
-    """One row (print, component_id) per distinct fingerprint of ``prints`` (id, print).
+    """One row (print, component_id, first) per distinct fingerprint of ``prints`` (id, print).
 
     component_id is the smallest id reachable over links; null ids never name a group of others.
+    first is the smallest fingerprint with that id.  It tells groups apart whose ids are null or equal.
     """
     known = stage(prints.groupBy("print").agg(F.min("id").alias("least")), "prints")
     labels = components(print_links(known, distance)).withColumnRenamed("node", "print")
     known = stage(known.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print")), "labelled")
-    return known.join(known.groupBy("label").agg(F.min("least").alias("component_id")), "label").select("print", "component_id")
+    first = known.groupBy("label").agg(F.min(F.struct(F.col("least").isNull().alias("unnamed"), "least", "print")).alias("first"))
+    return known.join(first, "label").select("print", F.col("first.least").alias("component_id"), F.col("first.print").alias("first"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -137,13 +139,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One document of each group: the one with the smallest id, and a single row if rows repeat that id."""
+    """One document of each group: the one with the smallest id, nulls last.
+
+    Of rows that repeat that id, the one with the smallest fingerprint stays, and
+    of those that share both, the one with the smallest hash over its columns.
+    """
     mark, group = free_name(docs, "_print"), free_name(docs, "_group")
     printed = stage(with_prints(docs, text, mark, shingle), "printed")
     grouped = groups(printed.select(F.col(id).alias("id"), F.col(mark).alias("print")), distance)
-    first = grouped.select(F.col("print").alias(mark), F.col("component_id").alias(group))
+    first = grouped.where("print = first").select(F.col("print").alias(mark), F.col("component_id").alias(group))
     kept = printed.join(first, mark).where(F.col(id).eqNullSafe(F.col(group)))
-    return kept.dropDuplicates([group]).select(*docs.columns)
+    order = F.xxhash64(*(name for name, kind in docs.dtypes if "map<" not in kind))
+    return kept.groupBy(mark).agg(F.min_by(F.struct(*docs.columns), order).alias(group)).select(f"{group}.*")
 
 
 def document_groups(spark: SparkSession, dataset: str) -> DataFrame:
