@@ -56,6 +56,40 @@ LONG_NAMES = {
     "cc-by-nc": "attribution non ?commercial", "cc-by-nc-sa": "attribution non ?commercial share ?alike",
     "cc-by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s", "cc0": "(?:zero|cc0)",
 }
+VERSION = "(?: ?v(?:ersion)?)? ?"
+#: Short names that say enough alone: label, keyword, name.  Versions stand apart or are joined to the name.
+SHORT = (
+    ("gpl-2", "gpl", f"(?:gnu )?gpl{VERSION}2(?: 0)?"), ("gpl-3", "gpl", f"(?:gnu )?gpl{VERSION}3(?: 0)?"), ("gpl", "gpl", r"(?:gnu )?gpl(?:v?\d+)?"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{VERSION}2 ?1"), ("lgpl-3", "lgpl", f"(?:gnu )?lgpl{VERSION}3(?: 0)?"), ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v?\d+)?"),
+    ("agpl-3", "agpl", f"(?:gnu )?agpl{VERSION}3(?: 0)?"), ("agpl", "agpl", r"(?:gnu )?agpl(?:v?\d+)?"), ("gfdl", "gfdl", r"(?:gnu )?gfdl(?:v?\d+)?"),
+    ("mpl-1.1", " mpl", f"mpl{VERSION}1 ?1"), ("mpl-2", " mpl", f"mpl{VERSION}2(?: 0)?"),
+    ("epl-1", " epl", f"epl{VERSION}1(?: 0)?"), ("epl-2", " epl", f"epl{VERSION}2(?: 0)?"),
+    ("cddl", "cddl", r"cddl(?:v?\d+)?"), ("eupl", " eupl", r"eupl(?:v?\d+)?"), ("odbl", " odbl", "odbl"), ("pddl", " pddl", "pddl"),
+)
+#: Short names that mean other things too and count only in one of the forms.
+STATED = (
+    ("mpl", " mpl", "mpl"), ("epl", " epl", "epl"), ("cpl", " cpl", r"cpl(?:v?\d+)?"), ("ofl", " ofl", "(?:sil )?ofl"), ("boost", " bsl 1 0", "bsl 1 0"),
+    ("artistic-2", " artistic 2", "artistic 2(?: 0)?"), ("psf", " python 2 0", "python 2 0"), ("odc-by", " odc by", "odc by"),
+    ("ms-pl", " ms pl", "ms pl"), ("ms-rl", " ms rl", "ms rl"),
+)
+PUBLISHED = "general public license as published by the free software foundation(?: either)? version"
+#: Sentences of license texts and notices that need not name the license: label, keyword, expression.
+BODIES = (
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge"),
+    ("boost", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("bsd-3", "neither the name", r"neither the names? of (?:\S+ ){1,40}?may be used to endorse or promote products"),
+    ("bsd-4", "all advertising materials", "all advertising materials mentioning features or use of this software"),
+    ("isc", "permission to use copy", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("postgresql", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose"),
+    ("unlicense", "free and unencumbered", "free and unencumbered software released into the public domain"),
+    ("apache-2", "terms and conditions for use", "terms and conditions for use reproduction and distribution"),
+    ("cc0", "associated a work with this deed", "associated a work with this deed has dedicated the work to the public domain"),
+    ("gpl-2", "general public", f"gnu {PUBLISHED} 2"), ("gpl-3", "general public", f"gnu {PUBLISHED} 3"),
+    ("lgpl-2.1", "lesser", f"gnu lesser {PUBLISHED} 2 1"), ("lgpl-3", "lesser", f"gnu lesser {PUBLISHED} 3"), ("agpl-3", "affero", f"gnu affero {PUBLISHED} 3"),
+)
 #: Forms a name is stated in, surest first: how sure, expression around the name.
 FORMS = ((1.0, "spdx license identifier {0}"),
          (0.95, "(?:licen[cs]ed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the |an? )?{0}(?: licen[cs]e)?"),
@@ -63,17 +97,20 @@ FORMS = ((1.0, "spdx license identifier {0}"),
          (0.8, "{0} licen[cs]ed?"), (0.5, "licen[cs]e (?:is )?{0}"))
 #: Names that say enough alone.
 PLAIN = ("licen", "cc", "creative commons", "wtfpl")
-ANY = r"licen[cs]|spdx| cc |cc0|creative commons|general public|public domain|wtfpl|copyleft"
+ANY = "|".join(["licen[cs]|spdx| cc |cc0|creative commons|general public|public domain|wtfpl|copyleft",
+                *dict.fromkeys(keyword for _, keyword, _ in (*SHORT, *STATED, *BODIES))])
 RULE = "struct<rank:int,label:string,base:boolean,score:double,keyword:string,pattern:string>"
 
 
 def signature_rules() -> list[dict]:
-    """All rules in order: base phrases, then every form of every name."""
+    """All rules in order: base phrases, sentences of license texts, then every form of every name."""
     rules = [(label, True, 1.0, phrase, phrase) for phrase, label in BASE.items()]
     named = [(label, keyword, name) for label, (keyword, name) in NAMES.items()]
     named += [(label, "creative commons", f"creative commons {name}") for label, name in LONG_NAMES.items()]
+    named += [*SHORT, *STATED]
+    rules += [(label, False, 0.9, keyword, sentence) for label, keyword, sentence in BODIES]
     rules += [(label, False, score, keyword, form.format(name)) for score, form in FORMS for label, keyword, name in named]
-    rules += [(label, False, 0.4, keyword, name) for label, keyword, name in named if any(part in name for part in PLAIN)]
+    rules += [(label, False, 0.4, keyword, name) for label, keyword, name in named if any(part in name for part in PLAIN) or (label, keyword, name) in SHORT]
     return [{"rank": rank, "label": label, "base": base, "score": score, "keyword": keyword, "pattern": f" ({pattern})(?= )"}
             for rank, (label, base, score, keyword, pattern) in enumerate(rules)]
 
