@@ -14,9 +14,9 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -24,15 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from castlake.llm.bpe import TOKENS, Lists, _slices
+from castlake.llm.bpe import Lists, _slices
 from castlake.llm.text import documents
 from castlake.session import stage
 
 WORDS = "word_bpe_49k.json"
 CAPACITY = 4096
 END = 1
-KNOWN = 1_000_000  # words whose ids a task remembers
-PLACE = 50         # bits for a piece's number among those of its length
+KNOWN = 500_000        # words whose ids a task remembers
+WORDS_AT_ONCE = 10_000
+SLICE = 4_000_000      # bytes encoded at once
+PLACE = 50             # bits for a piece's number among those of its length
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 #: Sequences of equal contents: how many, and each length in them with its copies.
 Group = tuple[int, list[tuple[int, int]]]
@@ -138,30 +141,52 @@ class Plan:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizers file whose tokens never cross a space, each distinct word once."""
+    """Encodes texts with a tokenizers file whose tokens never cross white space or the end of a word, each distinct word once."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known, self.ids = pa.array([], pa.string()), Lists(np.zeros(0, np.int32), np.zeros(0, np.int64))
 
-    def encode(self, texts: pa.Array) -> Lists:
-        cut = pc.split_pattern(texts, " ")
-        words = cut.flatten().dictionary_encode()
-        sizes = cut.value_lengths().to_numpy().astype(np.int64)
-        seen = pc.index_in(words.dictionary, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
-        fresh = words.dictionary.filter(pa.array(seen < 0))
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(fresh.to_pylist(), add_special_tokens=False)]
+    def words(self, words: pa.Array) -> tuple[np.ndarray, Lists]:
+        """Where each of some distinct words is among lists of ids."""
+        seen = pc.index_in(words, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        fresh = words.filter(pa.array(seen < 0))
         seen[seen < 0] = len(self.known) + np.arange(len(fresh))
-        more = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((id for ids in found for id in ids), np.int32, more.sum())
-        ids = Lists(np.concatenate([self.ids.flat, flat]), np.concatenate([self.ids.sizes, more]))
+        flat, sizes = [self.ids.flat], [self.ids.sizes]
+        for at in range(0, len(fresh), WORDS_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(fresh[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
+            lists = [encoding.ids for encoding in found]
+            flat.append(np.fromiter(chain.from_iterable(lists), np.int32)), sizes.append(np.fromiter(map(len, lists), np.int64))
+        ids = Lists(np.concatenate(flat), np.concatenate(sizes))
         if len(ids.sizes) <= KNOWN:
             self.known, self.ids = pa.concat_arrays([self.known, fresh]), ids
-        codes = seen[words.indices.to_numpy()]
-        ends = np.concatenate([[0], np.cumsum(ids.sizes[codes])])
-        last = np.cumsum(sizes)
-        return Lists(ids.take(codes), ends[last] - ends[last - sizes])
+        return seen, ids
+
+    def encode(self, texts: pa.Array) -> Lists:
+        """Ids of plain texts (string, no nulls). A sign right after a letter is looked up apart from its word."""
+        cut = pc.split_pattern(texts, " ")
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary
+        signed = pc.match_substring_regex(distinct, "[a-zà-öø-ÿ][.,;:!?]$")
+        stems = pc.if_else(signed, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
+        parts = pa.concat_arrays([stems, pc.utf8_slice_codeunits(distinct.filter(signed), -1)]).dictionary_encode()
+        at, ids = self.words(parts.dictionary)
+        codes = np.full((len(distinct), 2), -1)
+        codes[:, 0] = at[parts.indices[:len(distinct)].to_numpy()]
+        codes[signed.to_numpy(zero_copy_only=False), 1] = at[parts.indices[len(distinct):].to_numpy()]
+        sizes = np.where(codes < 0, 0, np.append(ids.sizes, 0)[codes]).sum(axis=1)
+        by_word, order = Lists(ids.take(codes[codes >= 0]), sizes), words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        last = np.cumsum(cut.value_lengths().to_numpy().astype(np.int64))
+        return Lists(by_word.take(order), ends[last] - np.concatenate([[0], ends[last][:-1]]))
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts with small letters for A to Z and spaces for line ends and tabs; the vocabulary makes no difference."""
+    _, offsets, signs = texts.buffers()
+    changed = pa.py_buffer((signs.to_pybytes() if signs else b"").translate(PLAIN))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, changed], offset=texts.offset)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,8 +204,8 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id: str
         encoder, counts, part = None, np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             encoder = encoder or WordEncoder(vocabulary)
-            names, texts = batch.column(0), pc.ascii_lower(batch.column(1).fill_null(""))
-            for begin, end in _slices(pc.binary_length(texts).to_numpy(), 8 * TOKENS):
+            names, texts = batch.column(0), _plain(batch.column(1).fill_null(""))
+            for begin, end in _slices(pc.binary_length(texts).to_numpy(), SLICE):
                 words = encoder.encode(texts[begin:end])
                 sizes = words.sizes + 1
                 ids = np.insert(words.flat, np.cumsum(words.sizes), END)
@@ -217,10 +242,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id: str = "d
         counts[row["length"]] = row["count"]
     plan = Plan(counts, capacity)
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def find(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        sequence, offset = plan.find(length.to_numpy(), number.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+    @F.arrow_udf("sequence_id long, offset long")
+    def find(length: pa.Array, number: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(pa.array, plan.find(length.to_numpy(), number.to_numpy()))), ["sequence_id", "offset"])
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = held.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
