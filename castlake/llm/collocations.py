@@ -1,8 +1,8 @@
 """Phrase collocations: runs of two to four words that stand together far more often than apart.
 
-Phrases are counted in tries, one per language in every task: the first word of
-a phrase leads to a hash container of its continuations, a container that grows
-too large bursts into one per second word, and when memory runs out whole
+Phrases are counted in tries, one per language in every task: the leading bits of
+the first word's number lead to a hash container of phrases, a container that
+grows too large bursts into one per first word, and when memory runs out whole
 subtrees leave the trie as a sorted run.  Runs are written to shared scratch and
 merged per range of phrases, so that the continuations of a very common word are
 spread over many tasks.
@@ -15,16 +15,18 @@ whatever the corpus: a clash keeps a rare phrase in the count, and never loses o
 
 from __future__ import annotations
 
-import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castlake.llm.bpe import _slices
 from castlake.llm.text import documents
 from castlake.session import stage
 
@@ -35,96 +37,112 @@ TOP = 2_000         # phrases reported for each language
 SCALE = 2_000_000
 BITS = 1 << 25      # of a filter
 SPREAD = 1_000_003  # sets the first word of a pair apart from the second
-HELD = 1_000_000    # phrases a task's tries hold, and words looked at together
-BURST = 50_000      # phrases in a container
-ID = 21             # bits of a word's number in a task
+ID = 18             # bits of a word's number in a task
+BLOCK = 9           # bits of it that choose a container
+HELD = 250_000      # phrases a task's tries hold, and words they take up at once; fewer than there are numbers
+BURST = 20_000      # phrases in a container
+SLICE = 4_000_000   # bytes split into words at once
 SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 
 
 class Filter:
-    """A set of words or pairs as bits under their hash values; it may hold more than was put in, never less."""
+    """A set of word or pair codes as bits under their hash values; it may hold more than was put in, never less."""
 
-    def __init__(self, cells: DataFrame):
-        """``cells`` has one column, ``cell``. A row for every 64 bits comes to the driver, at most 524,288."""
-        found = cells.groupBy((F.col("cell") / 64).cast("long").alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("bits")).toArrow()
-        self.bits = np.zeros(BITS // 64, np.int64)
-        self.bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-        self.bits = self.bits.view(np.uint8)
+    def __init__(self, counts: DataFrame, least: int):
+        """Takes the codes of ``counts`` (code, times) with ``least`` times. A row for every 64 bits comes to the driver, at most 524,288."""
+        cell = F.col("code") % BITS
+        found = counts.groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= least).groupBy(
+            F.shiftright(cell, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(code % {BITS} % 64 as int)))").alias("bits")).toArrow()
+        bits = np.zeros(BITS // 64, np.int64)
+        bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+        self.bits = bits.view(np.uint8)
 
-    def holds(self, cells: np.ndarray) -> np.ndarray:
-        return (self.bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
-
-
-def _cell(*words: Column) -> Column:
-    """Where a filter keeps a word or a pair."""
-    first, second = (F.lit(0), *(F.crc32(word.cast("binary")) for word in words))[-2:]
-    return ((first * SPREAD + second) % BITS).alias("cell")
+    def holds(self, codes: np.ndarray) -> np.ndarray:
+        cells = codes % BITS
+        return self.bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 > 0
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     """The words of a batch, language by language: numbers in text order and the distinct words. A line end parts pieces."""
     langs = batch.column(0).fill_null("und").dictionary_encode()
+    texts = batch.column(1).fill_null("").cast(pa.binary())
     for at, lang in enumerate(langs.dictionary.to_pylist()):
-        texts = batch.column(1).filter(pc.equal(langs.indices, at)).fill_null("").cast(pa.binary()).to_pylist()
-        signs = b"\n".join(texts).lower().translate(SIGNS).replace(b"\n", b" \n ")
-        words = pc.split_pattern(pa.array([signs], pa.large_binary()), " ").flatten().dictionary_encode()
-        blank = pc.index(words.dictionary, pa.scalar(b"", pa.large_binary())).as_py()
-        codes = words.indices.to_numpy()
-        yield lang, codes[codes != blank], words.dictionary
+        of_lang = texts.filter(pc.equal(langs.indices, at))
+        for start, end in _slices(pc.binary_length(of_lang).to_numpy(), SLICE):
+            signs = b"\n".join(of_lang[start:end].to_pylist()).lower().translate(SIGNS).replace(b"\n", b" \n ")
+            words = pc.split_pattern(pa.array([signs], pa.large_binary()), " ").flatten().dictionary_encode()
+            blank = pc.index(words.dictionary, pa.scalar(b"", pa.large_binary())).as_py()
+            codes = words.indices.to_numpy()
+            yield lang, codes[codes != blank], words.dictionary
+
+
+def _codes(words: pa.Array) -> np.ndarray:
+    """A number for each word; the line end has 0."""
+    return np.fromiter((0 if word == b"\n" else crc32(word) or 1 for word in words.to_pylist()), np.int64, len(words))
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A number for each pair of neighbours."""
+    return codes[:-1] * SPREAD + codes[1:]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word by language."""
+def count_codes(docs: DataFrame, words: Filter | None = None) -> DataFrame:
+    """Occurrences of words by language and code, or those of pairs whose words are in a filter; two may share a code."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, codes, words in _by_language(batch):
-                times = np.bincount(codes, minlength=len(words))
-                real = pa.array((times > 0) & (pc.not_equal(words, pa.scalar(b"\n", words.type)).to_numpy(zero_copy_only=False)))
-                words = words.filter(real).cast(pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), words, pa.array(times).filter(real)],
-                                                 names=["lang", "word", "times"])
+            for lang, text, distinct in _by_language(batch):
+                codes = _codes(distinct)
+                if words:
+                    kept = (words.holds(codes) & (codes > 0))[text]
+                    found = _pairs(codes[text])[kept[:-1] & kept[1:]]
+                else:
+                    found = codes[text][codes[text] > 0]
+                counts = pc.value_counts(pa.array(found))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *counts.flatten()], names=["lang", "code", "times"])
 
-    return docs.mapInArrow(run, "lang string, word string, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
+    return docs.mapInArrow(run, "lang string, code long, times long")
 
 
 class Vocabulary:
-    """Numbers from 1 for the words that a task meets; 0 stands for line ends and rare words."""
+    """Numbers from 1 for the frequent words that a task meets; 0 stands for line ends and rare words."""
 
-    def __init__(self, frequent: Filter):
-        self.frequent, self.numbers, self.words, self.crcs = frequent, {b"\n": 0}, [b""], np.zeros(1, np.int64)
+    def __init__(self):
+        self.numbers, self.words, self.codes = {}, [b""], np.zeros(1, np.int64)
 
-    def number(self, words: pa.Array) -> np.ndarray:
-        fresh = [word for word in words.to_pylist() if word not in self.numbers]
-        crcs = np.fromiter(map(zlib.crc32, fresh), np.int64, len(fresh))
-        kept = self.frequent.holds(crcs % BITS)
-        self.numbers.update(zip(fresh, np.where(kept, len(self.words) - 1 + np.cumsum(kept), 0).tolist()))
-        self.words += [word for word, keep in zip(fresh, kept.tolist()) if keep]
-        self.crcs = np.concatenate([self.crcs, crcs[kept]])
-        return np.fromiter(map(self.numbers.__getitem__, words.to_pylist()), np.int64, len(words))
+    def number(self, words: list[bytes], codes: np.ndarray) -> np.ndarray:
+        numbers = self.numbers
+        found = np.fromiter((numbers.setdefault(word, len(numbers) + 1) for word in words), np.int64, len(words))
+        fresh = np.flatnonzero(found >= len(self.words))
+        self.words += [words[at] for at in fresh.tolist()]
+        self.codes = np.concatenate([self.codes, codes[fresh]])
+        return found
 
 
 class Trie:
-    """Counts of phrases: containers by first word, or by the first two where one has burst."""
+    """Counts of phrases of one language, as numbers made up of their words' numbers."""
 
     def __init__(self):
-        self.containers: defaultdict[int, defaultdict[int, int]] = defaultdict(lambda: defaultdict(int))
-        self.burst: set[int] = set()
+        self.containers: defaultdict[int, Counter[int]] = defaultdict(Counter)
+        self.burst = np.zeros(1 << ID - BLOCK, bool)
 
     def __len__(self) -> int:
         return sum(map(len, self.containers.values()))
 
     def add(self, first: np.ndarray, rest: np.ndarray) -> None:
         """``rest`` holds the numbers of the following words side by side, 0 where the phrase has ended."""
-        deep = np.isin(first, np.fromiter(self.burst, np.int64, len(self.burst)))
-        paths = np.where(deep, first << ID | rest >> 2 * ID, first)
-        rest = np.where(deep, rest & (1 << 2 * ID) - 1, rest)
-        for path, left in zip(paths.tolist(), rest.tolist()):
-            self.containers[path][left] += 1
-        for path in [path for path, held in self.containers.items() if len(held) > BURST and path < 1 << ID]:
-            self.burst.add(path)
-            for left, times in self.containers.pop(path).items():
-                self.containers[path << ID | left >> 2 * ID][left & (1 << 2 * ID) - 1] += times
+        block = first >> BLOCK
+        deep = self.burst[block]
+        path = np.where(deep, first + (1 << ID), block)
+        left = np.where(deep, rest, (first & (1 << BLOCK) - 1) << 3 * ID | rest)
+        order = np.argsort(path, kind="stable")
+        path, left = path[order], left[order].tolist()
+        starts = np.flatnonzero(np.diff(path, prepend=-1)).tolist()
+        for at, start, end in zip(path[starts].tolist(), starts, [*starts[1:], len(left)]):
+            self.containers[at].update(left[start:end])
+            if len(self.containers[at]) > BURST and at < 1 << ID:
+                self.burst[at] = True
+                for phrase, times in self.containers.pop(at).items():
+                    self.containers[(1 << ID) + (at << BLOCK) + (phrase >> 3 * ID)][phrase & (1 << 3 * ID) - 1] += times
 
     def take(self, leave: int) -> tuple[np.ndarray, np.ndarray]:
         """Removes the largest subtrees until ``leave`` phrases are left; the phrases as columns of words, and their counts."""
@@ -137,60 +155,59 @@ class Trie:
         gone = [self.containers.pop(path) for path in paths]
         sizes = np.fromiter(map(len, gone), np.int64, len(gone))
         path = np.repeat(np.array(paths, np.int64), sizes)
-        rest = np.fromiter((left for held in gone for left in held), np.int64, sizes.sum())
-        times = np.fromiter((count for held in gone for count in held.values()), np.int64, sizes.sum())
-        short, low = path < 1 << ID, (1 << ID) - 1
-        return np.array([np.where(short, path, path >> ID), np.where(short, rest >> 2 * ID, path & low), rest >> ID & low, rest & low]), times
+        left = np.fromiter(chain.from_iterable(gone), np.int64, sizes.sum())
+        times = np.fromiter(chain.from_iterable(held.values() for held in gone), np.int64, sizes.sum())
+        first = np.where(path < 1 << ID, path << BLOCK | left >> 3 * ID, path - (1 << ID))
+        return np.array([first, *(left >> shift * ID & (1 << ID) - 1 for shift in (2, 1, 0))]), times
 
 
-def _run(lang: str, words: list[bytes], phrases: np.ndarray, times: np.ndarray, sizes: range) -> Iterator[pa.RecordBatch]:
-    """The nodes of subtrees as a sorted run: each phrase of the given sizes with its count."""
+def _run(lang: str, words: list[bytes], phrases: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The nodes of subtrees as a sorted run: each phrase of one to four words with its count."""
     order = np.lexsort(phrases[::-1])
     phrases, times, known = phrases[:, order], times[order], pa.array(words, pa.binary())
     new = np.zeros(len(times), bool)
     new[:1] = True
-    for size in range(1, sizes.stop):
+    for size in range(1, LONGEST + 1 if len(times) else 0):
         new[1:] |= phrases[size - 1, 1:] != phrases[size - 1, :-1]
         starts = np.flatnonzero(new)
-        if size in sizes and len(starts):
-            counts, real = np.add.reduceat(times, starts), phrases[size - 1, starts] > 0
-            nodes = [known.take(pa.array(column[starts][real])) for column in phrases[:size]]
-            text = pc.binary_join_element_wise(*nodes, pa.scalar(b" ", pa.binary())).cast(pa.string())
-            order = pc.sort_indices(text)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text), pa.string()), text.take(order),
-                                              pa.array(np.full(len(text), size, np.int32)), pa.array(counts[real]).take(order)],
-                                             names=["lang", "phrase", "size", "times"])
-
-
-def count_phrases(docs: DataFrame, sizes: range, words: Filter, pairs: Filter | None = None) -> DataFrame:
-    """Occurrences of the phrases of some sizes by language, wherever all their words and pairs are in the filters."""
+        counts, real = np.add.reduceat(times, starts), phrases[size - 1, starts] > 0
+        nodes = [known.take(pa.array(column[starts][real])) for column in phrases[:size]]
+        text = pc.binary_join_element_wise(*nodes, pa.scalar(b" ", pa.binary())).cast(pa.string())
+        order = pc.sort_indices(text)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text), pa.string()), text.take(order),
+                                          pa.array(np.full(len(text), size, np.int32)), pa.array(counts[real]).take(order)],
+                                         names=["lang", "phrase", "size", "times"])
+
+
+def count_phrases(docs: DataFrame, words: Filter, pairs: Filter) -> DataFrame:
+    """Occurrences by language of the phrases of one to four words whose words and pairs are all in the filters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tries = Vocabulary(words), defaultdict(Trie)
+        vocabulary, tries = Vocabulary(), defaultdict(Trie)
 
         def spill(leave: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
-                yield from _run(lang, vocabulary.words, *trie.take(leave // len(tries)), sizes)
+                yield from _run(lang, vocabulary.words, *trie.take(leave // len(tries)))
 
         for batch in batches:
-            for lang, codes, found in _by_language(batch):
-                for at in range(0, len(codes), HELD):
-                    used, places = np.unique(codes[at:at + HELD + LONGEST - 1], return_inverse=True)
-                    if len(vocabulary.numbers) + len(used) > 2 * HELD:
+            for lang, text, distinct in _by_language(batch):
+                codes = _codes(distinct)
+                text = np.where((words.holds(codes) & (codes > 0))[text], text, -1)
+                for at in range(0, len(text), HELD):
+                    used, places = np.unique(np.append(text[at:at + HELD + LONGEST - 1], [-1] * LONGEST), return_inverse=True)
+                    if len(vocabulary.words) + len(used) > 1 << ID:
                         yield from spill(0)
-                        vocabulary, tries = Vocabulary(words), defaultdict(Trie)
-                    text = np.append(vocabulary.number(found.take(pa.array(used)))[places], [0] * LONGEST)
-                    linked = (text[:-1] > 0) & (text[1:] > 0)
-                    if pairs:
-                        crcs = vocabulary.crcs[text]
-                        linked &= pairs.holds((crcs[:-1] * SPREAD + crcs[1:]) % BITS)
-                    starts = np.flatnonzero(text[:HELD])
+                        vocabulary, tries = Vocabulary(), defaultdict(Trie)
+                    numbers = vocabulary.number(distinct.take(pa.array(used[1:])).to_pylist(), codes[used[1:]])
+                    part = np.append(0, numbers)[places]
+                    linked = (part[:-1] > 0) & (part[1:] > 0) & pairs.holds(_pairs(vocabulary.codes[part]))
+                    starts = np.flatnonzero(part[:HELD])
                     rest, goes_on = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
                     for step in range(1, LONGEST):
-                        goes_on &= linked[np.minimum(starts + step, len(linked)) - 1] & (step < sizes.stop - 1)
-                        rest = rest << ID | np.where(goes_on, text[np.minimum(starts + step, len(linked))], 0)
-                    tries[lang].add(text[starts], rest)
-            if sum(map(len, tries.values())) > HELD:
-                yield from spill(HELD // 2)
+                        goes_on &= linked[starts + step - 1]
+                        rest = rest << ID | np.where(goes_on, part[starts + step], 0)
+                    tries[lang].add(part[starts], rest)
+                    if sum(map(len, tries.values())) > HELD:
+                        yield from spill(HELD // 2)
         yield from spill(0) if tries else ()
 
     runs = stage(docs.mapInArrow(run, "lang string, phrase string, size int, times long"), "phrase-runs")
@@ -207,13 +224,11 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     a null language ``und``; repeated rows count each time; other columns are not read; an empty table gives no rows.
     """
     docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    words = stage(count_words(docs), "word-counts")
-    common = Filter(words.where(F.col("times") >= least).select(_cell(F.col("word"))))
-    parts = F.split("phrase", " ")
-    pairs = Filter(count_phrases(docs, range(2, 3), common).where(F.col("times") >= least).select(_cell(parts[0], parts[1])))
-    phrases = stage(count_phrases(docs, range(1, LONGEST + 1), common, pairs).where(F.col("times") >= least), "phrases")
+    words = stage(count_codes(docs).groupBy("lang", "code").agg(F.sum("times").alias("times")), "word-counts")
+    common = Filter(words, least)
+    pairs = Filter(count_codes(docs, common), least)
+    phrases = stage(count_phrases(docs, common, pairs).where(F.col("times") >= least), "phrases")
     candidates = phrases.where("size > 1").select("lang", "phrase", "size", F.col("times").alias("a"))
-
     parts = F.split("phrase", " ")
     cuts = candidates.select("lang", "phrase", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k"), parts.alias("parts")).select(
         "lang", "phrase", "a", "k", F.array_join(F.slice("parts", F.lit(1), F.col("k")), " ").alias("first"),
