@@ -146,21 +146,26 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merges = Tokenizer(self.tokenizer.model)  # enough for words that need no normalising or splitting
         self.known, self.ids = pa.array([], pa.string()), Lists(np.zeros(0, np.int32), np.zeros(0, np.int64))
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, Lists]:
         """Where each of some distinct words is among lists of ids."""
         seen = pc.index_in(words, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
-        fresh = words.filter(pa.array(seen < 0))
-        seen[seen < 0] = len(self.known) + np.arange(len(fresh))
-        flat, sizes = [self.ids.flat], [self.ids.sizes]
-        for at in range(0, len(fresh), WORDS_AT_ONCE):
-            found = self.tokenizer.encode_batch_fast(fresh[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in found]
-            flat.append(np.fromiter(chain.from_iterable(lists), np.int32)), sizes.append(np.fromiter(map(len, lists), np.int64))
+        flat, sizes, fresh, held = [self.ids.flat], [self.ids.sizes], [], len(self.known)
+        letters = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        for chosen, tokenizer in ((letters & (seen < 0), self.merges), (~letters & (seen < 0), self.tokenizer)):
+            part = words.filter(pa.array(chosen))
+            seen[chosen] = held + np.arange(len(part))
+            held += len(part)
+            fresh.append(part)
+            for at in range(0, len(part), WORDS_AT_ONCE):
+                found = tokenizer.encode_batch_fast(part[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
+                lists = [encoding.ids for encoding in found]
+                flat.append(np.fromiter(chain.from_iterable(lists), np.int32)), sizes.append(np.fromiter(map(len, lists), np.int64))
         ids = Lists(np.concatenate(flat), np.concatenate(sizes))
         if len(ids.sizes) <= KNOWN:
-            self.known, self.ids = pa.concat_arrays([self.known, fresh]), ids
+            self.known, self.ids = pa.concat_arrays([self.known, *fresh]), ids
         return seen, ids
 
     def encode(self, texts: pa.Array) -> Lists:
