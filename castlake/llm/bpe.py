@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from castlake.llm.text import documents
+from castlake.llm.text import documents, free_name
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Split pattern published with the rank files, with \s written out as Unicode white space.
@@ -189,8 +189,10 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", into: str = "ids", s
     """``docs`` with the token ids of every whole text (null: empty), without special tokens.
 
     ``ranks`` is the path of a .tiktoken file that the Spark driver can read.
-    ``carry`` names the columns to return (default: all).
+    ``carry`` names the columns to return (default: all).  The ids' name gets
+    ``_`` behind it while one of these has that name.
     """
+    into = free_name(docs.select(carry or docs.columns), into)
     vocabulary = Vocabulary(ranks)  # sent with the tasks; its size is that of the rank file
     kept = docs.columns if carry is None else carry
 

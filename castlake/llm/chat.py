@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-ATTACHED = ("image", "audio", "document")
+PLACEHOLDERS = ("image", "audio", "document")
 PART = "struct<kind:string,text:string,ref:string,tokens:bigint>"
 
 
@@ -29,26 +29,32 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(None).cast("long").alias("tokens")))
 
 
+def _attached(part: Column) -> Column:
+    """Whether a part stands for something outside the message: all but text are, and text that refers to something."""
+    return F.coalesce(part["kind"] != "text", F.lit(False)) | part["ref"].isNotNull()
+
+
 def _visit(part: Column) -> Column:
-    """What a part adds to the message: escaped text, or the placeholder of an attachment."""
-    shown = F.coalesce(*(F.when(part["kind"] == kind, F.lit(f"<|{kind}|>")) for kind in ATTACHED),
-                       escape(F.coalesce(part["text"], F.lit(""))))
-    return shown
+    """What a part adds to the message: the placeholder of an attachment, then its escaped text."""
+    known = (F.when(part["kind"] == kind, F.lit(f"<|{kind}|>")) for kind in PLACEHOLDERS)
+    return F.concat(F.when(_attached(part), F.coalesce(*known, F.lit("<|attachment|>"))).otherwise(""),
+                    escape(F.coalesce(part["text"], F.lit(""))))
 
 
 def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  parts: str = "parts") -> DataFrame:
     """One row per conversation: formatted text, loss spans, attachments and expanded tokens.
 
-    ``parts`` is an array of (kind, text, ref, tokens).  Images, audio and
-    documents become ordered placeholders; ``attachments`` lists their kind, ref
+    ``parts`` is an array of (kind, text, ref, tokens).  Images, audio,
+    documents and parts of any other kind than text become ordered placeholders,
+    each followed by the part's text if it has any; ``attachments`` lists their kind, ref
     and tokens in that order, and ``expanded_tokens`` sums the tokens they stand
     for.  ``loss_spans`` holds start (from 1) and length of each assistant
     content.  Turns are ordered by number, null first, equal numbers by role and
     content.  Null roles and parts are empty.
     """
     items = F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>"))
-    attached = F.filter(items, lambda part: part["kind"].isin(*ATTACHED))
+    attached = F.filter(items, _attached)
     said = F.coalesce(F.col(role), F.lit(""))
     rows = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), said.alias("role"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -69,32 +70,8 @@ def _compare(block: pd.DataFrame, least: float) -> pd.DataFrame:
     return out[(out["links"] > 0) | (out["first"] != out["key"])]
 
 
-def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
-    """One row (id, n_links, component_id) per row of ``table``.
-
-    Equal vectors are compared once and counted as often as they occur.  Cells
-    are fitted on ``SAMPLE`` vectors; every vector is compared in its own cell
-    and in cells whose border is no further than half the distance of two vectors
-    at cosine ``least``.  Of two linked vectors in different cells, one is always
-    that near to their border, so every link is found.  Crowded cells are split
-    into pairs of blocks, so no task holds a whole cell.  Vectors that
-    are null, zero, of another length than most or hold null or non-finite
-    components, and rows without id, link with nothing.
-    """
-    value = F.transform(vector, lambda part: part.cast("double"))
-    sound = (F.coalesce(F.forall("vector", lambda part: part.isNotNull() & ~F.isnan(part) & (F.abs(part) != float("inf"))), F.lit(False))
-             & F.exists("vector", lambda part: part != 0) & F.col("id").isNotNull())
-    rows = stage(table.select(F.col(id).alias("id"), value.alias("vector"))
-                 .withColumn("key", F.when(sound, F.xxhash64("vector"))), "vectors")
-    distinct = stage(rows.where("key is not null").groupBy("key").agg(
-        F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
-    sizes = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    alone = rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if not sizes:
-        return alone
-    width, total = sizes[0]["size"], sizes[0]["count"]
-    distinct = distinct.where(F.size("vector") == width)
-
+def _links(distinct: DataFrame, total: int, least: float) -> DataFrame:
+    """Links of ``total`` distinct vectors of one length, as ``_compare`` returns them."""
     sample = np.array([row["vector"] for row in distinct.orderBy("key").limit(SAMPLE).select("vector").collect()])
     centres = fit_centres(sample, min(max(total // CELL, 1), CELLS, len(sample)))
     apart = np.maximum([np.linalg.norm(centres - centre, axis=1) for centre in centres], 1e-9)
@@ -120,9 +97,36 @@ def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding"
         "cell", own("lefts").alias("i"), each("rights").alias("j"), F.lit(True).alias("left"), "key", "copies", "vector", "home", "reached").unionByName(
         members.select("cell", each("lefts").alias("i"), own("rights").alias("j"), F.lit(False).alias("left"), "key", "copies", "vector", "home",
                        F.lit(None).cast("binary").alias("reached")))
-    found = stage(sides.groupBy("cell", "i", "j").applyInPandas(
+    return stage(sides.groupBy("cell", "i", "j").applyInPandas(
         lambda block: _compare(block, least), "key long, links long, first long"), "found")
 
+
+def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
+    """One row (id, n_links, component_id) per row of ``table``.
+
+    Equal vectors are compared once and counted as often as they occur.  Cells
+    are fitted on ``SAMPLE`` vectors; every vector is compared in its own cell
+    and in cells whose border is no further than half the distance of two vectors
+    at cosine ``least``.  Of two linked vectors in different cells, one is always
+    that near to their border, so every link is found.  Crowded cells are split
+    into pairs of blocks, so no task holds a whole cell.  Vectors that
+    are null, zero or hold null or non-finite components, and rows without id,
+    link with nothing.  Vectors of different lengths never link; each length has
+    cells of its own.
+    """
+    value = F.transform(vector, lambda part: part.cast("double"))
+    sound = (F.coalesce(F.forall("vector", lambda part: part.isNotNull() & ~F.isnan(part) & (F.abs(part) != float("inf"))), F.lit(False))
+             & F.exists("vector", lambda part: part != 0) & F.col("id").isNotNull())
+    rows = stage(table.select(F.col(id).alias("id"), value.alias("vector"))
+                 .withColumn("key", F.when(sound, F.xxhash64("vector"))), "vectors")
+    distinct = stage(rows.where("key is not null").groupBy("key").agg(
+        F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
+    alone = rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().collect()  # a handful: one for each model that made vectors
+    if not lengths:
+        return alone
+    found = reduce(DataFrame.unionByName, (_links(distinct.where(F.size("vector") == row["length"]), row["count"], least) for row in lengths))
+
     labels = components(found.select(F.col("key").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "key")
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
     known = stage(rows.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""", re.S)
+OPEN_COMMENT = re.compile(r"<!--.*()()()", re.S)
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 HIDDEN = frozenset("script style title noscript template textarea svg iframe object select".split())
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -57,8 +58,9 @@ def blocks(page: str) -> list[tuple[str, list[int]]]:
             found.append((text, sorted({*features, FEATURES["always"]})))
         linked = 0
 
+    last = page.rfind(">")
     while at < len(page):
-        match = MARKUP.search(page, at)
+        match = (MARKUP if at <= last else OPEN_COMMENT).search(page, at)  # behind the last > no tag ends
         text = page[at:match.start() if match else len(page)]
         parts.append(text)
         linked += len(text) if in_link else 0

@@ -141,8 +141,10 @@ def find_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -
 
     n_words; base: all places of the base phrases; found: the detections left
     after overlaps are resolved.  A detection has first (its first word, from 0),
-    until (minus the word after its last), rank, label, base and score.
+    until (minus the word after its last), rank, label, base and score.  The
+    struct's name gets ``_`` behind it while ``docs`` has a column of that name.
     """
+    into = free_name(docs, into)
     plain, every = free_name(docs, "_plain"), free_name(docs, "_every")
     # Lower case outside A-Z leaves word characters word characters.
     spaced = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))

@@ -63,7 +63,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
 
 
 def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", carry: list[str] | None = None,
-        weights: tuple[float, ...] = (5.0, 2.0, 1.0), block: int = 8, shard_docs: int = 256, seed: int = 17,
+        weights: tuple[float, ...] = (5.0, 2.0, 1.0), block: int = 1, shard_docs: int = 256, seed: int = 17,
         into: str = "mix") -> DataFrame:
     """``docs`` with a struct: size, source_size, target and taken (words taken, repeats counted).
 
@@ -71,8 +71,11 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     with a third of all rows is as many small groups.  A shard's quota of blocks
     covers it whole as often as it fits; the rest goes to the documents that
     come first in a seeded order.  Empty texts take 0.  Null sources form one
-    source.  ``carry`` names the columns to return (default: all).
+    source.  ``carry`` names the columns to return (default: all).  Blocks of
+    more than one word suit sources far larger than a block only.  The struct's
+    name gets ``_`` behind it while ``docs`` has a column of that name.
     """
+    into = free_name(docs, into)
     kept = docs.columns if carry is None else carry
     size = free_name(docs, "_size")
     sized = docs.withColumn(size, text_size(F.col(text))).select(F.struct(*kept).alias("row"), F.col(id).alias("id"),
@@ -86,9 +89,9 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
              .withColumn("draw", drawn).withColumn("shard", F.pmod(F.xxhash64("draw"), shards)))
     group = Window.partitionBy("source", "shard")
     before = group.orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    quota = F.least(F.floor(F.col("target") / F.col("source_size") * F.col("shard_size") / block + 0.5) * block,
+    quota = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("shard_size") / block + 0.5) * block,
                     REPEATS * F.col("shard_size"))
-    rounds = F.floor(F.col("quota") / F.col("shard_size"))
+    rounds = F.floor(F.col("quota") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("quota") - rounds * F.col("shard_size") - F.col("before")
     taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
         rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long")

@@ -63,7 +63,9 @@ def judge(docs: DataFrame, host: str = "source", into: str = "quality", trusted_
     (over one symbol in ten words, over 30% of the lines repeated, mean word
     length outside 2 to 15) unless the shrunk failure rate of the host is below
     ``trusted_rate``; or two of them.  Null hosts form one host.
+    The struct's name gets ``_`` behind it while ``docs`` has a column of that name.
     """
+    into = free_name(docs, into)
     measured = measure(docs, text, into).select(*(docs.columns if carry is None else carry), into)
     m = lambda name: F.col(f"{into}.{name}")
     base = (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
