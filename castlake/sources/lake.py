@@ -283,27 +283,6 @@ def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[d
     return {"periods": len(periods), "skipped": len(periods - moved), "units": len(moved), "failed": failed}
 
 
-def upsert_buckets(spark: SparkSession, target: str, batch: DataFrame, bucket_of, merge) -> None:
-    """Merge ``batch`` into a table partitioned by ``bucket``, rewriting only
-    the buckets the batch touches.
-
-    ``bucket_of(df)`` adds the ``bucket`` column; ``merge(rows)`` reduces the
-    stored rows of the touched buckets plus the batch to the new contents.
-    The result is staged, then copied over the touched buckets with dynamic
-    partition overwrite, so a replayed batch gives the same table.
-    """
-    rows = bucket_of(batch)
-    if path_exists(spark, target):
-        touched = rows.select("bucket").distinct()
-        stored = spark.read.parquet(target).join(touched, "bucket", "left_semi")
-        rows = stored.unionByName(rows, allowMissingColumns=True)
-    staged = scratch_path(spark, "bucket-stage")
-    write_partitioned(merge(rows), staged, ["bucket"])
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
-    remove_own_folder(spark, staged)
-
-
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                      where: Column | None = None) -> DataFrame:
     """Scan a Hive-style partitioned Parquet folder with a column list and a

@@ -1,11 +1,10 @@
 """Structured Streaming jobs.
 
-Each job reads its source folder as a file stream and applies every
-micro-batch with ``foreachBatch`` to tables under the shared scratch folder:
-rows are merged into hash-bucketed Parquet tables, rewriting only the
-buckets a batch touches.  Every batch application is idempotent, so the
-checkpoint's at-least-once replay after a stop or an executor loss never
-double counts, and the final tables equal the batch jobs over the same rows.
+Each job reads its source folder as a file stream and applies every micro-batch
+with ``foreachBatch`` to a store of versioned tables: the buckets that a batch
+touches are merged and all tables change in one commit.  Merging is idempotent,
+so the checkpoint's replay after a stop or an executor loss never double counts,
+and the final tables equal the batch jobs over the same rows.
 """
 
 from __future__ import annotations
@@ -17,15 +16,12 @@ from castlake.operators.intervals import band_join
 from castlake.operators.latest import keep_one
 from castlake.plans import attribution
 from castlake.plans.stability import COUNTRIES, ip_metrics, postal_changes
-from castlake.sources.lake import path_exists, remove_own_folder, replace_by_key, upsert_buckets
+from castlake.session import stage
 from castlake.sources.tables import SCHEMAS, Tables
+from castlake.sources.versions import Store, bucket, merge_buckets
 
-BUCKETS = 64
 AIRING_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "broadcaster_id", "cost", "last_updated"]
-
-
-def _bucketed(key: str, buckets: int = BUCKETS):
-    return lambda df: df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+SESSION_COLUMNS = ["activity_session_id", "created_time", "url", "referrer", "crm_advertiser_id"]
 
 
 def _run(spark: SparkSession, stream: DataFrame, handler, checkpoint: str) -> None:
@@ -34,97 +30,85 @@ def _run(spark: SparkSession, stream: DataFrame, handler, checkpoint: str) -> No
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 8) -> DataFrame:
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
 
-def ingest_airings(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+def ingest_airings(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str) -> DataFrame:
     """Keep one current row per occurrence_id (greatest last_updated) from a
     stream of airing rows in any order; an older row never replaces a newer."""
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_one(rows.select(*AIRING_COLUMNS, "bucket"), ["occurrence_id"], [F.col("last_updated")])
+    store = Store(spark, out_root)
+
+    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_one(stored.unionByName(new), ["occurrence_id"], [F.col("last_updated")])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        upsert_buckets(spark, table_path, batch.select(*AIRING_COLUMNS), _bucketed("occurrence_id"), latest)
+        store.commit(merge_buckets(store, "airings", batch.select(*AIRING_COLUMNS), "occurrence_id", latest))
 
     _run(spark, file_stream(spark, source_dir, "detections"), handle, checkpoint)
-    return spark.read.parquet(table_path).select(*AIRING_COLUMNS)
+    return store.read("airings")
 
 
 def credit_sessions_stream(spark: SparkSession, root: str, source_dir: str, out_root: str,
-                           checkpoint: str) -> DataFrame:
+                           checkpoint: str, table: str = "web_sessions") -> DataFrame:
     """Credit static airings as web sessions stream in.
 
     Sessions are merged into a current-session table (latest delivery per
     session id).  For each batch, the airings whose windows hold an old or a
-    new version of a changed session are found with the band join, their
-    credit is recomputed from the current sessions and replaced by key.
-    Sessions late by any amount are still counted.
+    new version of a changed session are found with the band join, and their
+    credit is recomputed from the current sessions.  Sessions and credit change
+    in one commit, so a replayed batch still finds the airings that its sessions
+    have left.  Sessions late by any amount are still counted.
     """
-    t = Tables(spark, root)
-    airings_path, sessions_path, credit_path = (f"{out_root}/airings", f"{out_root}/sessions",
-                                                f"{out_root}/credit")
-    if not path_exists(spark, airings_path):
-        attribution.attribution_airings(t).select("occurrence_id", "crm_advertiser_id", "start",
-                                                  "window_end").write.parquet(airings_path)
-    airings = spark.read.parquet(airings_path)
-    if not path_exists(spark, credit_path):
-        attribution.credit_per_airing(airings, airings.limit(0).select(
-            "occurrence_id", F.lit(0.0).alias("seconds_after"))).write.parquet(credit_path)
-    cols = ["activity_session_id", "created_time", "url", "referrer", "crm_advertiser_id"]
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_one(rows.select(*cols, "bucket"), ["activity_session_id"],
-                        [F.col("created_time"), F.col("url"), F.col("referrer")])
+    store = Store(spark, out_root)
+    if not store.holds("credit"):
+        airings = stage(attribution.attribution_airings(Tables(spark, root)).select(
+            "occurrence_id", "crm_advertiser_id", "start", "window_end"), "airings")
+        none = attribution.credit_per_airing(airings, airings.limit(0).select("occurrence_id", F.lit(0.0).alias("seconds_after")))
+        store.commit(store.put("airings", airings), store.put("credit", none, bucket("occurrence_id")))
+    airings = store.read("airings")
+
+    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_one(stored.unionByName(new), ["activity_session_id"], [F.col("created_time"), F.col("url"), F.col("referrer")])
+
+    def holding(sessions: DataFrame) -> DataFrame:
+        """(airing, session) for the sessions inside an airing's window."""
+        return band_join(airings, sessions.where(F.col("crm_advertiser_id").isNotNull()).select(
+            "crm_advertiser_id", "activity_session_id", "created_time"), ["crm_advertiser_id"],
+            F.col("start"), F.col("window_end"), F.col("created_time"), attribution.WINDOW_BUCKET_SECONDS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = batch.where(F.col("activity_session_id").isNotNull()).select(*cols)
-        changed = new.select("activity_session_id").distinct()
+        new = batch.where(F.col("activity_session_id").isNotNull()).select(*SESSION_COLUMNS)
+        merged = merge_buckets(store, "sessions", new, "activity_session_id", latest)
         versions = new
-        if path_exists(spark, sessions_path):
-            old = spark.read.parquet(sessions_path).join(changed, "activity_session_id", "left_semi")
-            versions = new.unionByName(old.select(*cols))
-        # The upsert replaces the old versions. They are kept by batch until its credit is written, so that a batch
-        # replayed after a stop still finds the airings that its sessions have left.
-        staged = f"{out_root}/versions-{epoch}"
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            versions.write.mode("overwrite").parquet(staged)
-        versions = spark.read.parquet(staged)
-        upsert_buckets(spark, sessions_path, new, _bucketed("activity_session_id"), latest)
-        touched = band_join(airings, versions.where(F.col("crm_advertiser_id").isNotNull()).select(
-            "crm_advertiser_id", "activity_session_id", "created_time"), ["crm_advertiser_id"],
-            F.col("start"), F.col("window_end"), F.col("created_time"), attribution.WINDOW_BUCKET_SECONDS)
-        affected = airings.join(touched.select("occurrence_id").distinct(), "occurrence_id", "left_semi")
-        current = spark.read.parquet(sessions_path).where(F.col("crm_advertiser_id").isNotNull())
-        credit = attribution.credit_per_airing(affected, attribution.window_pairs(affected, current))
-        replace_by_key(spark, credit_path, credit, ["occurrence_id"])
-        remove_own_folder(spark, staged)
+        if store.holds("sessions"):
+            versions = new.unionByName(store.read("sessions").join(new.select("activity_session_id").distinct(), "activity_session_id", "left_semi"))
+        affected = stage(airings.join(holding(versions).select("occurrence_id").distinct(), "occurrence_id", "left_semi"), "affected")
+        current = store.read("sessions", pending=merged).where(F.col("crm_advertiser_id").isNotNull())
+        credit = stage(attribution.credit_per_airing(affected, attribution.window_pairs(affected, current)), "credit")
+        store.commit(merged, merge_buckets(store, "credit", credit, "occurrence_id", lambda stored, new: stored.join(
+            new, "occurrence_id", "left_anti").unionByName(new)))
 
-    _run(spark, file_stream(spark, source_dir, "web_sessions"), handle, checkpoint)
-    return spark.read.parquet(credit_path)
+    _run(spark, file_stream(spark, source_dir, table), handle, checkpoint)
+    return store.read("credit")
 
 
 def track_ip_changes(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str) -> DataFrame:
     """Per-IP stability metrics from a pageview stream that arrives out of
     order: views are merged into an IP-bucketed table and, for each batch,
     the metrics of the IPs it touches are recomputed from all their views."""
-    views_path, metrics_path = f"{out_root}/views", f"{out_root}/metrics"
+    store = Store(spark, out_root)
     cols = SCHEMAS["pageviews"].names
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.select(*cols, "bucket").distinct()
-
     def handle(batch: DataFrame, epoch: int) -> None:
         views = batch.where(F.lower(F.trim("country")).isin(*COUNTRIES)).select(*cols)
-        upsert_buckets(spark, views_path, views, _bucketed("ip_address"), merge)
-        ips = views.select("ip_address").distinct()
-        stored = spark.read.parquet(views_path).join(ips, "ip_address", "left_semi")
-        metrics = ip_metrics(postal_changes(stored.select(*cols)))
-        replace_by_key(spark, metrics_path, metrics, ["ip_address"], delete_keys=ips)
+        merged = merge_buckets(store, "views", views, "ip_address", lambda stored, new: stored.unionByName(new).distinct())
+        ips = stage(views.select("ip_address").distinct(), "ips")
+        seen = store.read("views", pending=merged).join(ips, "ip_address", "left_semi")
+        metrics = stage(ip_metrics(postal_changes(seen)), "ip-metrics")
+        store.commit(merged, merge_buckets(store, "metrics", metrics, "ip_address", lambda stored, new: stored.join(
+            ips, "ip_address", "left_anti").unionByName(new), keys=ips))
 
     _run(spark, file_stream(spark, source_dir, "pageviews"), handle, checkpoint)
-    if not path_exists(spark, metrics_path):
-        return spark.createDataFrame([], "ip_address string, avg_days double, max_days bigint, "
-                                         "min_days bigint, change_count bigint")
-    return spark.read.parquet(metrics_path)
+    return store.read("metrics")
