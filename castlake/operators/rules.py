@@ -10,7 +10,9 @@ the winner: lowest tier first, then the lowest advertiser id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Match types in priority order; the tier is the position, starting at 1.
@@ -30,6 +32,7 @@ ADVERTISER_TIERS = {4, 5}
 ANY_FORMAT = -1
 ANY_CODE = ""
 
+MATCH_KEY = ["tier", "k_account", "k_format", "k_code"]
 WINNER_FIELDS = ["crm_advertiser_id", "crm_advertiser_name", "match_type", "rate_card_id"]
 
 
@@ -58,8 +61,11 @@ def _tier_of(match_type: Column) -> Column:
     return expr
 
 
-def rule_keys(rules: DataFrame) -> DataFrame:
-    """Match keys of the six rule tiers; rules of other types never match."""
+def rule_keys(rules: DataFrame, *per: str) -> DataFrame:
+    """Match keys of the six rule tiers; rules of other types never match.
+
+    ``per`` names columns whose values each have rules of their own, such as a load date.
+    """
     tier = _tier_of(F.col("match_type"))
     base = rules.where(tier.isNotNull() & F.col("crm_account_id").isNotNull()).withColumn("tier", tier)
     codes = F.when(F.col("tier") == 1, split_code_list(F.col("product_code_list"))).otherwise(
@@ -72,12 +78,12 @@ def rule_keys(rules: DataFrame) -> DataFrame:
     key_format = F.when(F.col("tier").isin(*FORMAT_TIERS), F.col("encoding_format_id")).otherwise(
         F.lit(ANY_FORMAT).cast("bigint"))
     keys = exploded.select(
-        "tier", F.col("crm_account_id").alias("k_account"), key_format.alias("k_format"),
+        *per, "tier", F.col("crm_account_id").alias("k_account"), key_format.alias("k_format"),
         key_code.alias("k_code"), *WINNER_FIELDS)
     keys = keys.where(F.col("k_format").isNotNull() & F.col("k_code").isNotNull())
     # Rules that repeat a key are reduced to its winner, so the join never multiplies creatives.
-    best = keys.groupBy("tier", "k_account", "k_format", "k_code").agg(F.min(F.struct(*WINNER_FIELDS)).alias("__w"))
-    return best.select("tier", "k_account", "k_format", "k_code", "__w.*")
+    best = keys.groupBy(*per, *MATCH_KEY).agg(F.min(F.struct(*WINNER_FIELDS)).alias("__w"))
+    return best.select(*per, *MATCH_KEY, "__w.*")
 
 
 def creative_keys(creatives: DataFrame, account: str = "crm_account_id",
@@ -105,9 +111,43 @@ def match_advertisers(creatives: DataFrame, rules: DataFrame) -> DataFrame:
     input's.  ``creatives`` needs encoding_id, format_id, crm_account_id,
     product_code and advertiser_code.
     """
-    hits = creative_keys(creatives).join(rule_keys(rules),
-                                         ["tier", "k_account", "k_format", "k_code"])
+    hits = creative_keys(creatives).join(rule_keys(rules), MATCH_KEY)
     best = hits.groupBy("encoding_id").agg(
         F.min(F.struct("tier", *WINNER_FIELDS)).alias("__w"))
     best = best.select("encoding_id", *[F.col(f"__w.{f}").alias(f) for f in WINNER_FIELDS])
     return creatives.select("encoding_id").join(best, "encoding_id", "left")
+
+
+def rules_in_force(versions: DataFrame, times: list[datetime]) -> DataFrame:
+    """Rules at each of some times: one row per rule and ``at``, the time's place in the list.
+
+    A version holds from ``valid_from`` until the next of its rule; of two with one ``valid_from`` the higher
+    ``version_id`` counts.  A version marked deleted ends the rule.
+    """
+    order = Window.partitionBy("crm_advertiser_id").orderBy("valid_from", "version_id")
+    ranged = versions.withColumn("__until", F.lead("valid_from").over(order)).where(~F.col("deleted"))
+    held = F.filter(F.array(*(F.struct(F.lit(at).alias("at"), F.lit(time).cast("timestamp").alias("time")) for at, time in enumerate(times))),
+                    lambda load: (load["time"] >= F.col("valid_from")) & (F.col("__until").isNull() | (load["time"] < F.col("__until"))))
+    return ranged.select("*", F.explode(held["at"]).alias("at")).drop("__until")
+
+
+def advertiser_changes(creatives: DataFrame, versions: DataFrame, times: list[datetime]) -> DataFrame:
+    """Changes of each creative's matched advertiser from one time to the next; before the first nothing is matched.
+
+    A match key has one winner at each time, so the winners of all times travel as one row per key, and creatives
+    are joined once however many times there are.  Returns encoding_id, load_time, previous_advertiser_id,
+    crm_advertiser_id and match_type.
+    """
+    winner = F.struct("crm_advertiser_id", "match_type")
+    by_time = F.map_from_entries(F.collect_list(F.struct("at", winner.alias("winner"))))  # a row per time at most
+    keys = rule_keys(rules_in_force(versions, times), "at").groupBy(*MATCH_KEY).agg(by_time.alias("winners"))
+    keys = keys.withColumn("winners", F.transform(F.sequence(F.lit(0), F.lit(len(times) - 1)), lambda at: F.try_element_at("winners", at)))
+    hits = creative_keys(creatives).join(keys, MATCH_KEY).groupBy("encoding_id").agg(
+        F.sort_array(F.collect_list(F.struct("tier", "winners"))).alias("hits"))  # a row per tier at most
+    first = F.transform("hits", lambda hit: hit["winners"])
+    best = [F.coalesce(*(F.get(F.get(first, F.lit(tier)), F.lit(at)) for tier in range(len(TIERS)))) for at in range(len(times))]
+    moments = F.array(*(F.struct(F.lit(time).cast("timestamp").alias("load_time"), F.get("best", F.lit(at - 1))["crm_advertiser_id"].alias("previous_advertiser_id"),
+                                 F.get("best", F.lit(at))["crm_advertiser_id"].alias("crm_advertiser_id"),
+                                 F.get("best", F.lit(at))["match_type"].alias("match_type")) for at, time in enumerate(times)))
+    changed = F.filter(moments, lambda moment: ~moment["crm_advertiser_id"].eqNullSafe(moment["previous_advertiser_id"]))
+    return hits.select("encoding_id", F.array(*best).alias("best")).select("encoding_id", F.inline(changed))

@@ -12,19 +12,21 @@ the fact side of a join, which AQE splits when it is not a broadcast.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions import calendar as cal
 from castlake.functions.conform import fill_and_override as fill_override
 from castlake.functions.conform import stamp_audit
 from castlake.operators.latest import current_airings, current_creatives
-from castlake.session import scratch_path
+from castlake.session import scratch_path, stage
 from castlake.sources.lake import publish, replace_partition, upsert, write_by_period, write_partitioned
 from castlake.sources.tables import Tables
+from castlake.sources.versions import Store
 
 NATIONAL_MARKET = "808080"
 MISSING_SHOW = -10
@@ -88,10 +90,10 @@ GEO_COLUMNS = ["geo_market_id"]
 FACT_INPUT = ["encoding_id", "date_time", "broadcaster_id", "tv_show_id"]
 
 
-def airing_fact(t: Tables) -> DataFrame:
-    """Rows of the airing fact: one per (current airing, clone_seq)."""
+def airing_fact(t: Tables, detections: DataFrame | None = None) -> DataFrame:
+    """Rows of the airing fact: one per (current airing, clone_seq), from all ``detections`` or those given."""
     creatives = current_creatives(t.encodings, ["format_id", "clone_of"])
-    fanned = fan_out_clones(current_airings(t.detections, FACT_INPUT), creatives)
+    fanned = fan_out_clones(current_airings(t.detections if detections is None else detections, FACT_INPUT), creatives)
     enriched = enrich_airings(fanned, t.channels, t.geos, creatives)
     week = cal.broadcast_week(F.col("date_time"))
     return enriched.withColumns({
@@ -111,6 +113,75 @@ def load_airing_fact(spark: SparkSession, root: str, out_path: str, no_geo_path:
     ], ["year", "month"], run_id or uuid.uuid4().hex)
 
 
+FACT, LOADED = "airing_fact", "loaded_until"
+
+
+def month_of(ts: str) -> Column:
+    """The part of a monthly table that a row belongs to, such as 2024-06."""
+    return F.date_format(ts, "yyyy-MM")
+
+
+def _loaded_until(t: Tables) -> DataFrame:
+    """Newest update times of the airings and creatives that a load has seen."""
+    return t.detections.agg(F.max("last_updated").alias("airings")).join(t.encodings.agg(F.max("last_updated").alias("creatives")))
+
+
+def store_fact(store: Store, t: Tables) -> int:
+    """First load: the whole airing fact, by month, and how far it reaches."""
+    return store.commit(store.put(FACT, airing_fact(t), month_of("date_time")), store.put(LOADED, _loaded_until(t)))
+
+
+def outdated_months(store: Store, t: Tables) -> list[str]:
+    """Months that airings or creatives updated since the last load can change.
+
+    A changed airing counts in its months before and after; a changed creative in all months that aired it, or the
+    creative it is a clone of, before or now.  Updates at the very time the last load reached are looked at again.
+    """
+    until = store.read(LOADED).first()
+    since = lambda table, time: table if time is None else table.where(F.col("last_updated") >= F.lit(time))
+    airings = stage(since(t.detections, until["airings"]).select("occurrence_id", month_of("date_time").alias("month")).distinct(), "changed-airings")
+    creatives = since(t.encodings, until["creatives"])
+    aired = creatives.select("encoding_id").unionByName(creatives.select(F.col("clone_of").alias("encoding_id"))).distinct()
+    fact = store.read(FACT).select("occurrence_id", "encoding_id", month_of("date_time").alias("month"))
+    months = (airings.select("month").unionByName(fact.join(airings, "occurrence_id", "left_semi").select("month"))
+              .unionByName(fact.join(aired, "encoding_id", "left_semi").select("month")))
+    return sorted(row["month"] for row in months.distinct().collect())
+
+
+def month_fact(t: Tables, month: str) -> DataFrame:
+    """One month of the airing fact, from the airings that have any version in it."""
+    first = F.to_timestamp(F.lit(f"{month}-01"))
+    inside = lambda rows: rows.where((F.col("date_time") >= first) & (F.col("date_time") < first + F.expr("INTERVAL 1 MONTH")))
+    versions = t.detections.join(inside(t.detections).select("occurrence_id").distinct(), "occurrence_id", "left_semi")
+    return inside(airing_fact(t, versions))
+
+
+def update_fact(store: Store, t: Tables) -> DataFrame:
+    """Brings the stored fact up to date and returns its months that changed (see ``fact_changes``).
+
+    Each outdated month is computed and written by itself; all take effect in one commit.  A restart after a stop
+    finds the months that were finished and computes only the others.
+    """
+    until, before = stage(_loaded_until(t), "loaded-until"), store.version()
+    months = outdated_months(store, t)
+    run = hashlib.sha256(repr((before, until.first())).encode()).hexdigest()[:16]
+    written = [store.put(FACT, month_fact(t, month), month_of("date_time"), gone=[month], run=f"{run}-{month}") for month in months]
+    return fact_changes(store, months, before, store.commit(*written, store.put(LOADED, until)))
+
+
+def fact_changes(store: Store, months: list[str], before: int, after: int) -> DataFrame:
+    """Months in which two versions of the fact differ, with rows before and after, added, removed and changed."""
+    key = ["year", "month", "occurrence_id", "clone_seq"]
+    rest = F.struct(*[name for name in FACT_COLUMNS if name not in key])
+    old, new = (store.read(FACT, months, version).select(*key, rest.alias(side)) for version, side in ((before, "old"), (after, "new")))
+    both = old.join(new, key, "full")
+    was, here = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.groupBy("year", "month").agg(
+        F.count_if(was).alias("rows_before"), F.count_if(here).alias("rows_after"), F.count_if(~was).alias("added"),
+        F.count_if(~here).alias("removed"), F.count_if(was & here & (F.col("old") != F.col("new"))).alias("changed")).where(
+        "added > 0 or removed > 0 or changed > 0")
+
+
 def publish_airing_fact(spark: SparkSession, root: str, path: str, no_geo_path: str,
                         optional_path: str) -> dict[str, str]:
     """Compute the airing fact once and write it to three destinations by month; the second goes without

@@ -36,22 +36,22 @@ SPAN_BUCKET_SECONDS = 1200
 MICROS_PER_DAY = 86_400_000_000
 
 
-def attribution_airings(t: Tables) -> DataFrame:
+def attribution_airings(t: Tables, *extra: str) -> DataFrame:
     """Current airings of creatives with a CRM advertiser, with their window.
 
     start = air time; length = creative length (null or 0 read as 30 s);
-    window_end = start + length + 300 s.
+    window_end = start + length + 300 s.  ``extra`` names more columns of the airings to keep.
     """
     dim = creative_dimension(t).where(F.col("crm_advertiser_id").isNotNull()).select(
         "encoding_id", "crm_advertiser_id", "length_in_seconds")
     # Rows equal in (occurrence_id, last_updated) are copies, so only the
     # columns used here need to travel through the dedupe shuffle.
-    a = current_airings(t.detections, ["encoding_id", "broadcaster_id", "date_time"]).drop("last_updated")
+    a = current_airings(t.detections, ["encoding_id", "broadcaster_id", "date_time", *extra]).drop("last_updated")
     length = F.when(F.col("length_in_seconds").isNull() | (F.col("length_in_seconds") == 0),
                     F.lit(DEFAULT_LENGTH_SECONDS).cast("bigint")).otherwise(F.col("length_in_seconds"))
     out = a.join(dim, "encoding_id").select(
         "occurrence_id", "encoding_id", "broadcaster_id", "crm_advertiser_id",
-        F.col("date_time").alias("start"), length.alias("length_seconds"))
+        F.col("date_time").alias("start"), length.alias("length_seconds"), *extra)
     return out.withColumn("window_end", F.timestamp_add(
         "SECOND", F.col("length_seconds") + WINDOW_TAIL_SECONDS, F.col("start")))
 
@@ -168,6 +168,24 @@ def airing_credit(spark: SparkSession, root: str) -> DataFrame:
     return credit_per_airing(airings, window_pairs(airings, attribution_sessions(t), window_span_bound(t)))
 
 
+def channel_response_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each advertiser pays per credited web visit on each channel, from the sessions of response studies.
+
+    Airings without a known cost count as airings but take no part in the price.
+    """
+    t = Tables(spark, root)
+    airings = stage(attribution_airings(t, "cost"), "priced-airings")
+    sessions = current_sessions(t.response_sessions).where(F.col("crm_advertiser_id").isNotNull())
+    credit = credit_per_airing(airings, window_pairs(airings, sessions, window_span_bound(t)))
+    known = F.when(F.isnan("cost"), None).otherwise(F.col("cost"))
+    by_channel = (airings.join(credit, "occurrence_id").groupBy("crm_advertiser_id", "broadcaster_id").agg(
+        F.count(F.lit(1)).alias("airings"), F.sum("sessions_in_window").alias("sessions"), F.sum("credit").alias("credit"),
+        F.sum(known).alias("known_cost"), F.sum(F.when(known.isNotNull(), F.col("credit"))).alias("__bought")))
+    return by_channel.join(t.channels.select("broadcaster_id", "callsign"), "broadcaster_id", "left").select(
+        "crm_advertiser_id", "broadcaster_id", "callsign", "airings", "sessions", "credit", "known_cost",
+        F.try_divide("known_cost", "__bought").alias("cost_per_credit"))
+
+
 def response_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Sessions within ten minutes either side of each airing."""
     t = Tables(spark, root)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the attribution jobs."""
 
-from castlake.plans.common_sql import ATTRIBUTION_CTES
+from castlake.plans.common_sql import ATTRIBUTION_CTES, CURRENT_AIRINGS, DIMENSION_CTES
 from castlake.plans.sessions_sql import SOURCES, TRACKING
 
 _SECS = "(epoch_us({a}) - epoch_us({b})) / 1e6"
@@ -134,3 +134,12 @@ SESSION_CREDIT_BY_SOURCE = (
     "JOIN sources s ON s.crm_advertiser_id = a.crm_advertiser_id AND s.created_time >= a.start "
     "AND s.created_time <= a.window_end GROUP BY ALL) SELECT *, credit / nullif(sum(credit) OVER "
     "(PARTITION BY crm_advertiser_id), 0) AS credit_share FROM totals").replace("web_sessions", "response_sessions")
+
+CHANNEL_RESPONSE_VALUE = (
+    f"WITH credit AS ({AIRING_CREDIT.replace('FROM web_sessions', 'FROM response_sessions')}), {DIMENSION_CTES}, {CURRENT_AIRINGS}, priced AS ("
+    "SELECT d.crm_advertiser_id, a.broadcaster_id, CASE WHEN NOT isnan(a.cost) THEN a.cost END AS cost, c.sessions_in_window, c.credit "
+    "FROM credit c JOIN current_airings a USING (occurrence_id) JOIN creative_dimension d USING (encoding_id)) "
+    "SELECT p.crm_advertiser_id, p.broadcaster_id, any_value(h.callsign) AS callsign, count(*) AS airings, sum(sessions_in_window) AS sessions, "
+    "sum(credit) AS credit, sum(cost) AS known_cost, CASE WHEN sum(credit) FILTER (WHERE cost IS NOT NULL) <> 0 "
+    "THEN sum(cost) / sum(credit) FILTER (WHERE cost IS NOT NULL) END AS cost_per_credit "
+    "FROM priced p LEFT JOIN channels h ON h.broadcaster_id = p.broadcaster_id GROUP BY 1, 2")

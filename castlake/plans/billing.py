@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions import calendar as cal
-from castlake.operators.latest import current_airings
+from castlake.operators.latest import current_airings, current_creatives
 from castlake.plans.creatives import creative_dimension
 from castlake.session import stage
 from castlake.sources.lake import partition_path, path_exists, replace_by_key, replace_partition, replace_table
@@ -300,3 +300,83 @@ def detection_summary(spark: SparkSession, root: str) -> DataFrame:
 def partition_totals(spark: SparkSession, root: str, year: int = 2024, month: int = 6) -> DataFrame:
     """Detection-summary rows of one month with six partition totals."""
     return partition_totals_rows(detection_summary_rows(Tables(spark, root)), year, month)
+
+
+def exclusion_report(items: DataFrame) -> DataFrame:
+    """Items, airings and amount per invoice, billable or excluded, and exclusion type.
+
+    Copies of an item count once; an item is excluded only where it says so, and only then has a type.
+    """
+    excluded = F.coalesce("excluded", F.lit(False))
+    rows = items.select("item_id", "invoice_id", excluded.alias("excluded"), "airings", "li_total",
+                        F.when(excluded, F.col("exclusion_details.exclusion_type")).alias("exclusion_type")).distinct()
+    amount = F.sum(F.coalesce("li_total", F.lit(0).cast("decimal(18,4)")))
+    return rows.groupBy("invoice_id", "excluded", "exclusion_type").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("airings").alias("airings"), amount.alias("amount"))
+
+
+def invoice_exclusion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Billable versus excluded airings and amounts of every invoice."""
+    return exclusion_report(Tables(spark, root).invoice_items)
+
+
+def unbilled_airings(t: Tables) -> DataFrame:
+    """Current airings that no invoice will carry, with the first reason that applies and their creative's customer."""
+    airings = current_airings(t.detections, ["encoding_id", "date_time"])
+    creatives = current_creatives(t.encodings, ["format_id"]).join(
+        t.formats.select("format_id", "customer_id"), "format_id", "left").select("encoding_id", "customer_id", F.lit(True).alias("__known"))
+    loaded = creative_dimension(t).select("encoding_id", "crm_account_id", "crm_advertiser_id", F.lit(True).alias("__loaded"))
+    reason = (F.when(F.col("__known").isNull(), "no creative").when(F.col("__loaded").isNull(), "not loadable")
+              .when(F.col("crm_account_id").isNull(), "no account").when(F.col("crm_advertiser_id").isNull(), "no advertiser"))
+    return (airings.join(creatives, "encoding_id", "left").join(loaded, "encoding_id", "left")
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("occurrence_id", "encoding_id", "date_time", "reason", "customer_id"))
+
+
+def unbilled_airing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Unbilled airings by broadcast month, reason and customer, so that accounts and rules are fixed before billing."""
+    week = cal.broadcast_week(F.col("date_time"))
+    return unbilled_airings(Tables(spark, root)).groupBy(
+        week["bcm_year"].alias("bcm_year"), week["bcm_month"].alias("bcm_month"), "reason", "customer_id").agg(
+        F.count(F.lit(1)).alias("airings"), F.count_distinct("encoding_id").alias("creatives"))
+
+
+def late_airings(t: Tables, delay_days: int = 7) -> DataFrame:
+    """Airings per invoice group as billed and as they are now.
+
+    Returns bcm_year, bcm_month, encoding_id, occurrence_id (null for airings that are the same then and now),
+    billed and now (counts).  A month is billed ``delay_days`` after the Monday that follows its last Sunday, from the
+    versions known by then.  Only airings with a version that came after the billing of a month they have been in are
+    looked at one by one.
+    """
+    week = cal.broadcast_week(F.col("date_time"))
+    last_day = F.last_day(week["bcw_end"])
+    billing = F.date_add(last_day, 2 + delay_days - F.dayofweek(last_day)).cast("timestamp")
+    versions = t.detections.select("occurrence_id", "last_updated", "encoding_id", last_day.alias("month"), billing.alias("bill"))
+    newest = F.max(F.struct("last_updated", "encoding_id", "month")).alias("row")
+    airings = stage(versions.groupBy("occurrence_id").agg(newest, F.min("bill").alias("first_bill")).withColumn(
+        "late", F.col("row.last_updated") >= F.col("first_bill")), "newest-airings")
+    moved = stage(versions.join(airings.where("late").select("occurrence_id"), "occurrence_id", "left_semi").distinct(), "late-airings")
+    months = moved.select("occurrence_id", F.col("month").alias("billed_month"), F.col("bill").alias("__bill")).distinct()
+    billed = (moved.join(months, "occurrence_id").where("last_updated < __bill").groupBy("occurrence_id", "billed_month").agg(newest)
+              .where("row.month = billed_month"))
+    count = lambda rows, then, now, id: rows.select(
+        F.year("row.month").alias("bcm_year"), F.month("row.month").alias("bcm_month"), "row.encoding_id", id.alias("occurrence_id"),
+        F.lit(then).cast("long").alias("billed"), F.lit(now).cast("long").alias("now"))
+    same = count(airings.where("not late"), 1, 1, F.lit(None).cast("long")).groupBy("bcm_year", "bcm_month", "encoding_id", "occurrence_id").agg(
+        F.sum("billed").alias("billed"), F.sum("now").alias("now"))
+    return same.unionByName(count(billed, 1, 0, F.col("occurrence_id"))).unionByName(
+        count(airings.where("late"), 0, 1, F.col("occurrence_id")))
+
+
+def late_airing_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice groups whose airings are no longer those that were billed, to correct invoices already sent."""
+    t = Tables(spark, root)
+    dim = creative_dimension(t).select("encoding_id", "crm_account_id", "crm_advertiser_id", "isci").where(
+        F.col("crm_account_id").isNotNull() & F.col("crm_advertiser_id").isNotNull())
+    group = ["bcm_year", "bcm_month", "crm_account_id", "crm_advertiser_id", "isci"]
+    airings = late_airings(t).join(dim, "encoding_id").groupBy(*group, "occurrence_id").agg(F.sum("billed").alias("billed"), F.sum("now").alias("now"))
+    return airings.groupBy(*group).agg(
+        F.sum("billed").alias("billed_airings"), F.sum("now").alias("current_airings"),
+        F.sum(F.greatest(F.col("now") - F.col("billed"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("billed") - F.col("now"), F.lit(0))).alias("removed")).where("added > 0 or removed > 0")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from castlake.functions import creative as cf
 from castlake.functions.conform import stamp_audit, conform_timestamps
 from castlake.operators.latest import current_creatives
-from castlake.operators.rules import WINNER_FIELDS, explode_code_list, match_advertisers
+from castlake.operators.rules import WINNER_FIELDS, advertiser_changes, explode_code_list, match_advertisers
 from castlake.session import scratch_path, stage
 from castlake.sources.lake import replace_by_key, staging_path, swap_in, write_partitioned
 from castlake.sources.tables import Tables
@@ -267,6 +267,15 @@ def clone_chain_roots(spark: SparkSession, root: str) -> DataFrame:
     return chain_roots(c, "encoding_id", "clone_of")
 
 
+def creative_dimension_history(spark: SparkSession, root: str, first: tuple[int, int] = (2024, 1), loads: int = 13) -> DataFrame:
+    """Changes of each creative's advertiser between monthly loads, under the rules in force at each of them."""
+    t = Tables(spark, root)
+    months = [divmod(first[0] * 12 + first[1] - 1 + n, 12) for n in range(loads)]
+    times = [datetime(year, month + 1, 1, tzinfo=timezone.utc) for year, month in months]
+    creatives = with_identifiers(is_loadable(current_creatives(t.encodings, ["format_id", "status", "attributes"])))
+    return advertiser_changes(enrich_creatives(creatives, t.formats, t.customers, t.crm_customers), t.rule_versions, times)
+
+
 HIGH_WATER_DEFAULT = datetime(1990, 1, 1, tzinfo=timezone.utc)
 
 

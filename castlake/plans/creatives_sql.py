@@ -78,3 +78,16 @@ CREATIVE_ROLE_CLEAN = (
     f"coalesce(date_trunc('second', detection_end_date), {_MISSING_DATE}) AS detection_end_date, last_audit_id, "
     f"coalesce({LENGTH_SECONDS}, 0) AS length_in_seconds, "
     + ", ".join(f"attributes.{f} AS attributes_{f}" for f in ATTRIBUTE_FIELDS) + " FROM encodings")
+
+
+def _match_at(load: str) -> str:
+    """All creatives matched with the rules in force at one load."""
+    return (f"SELECT TIMESTAMPTZ '{load}' AS load_time, encoding_id, crm_advertiser_id, match_type FROM (WITH advertiser_rules AS ("
+            "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crm_advertiser_id ORDER BY valid_from DESC, version_id DESC) AS newest "
+            f"FROM rule_versions WHERE valid_from <= TIMESTAMPTZ '{load}') WHERE newest = 1 AND NOT deleted), {DIMENSION_CTES} SELECT * FROM rule_match)")
+
+
+CREATIVE_DIMENSION_HISTORY = (
+    "WITH matches AS (" + " UNION ALL ".join(_match_at(f"{2024 + n // 12}-{n % 12 + 1:02d}-01 00:00:00+00") for n in range(13)) + "), "
+    "compared AS (SELECT encoding_id, load_time, lag(crm_advertiser_id) OVER (PARTITION BY encoding_id ORDER BY load_time) AS previous_advertiser_id, "
+    "crm_advertiser_id, match_type FROM matches) SELECT * FROM compared WHERE crm_advertiser_id IS DISTINCT FROM previous_advertiser_id")

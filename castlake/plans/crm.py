@@ -12,8 +12,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.session import scratch_path
+from castlake.session import scratch_path, stage
 from castlake.sources.tables import Tables
+from castlake.sources.versions import Store
 
 NEVER_SYNCED = datetime(1990, 1, 1, tzinfo=timezone.utc)
 
@@ -102,6 +103,53 @@ def run_customer_sync(spark: SparkSession, root: str, out_root: str) -> dict[str
     return paths
 
 
+def format_changes(formats: DataFrame, copy: DataFrame, listed: DataFrame, crm_customers: DataFrame) -> DataFrame:
+    """Changes that bring the CRM's copy of formats up to date.
+
+    Formats in ``listed`` (format_id) are inserted where the copy lacks them and updated where they are newer.  Any
+    other row of the copy without a customer link gets one (``link``) if exactly one CRM customer has its customer_id.
+    """
+    links = crm_customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("crm_id").alias("crm_customer_id")).where("__n = 1").drop("__n")
+    held = copy.select("format_id", "crm_id", F.coalesce("last_updated", F.lit(NEVER_SYNCED)).alias("__time"), F.col("crm_customer_id").alias("__link"))
+    rows = (formats.select("format_id", "format_name", "customer_id", "last_updated").join(links, "customer_id", "left")
+            .join(listed.select("format_id", F.lit(True).alias("__listed")).distinct(), "format_id", "left").join(held, "format_id", "left"))
+    absent = F.col("crm_id").isNull()
+    action = (F.when(F.col("__listed") & absent, "insert").when(F.col("__listed") & (F.col("last_updated") > F.col("__time")), "update")
+              .when(~absent & F.col("__link").isNull() & F.col("crm_customer_id").isNotNull(), "link"))
+    return rows.withColumn("action", action).where(F.col("action").isNotNull()).select(
+        "action", "crm_id", "format_id", "format_name", "customer_id", "crm_customer_id", "last_updated")
+
+
+def apply_format_changes(copy: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The copy after all changes that apply, and the changes that do not.
+
+    An insert fails if the copy has the format by now; an update or link fails if its record is gone.
+    """
+    known = copy.select("format_id", F.col("crm_id").alias("__record"))
+    checked = changes.join(known, "format_id", "left")
+    new = F.col("action") == "insert"
+    fits = F.when(new, F.col("__record").isNull()).otherwise(F.col("__record").eqNullSafe(F.col("crm_id")))
+    done = checked.where(fits).withColumn("crm_id", F.coalesce("crm_id", F.concat(F.lit("F"), "format_id")))
+    linked = done.where("action = 'link'").select("crm_id", F.col("crm_customer_id").alias("__link"))
+    replaced = done.where("action <> 'link'").select(*copy.columns)
+    kept = copy.join(replaced.select("crm_id"), "crm_id", "left_anti").join(linked, "crm_id", "left").withColumn(
+        "crm_customer_id", F.coalesce("crm_customer_id", "__link"))
+    return kept.select(*copy.columns).unionByName(replaced), checked.where(~fits).drop("__record")
+
+
+def sync_formats(store: Store, formats: DataFrame, listed: DataFrame, crm_customers: DataFrame) -> DataFrame:
+    """Applies the format changes to ``crm_formats`` of the store and returns them; running again gives none.
+
+    The new copy, the changes and those that failed are committed together.
+    """
+    copy = store.read("crm_formats")
+    changes = stage(format_changes(formats, copy, listed, crm_customers), "format-changes")
+    synced, failed = apply_format_changes(copy, changes)
+    store.commit(store.put("crm_formats", synced), store.put("format_changes", changes), store.put("format_rejects", failed))
+    return changes
+
+
 # ---------------------------------------------------------------- queries
 
 def crm_customer_sync(spark: SparkSession, root: str) -> DataFrame:

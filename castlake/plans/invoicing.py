@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castlake.plans.billing import split_exclusions
+from castlake.session import stage
+from castlake.sources.versions import Store, merge_buckets, replace_keys
 
 APPROVE_TO_BILL = "approve to bill"
+OPPORTUNITY_CREATED = "Opportunity Created"
 STALE_AFTER_DAYS = 30
 
 
@@ -69,6 +72,48 @@ def approved_invoices(headers: DataFrame, lines: DataFrame, tasks: DataFrame) ->
     return picked, lines.join(picked.select("invoice_id"), "invoice_id", "left_semi")
 
 
+def opportunities_for(items: DataFrame, lines: DataFrame, crm_customers: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """One CRM opportunity per invoice of ``lines``, named after the invoice's lowest account and the billed days.
+
+    Its id comes from the invoice, so building it again never makes a second one.
+    """
+    accounts = items.groupBy("invoice_id").agg(F.min("crm_account_id").alias("crm_account_id"))
+    names = crm_customers.groupBy("crm_account_id").agg(F.min_by("crm_account_name", "crm_id").alias("account"))
+    totals = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    name = F.concat(F.coalesce("account", F.lit("")), F.lit(f" - Monthly ({first_day} - {last_day})"))
+    return totals.join(accounts, "invoice_id").join(names, "crm_account_id", "left").select(
+        opportunity_id("invoice_id").alias("opportunity_id"), "invoice_id", name.alias("opportunity_name"), "lines", "quantity",
+        F.col("amount").cast("decimal(28,4)").alias("amount"))
+
+
+def opportunity_id(invoice: str) -> Column:
+    return F.concat(F.lit("OPP-"), F.col(invoice).cast("string"))
+
+
+def bill_approved_invoices(store: Store, items: DataFrame, crm_customers: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Turns every invoice approved for billing into an opportunity with its lines; returns the new opportunities.
+
+    ``store`` holds ``invoices`` (invoice_id, opportunity_id) and ``tasks`` (task_id, invoice_id, status).  Opportunities,
+    their lines, the invoices' new opportunity ids and the closed tasks are committed together, so after a stop
+    either all of them are there or none, and a rerun creates no second opportunity.
+    """
+    billable, _ = split_exclusions(items.distinct())
+    lines = billable.where(F.col("li_quantity").isNotNull()).groupBy("invoice_id", "li_label").agg(
+        F.sum("li_quantity").alias("quantity"), F.sum(F.coalesce("li_total", F.lit(0).cast("decimal(18,4)"))).alias("amount"))
+    tasks = store.read("tasks")
+    picked, lines = approved_invoices(store.read("invoices"), lines, tasks)
+    lines = stage(lines, "approved-lines")
+    created = stage(opportunities_for(items, lines, crm_customers, first_day, last_day), "opportunities")
+    billed = created.select("invoice_id", "opportunity_id")
+    closed = tasks.where(F.lower(F.trim("status")) == APPROVE_TO_BILL).join(billed, "invoice_id", "left_semi").withColumn(
+        "status", F.lit(OPPORTUNITY_CREATED))
+    changes = (("opportunities", created, ["invoice_id"]), ("opportunity_lines", lines, ["invoice_id"]),
+               ("invoices", picked.drop("opportunity_id").join(billed, "invoice_id").select(*picked.columns), ["invoice_id"]),
+               ("tasks", closed.select(*tasks.columns), ["task_id"]))
+    store.commit(*(merge_buckets(store, table, rows, "invoice_id", replace_keys(*keys)) for table, rows, keys in changes))
+    return created
+
+
 def task_feed(invoices: DataFrame, tasks: DataFrame, review_status: str = "Review") -> DataFrame:
     """Change set of review tasks: an insert for each invoice without a task,
     and a status update for tasks of adjusted ('Adjusted') or billed

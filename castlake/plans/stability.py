@@ -8,7 +8,7 @@ fixed-size geography lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.web import normalize_postal
@@ -147,3 +147,33 @@ def approx_distinct_ips_by_state(spark: SparkSession, root: str, rsd: float = 0.
     pv = t.pageviews.select("ip_address", normalize_postal(F.col("zip_code")).alias("__z"))
     return (pv.join(zips, "__z").groupBy("geo_state", "geo_country")
             .agg(F.approx_count_distinct("ip_address", rsd).alias("ips")))
+
+
+def last_known_codes(pageviews: DataFrame, cache_days: int | None) -> DataFrame:
+    """Views without a postal code, with the last code known for their IP if it is at most ``cache_days`` old.
+
+    The last code is looked for inside the view's hour, then in a summary of one row per IP and hour, so that an IP
+    with many views is spread over many tasks.
+    """
+    views = pageviews.distinct().withColumn("code", F.nullif(normalize_postal(F.col("zip_code")), F.lit(""))).withColumn(
+        "hour", F.date_trunc("hour", "view_time"))
+    known = views.where("code is not null").groupBy("ip_address", "hour", "view_time").agg(F.min("code").alias("code"))
+    known = known.select("ip_address", "hour", "view_time", F.struct("view_time", "code").alias("seen"))
+    missing = views.where("code is null").withColumn("view", F.struct("activity_session_id", "page_path", "referrer"))
+    rows = known.unionByName(missing.select("ip_address", "hour", "view_time", "view"), allowMissingColumns=True)
+    until_now = Window.partitionBy("ip_address", "hour").orderBy("view_time", F.col("seen").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("latest", F.last("seen", ignorenulls=True).over(until_now)).where("view is not null")
+    hours = rows.groupBy("ip_address", "hour").agg(F.max("seen").alias("newest"))
+    before = Window.partitionBy("ip_address").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select("ip_address", "hour", F.last("newest", ignorenulls=True).over(before).alias("earlier"))
+    latest = F.coalesce("latest", "earlier")
+    fresh = latest["view_time"] >= F.col("view_time") - F.make_dt_interval(F.lit(cache_days))
+    filled = found.join(earlier, ["ip_address", "hour"]).withColumn("found", F.when(fresh, latest))
+    return filled.select("view.activity_session_id", "ip_address", "view_time", "view.page_path", "view.referrer",
+                         F.col("found.code").alias("zip_code"), F.col("found.view_time").alias("known_time"))
+
+
+def visitor_location_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Pageviews without a postal code, filled from their IP while the recommended cache age allows it."""
+    views = Tables(spark, root).pageviews
+    return last_known_codes(views, cache_age(ip_metrics(postal_changes(views))).first()["cache_age_days"])

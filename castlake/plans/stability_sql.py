@@ -40,3 +40,12 @@ IP_GEO_STABILITY_REPORT = (
     f"SELECT geo_state AS state, geo_country AS country, avg_stability AS avg_stability_duration, "
     "ip_postal_pairs AS total_ip_count, total_changes AS total_change_count, "
     f"recommended_cache_days AS recommended_cache_duration FROM ({STATE_STABILITY})")
+
+VISITOR_LOCATION_FILL = (
+    f"WITH age AS ({OVERALL_CACHE_AGE}), views AS (SELECT DISTINCT *, nullif(upper(replace(zip_code, ' ', '')), '') AS code FROM pageviews), "
+    "known AS (SELECT ip_address, view_time, min(code) AS code FROM views WHERE code IS NOT NULL GROUP BY ALL), "
+    "found AS (SELECT v.*, k.code AS last_code, k.view_time AS last_time FROM (SELECT * FROM views WHERE code IS NULL) v "
+    "ASOF LEFT JOIN known k ON v.ip_address = k.ip_address AND v.view_time >= k.view_time) "
+    "SELECT activity_session_id, ip_address, view_time, page_path, referrer, CASE WHEN fresh THEN last_code END AS zip_code, "
+    "CASE WHEN fresh THEN last_time END AS known_time FROM (SELECT *, epoch_us(view_time) - epoch_us(last_time) <= "
+    "(SELECT cache_age_days FROM age) * 86400000000 AS fresh FROM found)")

@@ -67,6 +67,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_code_list", S), ("encoding_format_id", L), ("currency", S),
         ("billing_type", S), ("min_value", MONEY), ("max_value", MONEY),
         ("min_applied_at", S), ("last_updated", TS)),
+    "rule_versions": _struct(
+        ("version_id", L), ("crm_advertiser_id", S), ("crm_advertiser_name", S), ("crm_account_id", S),
+        ("rate_card_id", S), ("match_type", S), ("enc_product_code", S), ("enc_advertiser", S),
+        ("product_code_list", S), ("encoding_format_id", L), ("valid_from", TS), ("deleted", B)),
+    "invoice_items": _struct(
+        ("item_id", L), ("invoice_id", L), ("crm_account_id", S), ("crm_advertiser_id", S), ("isci", S),
+        ("airings", L), ("li_label", S), ("li_quantity", L), ("li_price", MONEY), ("li_total", MONEY),
+        ("excluded", B), ("exclusion_details", _struct(("exclusion_type", S), ("exclusion_task_id", S)))),
     "channels": _struct(
         ("broadcaster_id", L), ("affiliate", S), ("callsign", S), ("dma_id", S),
         ("is_cable", B), ("timezone", S)),

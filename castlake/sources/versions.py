@@ -149,3 +149,8 @@ def merge_buckets(store: Store, table: str, batch: DataFrame, key: str, merge: C
     touched = [row[0] for row in (batch if keys is None else keys).select(bucket(key)).distinct().collect()]  # a row per bucket
     stored = store.read(table, touched) if store.holds(table) else batch.limit(0)
     return store.put(table, merge(stored, batch), bucket(key), touched)
+
+
+def replace_keys(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which rows of the batch take the place of stored ones with the same keys."""
+    return lambda stored, new: stored.join(new.select(*keys).distinct(), list(keys), "left_anti").unionByName(new)

@@ -18,7 +18,7 @@ from castlake.plans import attribution
 from castlake.plans.stability import COUNTRIES, ip_metrics, postal_changes
 from castlake.session import stage
 from castlake.sources.tables import SCHEMAS, Tables
-from castlake.sources.versions import Store, bucket, merge_buckets
+from castlake.sources.versions import Store, bucket, merge_buckets, replace_keys
 
 AIRING_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "broadcaster_id", "cost", "last_updated"]
 SESSION_COLUMNS = ["activity_session_id", "created_time", "url", "referrer", "crm_advertiser_id"]
@@ -87,8 +87,7 @@ def credit_sessions_stream(spark: SparkSession, root: str, source_dir: str, out_
         affected = stage(airings.join(holding(versions).select("occurrence_id").distinct(), "occurrence_id", "left_semi"), "affected")
         current = store.read("sessions", pending=merged).where(F.col("crm_advertiser_id").isNotNull())
         credit = stage(attribution.credit_per_airing(affected, attribution.window_pairs(affected, current)), "credit")
-        store.commit(merged, merge_buckets(store, "credit", credit, "occurrence_id", lambda stored, new: stored.join(
-            new, "occurrence_id", "left_anti").unionByName(new)))
+        store.commit(merged, merge_buckets(store, "credit", credit, "occurrence_id", replace_keys("occurrence_id")))
 
     _run(spark, file_stream(spark, source_dir, table), handle, checkpoint)
     return store.read("credit")

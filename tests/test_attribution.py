@@ -13,6 +13,7 @@ from castlake.plans import attribution, attribution_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (attribution.channel_response_value, attribution_sql.CHANNEL_RESPONSE_VALUE),
     (attribution.attribution_window, attribution_sql.ATTRIBUTION_WINDOW),
     (attribution.airing_session_candidates, attribution_sql.AIRING_SESSION_CANDIDATES),
     (attribution.airing_credit, attribution_sql.AIRING_CREDIT),

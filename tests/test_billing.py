@@ -10,6 +10,9 @@ from castlake.plans import billing, billing_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (billing.invoice_exclusion_report, billing_sql.INVOICE_EXCLUSION_REPORT),
+    (billing.unbilled_airing_report, billing_sql.UNBILLED_AIRING_REPORT),
+    (billing.late_airing_adjustments, billing_sql.LATE_AIRING_ADJUSTMENTS),
     (billing.billing_month_snapshot, billing_sql.BILLING_MONTH_SNAPSHOT),
     (billing.billing_master, billing_sql.BILLING_MASTER),
     (billing.detection_summary, billing_sql.DETECTION_SUMMARY),

@@ -11,6 +11,7 @@ from castlake.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (stability.visitor_location_fill, stability_sql.VISITOR_LOCATION_FILL),
     (clicks.campaign_call_funnel, clicks_sql.CAMPAIGN_CALL_FUNNEL),
     (clicks.click_resource_ids, clicks_sql.CLICK_RESOURCE_IDS),
     (clicks.click_session_link, clicks_sql.CLICK_SESSION_LINK),

@@ -10,6 +10,7 @@ from castlake.plans import creatives, creatives_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
+    (creatives.creative_dimension_history, creatives_sql.CREATIVE_DIMENSION_HISTORY),
     (creatives.creative_role_clean, creatives_sql.CREATIVE_ROLE_CLEAN),
     (creatives.creative_identifiers, creatives_sql.CREATIVE_IDENTIFIERS),
     (creatives.creative_length_seconds, creatives_sql.CREATIVE_LENGTH_SECONDS),
