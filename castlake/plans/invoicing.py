@@ -10,10 +10,12 @@ grouped aggregates.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlake.operators.latest import keep_one
 from castlake.plans.billing import split_exclusions
 from castlake.session import stage
 from castlake.sources.versions import Store, merge_buckets, replace_keys
@@ -23,42 +25,40 @@ OPPORTUNITY_CREATED = "Opportunity Created"
 STALE_AFTER_DAYS = 30
 
 
+def _one_each(items: DataFrame, kind: str, *keys: str, values: tuple[str, str]) -> DataFrame:
+    """One row per key: priced items repeat the quantity and total of their line, so these are kept, not summed."""
+    rows = keep_one(items.select(*keys, *values), keys, [F.col(value) for value in reversed(values)])
+    return rows.select(F.lit(kind).alias("kind"), "*")
+
+
 def encoder_invoice_lines(items: DataFrame, month_end: date, today: date,
                           per_device_accounts: list[str]) -> DataFrame:
     """Encoder invoice summary and detail lines, only once the calendar month
-    has ended.  Per-device accounts summarise by encoder, other accounts by
-    line label (rows with a total only)."""
+    has ended.  Per-device accounts have a line per encoder, other accounts one
+    per label (rows with a total only); details add creative and ISCI.  Items
+    carry the quantity and total of their whole line."""
     if today <= month_end:
-        return items.limit(0).select(F.lit(None).cast("string").alias("kind"), "*")
+        items = items.limit(0)
     per_device = F.col("crm_account_id").isin(*per_device_accounts) if per_device_accounts else F.lit(False)
-    rows = items.withColumn("__dev", per_device)
-    dev = rows.where(F.col("__dev")).groupBy("invoice_id", "encoder_id").agg(
-        F.sum("li_quantity").alias("li_quantity"), F.sum("li_total").alias("li_total"))
-    lab = rows.where(~F.col("__dev") & F.col("li_total").isNotNull()).groupBy("invoice_id", "li_label").agg(
-        F.sum("li_quantity").alias("li_quantity"), F.sum("li_total").alias("li_total"))
-    summary = (dev.select(F.lit("summary").alias("kind"), "*")
-               .unionByName(lab.select(F.lit("summary").alias("kind"), "*"), allowMissingColumns=True))
-    detail = rows.where(F.col("__dev") | F.col("li_total").isNotNull()).select(
-        F.lit("detail").alias("kind"), "invoice_id", F.when(F.col("__dev"), F.col("encoder_id")).alias("encoder_id"),
-        F.when(~F.col("__dev"), F.col("li_label")).alias("li_label"), "encoding_id", "isci", "li_quantity",
-        "li_price", "li_total")
-    return summary.unionByName(detail, allowMissingColumns=True)
+    lines = []
+    for rows, key in ((items.where(per_device), "encoder_id"), (items.where(~per_device & F.col("li_total").isNotNull()), "li_label")):
+        lines += [_one_each(rows, "summary", "invoice_id", key, values=("li_quantity", "li_total")),
+                  _one_each(rows, "detail", "invoice_id", key, "encoding_id", "isci", values=("li_quantity", "li_total"))]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines)
 
 
 def weekly_invoice_lines(items: DataFrame) -> DataFrame:
     """Weekly summary lines by (invoice, broadcast week, category), detail
-    lines by channel and ISCI, and exclusion lines for excluded items."""
+    lines by channel and ISCI, and exclusion lines for excluded items.  Items
+    carry the quantity and total of their category's week."""
     billable, excluded = split_exclusions(items)
-    summary = billable.groupBy("invoice_id", "bcw_index", "category").agg(
-        F.sum("category_quantity").alias("quantity"), F.sum("category_total").alias("total"))
-    detail = billable.groupBy("invoice_id", "bcw_index", "category", "affiliate", "callsign", "isci").agg(
-        F.sum("category_quantity").alias("quantity"), F.sum("category_total").alias("total"))
-    excl = excluded.groupBy("invoice_id", "bcw_index", "category", "affiliate", "callsign", "isci", "category_orig",
-                            "spot_estimate", "cable_estimate", "exclusion_type", "exclusion_task_id").agg(
-        F.sum("category_quantity").alias("quantity"), F.sum("category_total").alias("total"))
-    return (summary.select(F.lit("summary").alias("kind"), "*")
-            .unionByName(detail.select(F.lit("detail").alias("kind"), "*"), allowMissingColumns=True)
-            .unionByName(excl.select(F.lit("exclusion").alias("kind"), "*"), allowMissingColumns=True))
+    week = ["invoice_id", "bcw_index", "category"]
+    place = [*week, "affiliate", "callsign", "isci"]
+    values = ("category_quantity", "category_total")
+    lines = [_one_each(billable, "summary", *week, values=values), _one_each(billable, "detail", *place, values=values),
+             _one_each(excluded, "exclusion", *place, "category_orig", "spot_estimate", "cable_estimate", "exclusion_type", "exclusion_task_id", values=values)]
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines)
+    return found.withColumnsRenamed({"category_quantity": "quantity", "category_total": "total"})
 
 
 def approved_invoices(headers: DataFrame, lines: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -224,9 +224,20 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+    stream = fs.create(hpath, overwrite)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _periods(spark: SparkSession, path: str, period_cols: Sequence[str]) -> set[str]:
@@ -240,34 +251,39 @@ def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[d
                     period_cols: Sequence[str], run_id: str) -> dict:
     """Replace partitioned tables by ``df`` period by period (e.g. months or days), restartably.
 
-    The result is computed once into a run-scoped stage in the shared scratch
-    folder, and written beside each destination.  Then one period at a time is
-    renamed into place, so a period is whole or untouched.  What still lies
-    beside a destination is unfinished: rerunning with the same ``run_id`` after
-    a stop moves only that.  Periods that ``df`` no longer holds leave the
+    The result is computed once and written beside the first destination; the
+    others are copied from there once it is complete.  In each, one period at a
+    time is renamed into place, so a period is whole or untouched.  What still
+    lies beside a destination is unfinished: rerunning with the same ``run_id``
+    after a stop moves only that.  Periods that ``df`` no longer holds leave the
     destination.  Replaced periods stay in ``<path>.old-<run_id>``.
     Destinations are dicts ``{"name", "path", "drop"?, "optional"?}``, each with
     its own marker; a failing optional destination is logged, reported and tried
-    again by a rerun.
+    again by a rerun.  The first takes all columns and is not optional.
     """
-    root = checkpoint_root(spark)
-    stage = f"{root}/stage-{run_id}"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        write_partitioned(df, stage, period_cols)
-    periods = _periods(spark, stage, period_cols)
+    if destinations[0].get("drop") or destinations[0].get("optional"):
+        raise ValueError("the first destination takes all columns and is not optional")
+    progress = f"{checkpoint_root(spark)}/progress-{run_id}"
+    source = destinations[0]["path"].rstrip("/")
+    periods: set[str] = set()
     failed: dict[str, str] = {}
     moved: set[str] = set()
     for dest in destinations:
         path = dest["path"].rstrip("/")
-        new, old, marker = f"{path}.new-{run_id}", f"{path}.old-{run_id}", f"{root}/progress-{run_id}/{dest['name']}"
+        new, old, marker, listed = f"{path}.new-{run_id}", f"{path}.old-{run_id}", f"{progress}/{dest['name']}", f"{progress}/periods"
         if path_exists(spark, marker):
             continue
         try:
             if not path_exists(spark, f"{new}/_SUCCESS"):
-                write_partitioned(spark.read.parquet(stage).drop(*dest.get("drop", ())), new, period_cols)
+                rows = df if path == source else spark.read.option("basePath", source).parquet(source)
+                write_partitioned(rows.drop(*dest.get("drop", ())), new, period_cols)
             pending = _periods(spark, new, period_cols)
-            for period in sorted((_periods(spark, path, period_cols) - periods) | pending):
-                if path_exists(spark, f"{path}/{period}"):
+            if not path_exists(spark, listed):
+                write_text(spark, listed, "\n".join(sorted(pending)))
+            periods = periods or set(read_text(spark, listed).split())
+            held = _periods(spark, path, period_cols)
+            for period in sorted((held - periods) | pending):
+                if period in held:
                     _move(spark, f"{path}/{period}", f"{old}/{period}")
                 if period in pending:
                     _move(spark, f"{new}/{period}", f"{path}/{period}")
@@ -278,8 +294,9 @@ def write_by_period(spark: SparkSession, df: DataFrame, destinations: Sequence[d
             log.warning("optional destination %s failed: %s", dest["name"], exc)
             failed[dest["name"]] = str(exc)
             continue
-        _touch(spark, marker)
+        write_text(spark, marker, "")
         remove_own_folder(spark, new)
+    periods = periods or set(read_text(spark, f"{progress}/periods").split())
     return {"periods": len(periods), "skipped": len(periods - moved), "units": len(moved), "failed": failed}
 
 

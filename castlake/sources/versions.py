@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from castlake.sources.lake import _fs, path_exists, remove_own_folder
+from castlake.sources.lake import _fs, path_exists, read_text, remove_own_folder, write_text
 
 PART = "__part"
 
@@ -50,14 +50,10 @@ class Store:
 
     def _read_list(self, number: int) -> dict | None:
         """The tables of a version, or None if its list was cut short by a stop."""
-        fs, path = _fs(self.spark, f"{self.root}/_versions/{number:09d}")
-        stream = fs.open(path)
         try:
-            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            return json.loads(read_text(self.spark, f"{self.root}/_versions/{number:09d}"))
         except ValueError:
             return None
-        finally:
-            stream.close()
 
     def version(self) -> int:
         """Number of the newest complete version; 0 before the first."""
@@ -120,10 +116,7 @@ class Store:
         before = self._tables(number)
         tables = reduce(self._with, written, before)
         following = max([number, *self._lists()]) + 1
-        fs, path = _fs(self.spark, f"{self.root}/_versions/{following:09d}")
-        stream = fs.create(path, False)
-        stream.write(bytearray(json.dumps(tables).encode()))
-        stream.close()
+        write_text(self.spark, f"{self.root}/_versions/{following:09d}", json.dumps(tables), overwrite=False)
         self._tidy(before, tables)
         return following
 

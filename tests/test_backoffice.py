@@ -57,3 +57,26 @@ def test_attributes_json_keeps_null_fields(spark):
     df = spark.createDataFrame([(1, [("a", "x"), ("b", None)])], "id int, attributes array<struct<k:string,v:string>>")
     got = crm.attributes_to_json(df).collect()[0]["attributes_json"]
     assert got == '{"k":"a","v":"x"}, {"k":"b","v":null}'
+
+
+def test_invoice_lines_give_a_repeated_total_once(spark):
+    from decimal import Decimal
+    kind = ("invoice_id string, crm_account_id string, encoder_id long, li_label string, encoding_id long, isci string, li_quantity long, li_total decimal(18,4)")
+    item = lambda invoice, account, encoder, label, creative, quantity, total: (invoice, account, encoder, label, creative, f"I{creative}", quantity, total and Decimal(total))
+    items = spark.createDataFrame([item("A", "dev", 1, "x", 1, 2, 30), item("A", "dev", 1, "y", 2, 2, 30), item("A", "dev", 1, "y", 2, 2, 30),
+                                   item("B", "lab", 1, "x", 1, 2, 40), item("B", "lab", 2, "x", 1, 2, 40), item("B", "lab", 2, "z", 3, 1, None)], kind)
+    lines = lambda today: sorted(tuple(str(value) for value in (row["kind"], row["invoice_id"], row["encoder_id"], row["li_label"], row["encoding_id"], row["li_quantity"], row["li_total"]))
+                                 for row in invoicing.encoder_invoice_lines(items, dt.date(2024, 6, 30), today, ["dev"]).collect())
+    assert lines(dt.date(2024, 7, 1)) == [
+        ("detail", "A", "1", "None", "1", "2", "30.0000"), ("detail", "A", "1", "None", "2", "2", "30.0000"), ("detail", "B", "None", "x", "1", "2", "40.0000"),
+        ("summary", "A", "1", "None", "None", "2", "30.0000"), ("summary", "B", "None", "x", "None", "2", "40.0000")]
+    assert lines(dt.date(2024, 6, 30)) == []
+
+
+def test_weekly_lines_give_a_repeated_total_once(spark):
+    kind = ("invoice_id string, bcw_index double, category string, category_orig string, affiliate string, callsign string, isci string, spot_estimate string, "
+            "cable_estimate string, category_quantity long, category_total double, excluded boolean, exclusion_details struct<exclusion_type: string, exclusion_task_id: string>")
+    item = lambda call, isci, quantity, total, why=None: ("A", 2024.22, "spot", "auto", "AFF", call, isci, None, None, quantity, total, bool(why), why and (why, "T1"))
+    items = spark.createDataFrame([item("K1", "a", 3, 9.0), item("K1", "a", 3, 9.0), item("K2", "b", 3, 9.0), item("K1", "a", 1, 2.0, "manual")], kind)
+    found = sorted((row["kind"], row["callsign"] or "", row["quantity"], row["total"], row["exclusion_type"]) for row in invoicing.weekly_invoice_lines(items).collect())
+    assert found == [("detail", "K1", 3, 9.0, None), ("detail", "K2", 3, 9.0, None), ("exclusion", "K1", 1, 2.0, "manual"), ("summary", "", 3, 9.0, None)]
