@@ -1,9 +1,10 @@
 """Kernel density mode, histograms and per-group statistics of time offsets.
 
-The Gaussian kernel density of each group is evaluated on a fixed grid by
-exploding every sample over the grid points and summing per (group, point)
-with a partial aggregate, so no group's samples are ever collected into one
-task; the mode is then a grouped ``max`` over the per-point sums.
+The Gaussian kernel density of each group is evaluated on a fixed grid.  A
+group's samples are cut into blocks of bounded size, every block becomes one
+array of partial sums over the grid, and the arrays are added up per group; so
+no task holds all samples of a group, and no sample is copied for each grid
+point.  The mode is then a grouped ``max`` over the sums.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ GRID_POINTS = 1200
 GRID_LO = -600.0
 GRID_HI = 600.0
 SIGNIFICANT_DIGITS = 9
+BLOCK = 2_000  # samples of a group evaluated together
 
 
 def grid_value(i: Column) -> Column:
@@ -39,11 +41,19 @@ def kde_mode(samples: DataFrame, key: str, value: str, out: str = "peak") -> Dat
     stats = samples.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                                      F.stddev_samp(value).alias("__s"))
     usable = stats.where((F.col("n") >= 2) & (F.col("__s") > 0)).select(
-        key, (F.col("__s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("__h"))
-    expanded = (samples.select(key, value).join(usable, key)
-                .select(key, value, "__h", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))).alias("__i")))
-    z = (grid_value(F.col("__i")) - F.col(value)) / F.col("__h")
-    dens = expanded.groupBy(key, "__i").agg(F.sum(F.exp(-(z * z) / 2)).alias("__f"))
+        key, (F.col("__s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("__h"),
+        F.ceil(F.col("n") / BLOCK).alias("__blocks"))
+    # Equal samples count together, so that hashing the value spreads a group evenly over its blocks.
+    weighed = samples.groupBy(key, F.col(value).alias("x")).agg(F.count(F.lit(1)).alias("times"))
+    blocks = weighed.join(usable, key).groupBy(key, "__h", F.pmod(F.xxhash64("x"), "__blocks").alias("__block")).agg(
+        F.collect_list(F.struct("x", "times")).alias("__samples"))
+
+    def density(i: Column) -> Column:
+        z = lambda sample: (grid_value(i) - sample["x"]) / F.col("__h")
+        return F.aggregate("__samples", F.lit(0.0), lambda total, sample: total + sample["times"] * F.exp(-(z(sample) * z(sample)) / 2))
+
+    partial = blocks.select(key, F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1)), density)).alias("__i", "__part"))
+    dens = partial.groupBy(key, "__i").agg(F.sum("__part").alias("__f"))
     best = dens.groupBy(key).agg(F.max(F.struct(rounded_significant(F.col("__f")).alias("f"),
                                                 (-F.col("__i")).alias("neg_i"))).alias("__b"))
     peaks = best.select(key, grid_value(-F.col("__b.neg_i")).alias(out))

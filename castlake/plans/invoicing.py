@@ -129,15 +129,11 @@ def task_feed(invoices: DataFrame, tasks: DataFrame, review_status: str = "Revie
     return inserts.unionByName(updates)
 
 
-def active_purchase_orders(pos: DataFrame) -> DataFrame:
-    """Active purchase orders with CRM field names made plain and an
-    integer format id (the source stores it as a float)."""
-    return pos.where(F.coalesce(F.col("Active_PO__c"), F.lit(False))).select(
-        F.col("Id").alias("po_id"), F.col("Name").alias("po_name"), F.col("Account__c").alias("crm_account_id"),
-        F.col("Advertiser__c").alias("crm_advertiser_id"), F.col("PO_Number__c").alias("po_number"),
-        F.col("PO_Type__c").alias("po_type"),
-        F.round(F.col("Format_Number__c")).try_cast("bigint").alias("format_id"),
-        F.col("Start_Date__c").alias("start_date"), F.col("End_Date__c").alias("end_date"))
+def active_purchase_orders(orders: DataFrame) -> DataFrame:
+    """Active purchase orders with an integer format id, which the CRM keeps as a floating-point number."""
+    return orders.where(F.coalesce("active", F.lit(False))).withColumn(
+        "format_id", F.round("format_number").try_cast("bigint")).select(
+        "po_id", "po_name", "crm_account_id", "crm_advertiser_id", "po_number", "po_type", "format_id", "start_date", "end_date")
 
 
 def rates_asof(quotes: DataFrame, dates: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def postal_changes(pageviews: DataFrame) -> DataFrame:
              .select("ip_address", "view_time", "zip_code", "activity_session_id", "page_path", "referrer")
              .distinct())
     order = ["view_time", "zip_code", "activity_session_id", "page_path", "referrer"]
-    prev = with_previous(views, "ip_address", order, F.date_trunc("day", F.col("view_time")),
+    prev = with_previous(views, "ip_address", order, F.date_trunc("hour", F.col("view_time")),
                          ["view_time", "zip_code"])
     changed = prev.where(F.col("prev_view_time").isNotNull() & ~F.col("zip_code").eqNullSafe(F.col("prev_zip_code")))
     days = F.floor((F.unix_micros("view_time") - F.unix_micros("prev_view_time")) / F.lit(SECONDS_PER_DAY * 1_000_000))
