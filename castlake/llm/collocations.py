@@ -7,8 +7,9 @@ subtrees leave the trie as a sorted run.  Runs are written to shared scratch and
 merged per range of phrases, so that the continuations of a very common word are
 spread over many tasks.
 
-A phrase can be frequent only if its words and pairs are.  Words and then pairs
-are therefore counted first, and longer phrases end where a rare pair begins.
+A phrase can be frequent only if all shorter ones in it are.  Words, pairs and
+triples are therefore counted first, by number, and a phrase in a trie ends where
+a rare one begins.
 What is frequent travels to the tasks as bits under hash values, four megabytes
 whatever the corpus: a clash keeps a rare phrase in the count, and never loses one.
 """
@@ -37,6 +38,7 @@ TOP = 2_000         # phrases reported for each language
 SCALE = 2_000_000
 BITS = 1 << 25      # of a filter
 SPREAD = 1_000_003  # sets the first word of a pair apart from the second
+POSITIVE = (1 << 63) - 1
 ID = 18             # bits of a word's number in a task
 BLOCK = 9           # bits of it that choose a container
 HELD = 250_000      # phrases a task's tries hold, and words they take up at once; fewer than there are numbers
@@ -81,22 +83,35 @@ def _codes(words: pa.Array) -> np.ndarray:
     return np.fromiter((0 if word == b"\n" else crc32(word) or 1 for word in words.to_pylist()), np.int64, len(words))
 
 
-def _pairs(codes: np.ndarray) -> np.ndarray:
-    """A number for each pair of neighbours."""
-    return codes[:-1] * SPREAD + codes[1:]
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A number from 0 for each run of ``size`` neighbours."""
+    found = codes
+    for step in range(1, size):
+        found = found[:-1] * SPREAD + codes[step:]
+    return found & POSITIVE
 
 
-def count_codes(docs: DataFrame, words: Filter | None = None) -> DataFrame:
-    """Occurrences of words by language and code, or those of pairs whose words are in a filter; two may share a code."""
+def _frequent(codes: np.ndarray, filters: tuple[Filter, ...]) -> list[np.ndarray]:
+    """Whether the word, pair and so on that starts at each place may be frequent, one array a filter; the line end, 0, never is."""
+    levels = [codes > 0]
+    for size, held in enumerate(filters, 1):
+        if size > 1:
+            levels.append(levels[-1][:-1] & levels[-1][1:])
+        levels[-1][levels[-1]] = held.holds(_runs(codes, size)[levels[-1]])
+    return levels
+
+
+def count_codes(docs: DataFrame, *filters: Filter) -> DataFrame:
+    """Occurrences by language and code of words, or of runs one word longer than those of the last filter; two may share a code.
+
+    Filters of words, pairs and so on leave out runs that hold a rare shorter one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text, distinct in _by_language(batch):
-                codes = _codes(distinct)
-                if words:
-                    kept = (words.holds(codes) & (codes > 0))[text]
-                    found = _pairs(codes[text])[kept[:-1] & kept[1:]]
-                else:
-                    found = codes[text][codes[text] > 0]
+                codes = _codes(distinct)[text]
+                kept = _frequent(codes, filters)[-1]
+                found = _runs(codes, len(filters) + 1)[kept[:-1] & kept[1:] if filters else kept]
                 counts = pc.value_counts(pa.array(found))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *counts.flatten()], names=["lang", "code", "times"])
 
@@ -179,8 +194,8 @@ def _run(lang: str, words: list[bytes], phrases: np.ndarray, times: np.ndarray)
                                          names=["lang", "phrase", "size", "times"])
 
 
-def count_phrases(docs: DataFrame, words: Filter, pairs: Filter) -> DataFrame:
-    """Occurrences by language of the phrases of one to four words whose words and pairs are all in the filters."""
+def count_phrases(docs: DataFrame, words: Filter, pairs: Filter, triples: Filter) -> DataFrame:
+    """Occurrences by language of the phrases of one to four words whose words, pairs and triples are all in the filters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries = Vocabulary(), defaultdict(Trie)
 
@@ -199,11 +214,11 @@ def count_phrases(docs: DataFrame, words: Filter, pairs: Filter) -> DataFrame:
                         vocabulary, tries = Vocabulary(), defaultdict(Trie)
                     numbers = vocabulary.number(distinct.take(pa.array(used[1:])).to_pylist(), codes[used[1:]])
                     part = np.append(0, numbers)[places]
-                    linked = (part[:-1] > 0) & (part[1:] > 0) & pairs.holds(_pairs(vocabulary.codes[part]))
+                    _, paired, tripled = _frequent(vocabulary.codes[part], (words, pairs, triples))
                     starts = np.flatnonzero(part[:HELD])
                     rest, goes_on = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
                     for step in range(1, LONGEST):
-                        goes_on &= linked[starts + step - 1]
+                        goes_on &= paired[starts] if step == 1 else tripled[starts + step - 2]
                         rest = rest << ID | np.where(goes_on, part[starts + step], 0)
                     tries[lang].add(part[starts], rest)
                     if sum(map(len, tries.values())) > HELD:
@@ -227,7 +242,8 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     words = stage(count_codes(docs).groupBy("lang", "code").agg(F.sum("times").alias("times")), "word-counts")
     common = Filter(words, least)
     pairs = Filter(count_codes(docs, common), least)
-    phrases = stage(count_phrases(docs, common, pairs).where(F.col("times") >= least), "phrases")
+    triples = Filter(count_codes(docs, common, pairs), least)
+    phrases = stage(count_phrases(docs, common, pairs, triples).where(F.col("times") >= least), "phrases")
     candidates = phrases.where("size > 1").select("lang", "phrase", "size", F.col("times").alias("a"))
     parts = F.split("phrase", " ")
     cuts = candidates.select("lang", "phrase", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k"), parts.alias("parts")).select(
