@@ -90,14 +90,20 @@ BODIES = (
     ("gpl-2", "general public", f"gnu {PUBLISHED} 2"), ("gpl-3", "general public", f"gnu {PUBLISHED} 3"),
     ("lgpl-2.1", "lesser", f"gnu lesser {PUBLISHED} 2 1"), ("lgpl-3", "lesser", f"gnu lesser {PUBLISHED} 3"), ("agpl-3", "affero", f"gnu affero {PUBLISHED} 3"),
 )
-#: Forms a name is stated in, surest first: how sure, expression around the name.
-FORMS = ((1.0, "spdx license identifier {0}"),
-         (0.95, "(?:licen[cs]ed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the |an? )?{0}(?: licen[cs]e)?"),
-         (0.9, "under (?:the )?(?:terms of )?(?:the |an? )?{0}(?: licen[cs]e)?"),
-         (0.8, "{0} licen[cs]ed?"), (0.5, "licen[cs]e (?:is )?{0}"))
+#: Names that are also those of programs and formats, which things run or are available under.
+PROGRAMS = ("ruby", "vim", "php", "json", "postgresql", "openssl")
+#: Names that are also those of servers, systems and institutions.
+OWNERS = (*PROGRAMS, "mit", "apache-2", "apache-1.1", "bsd", "isc", "ncsa", "zlib", "psf")
+GIVEN = "(?:released|distributed|available|published|provided|shared) under "
+#: Forms a name is stated in, surest first: how sure, expression around the name, labels whose name needs the word license in or behind it.
+FORMS = ((1.0, "spdx license identifier {0}", ()),
+         (0.95, f"(?:licen[cs]ed under |{GIVEN})(?:the )?(?:terms of )?(?:the |an? )?{{0}}(?: licen[cs]e)?", PROGRAMS),
+         (0.9, "under (?:the )?(?:terms of )?(?:the |an? )?{0}(?: licen[cs]e)?", OWNERS),
+         (0.8, "{0} licen[cs]ed?", ()), (0.5, "licen[cs]e (?:is )?{0}", PROGRAMS))
+CALLED_LICENSE = "(?:(?<= licen[cs]e.{0,14})|(?= licen[cs]e ))"
 #: Names that say enough alone.
 PLAIN = ("licen", "cc", "creative commons", "wtfpl")
-ANY = "|".join(["licen[cs]|spdx| cc |cc0|creative commons|general public|public domain|wtfpl|copyleft",
+ANY = "|".join([GIVEN, "licen[cs]|spdx| cc |cc0|creative commons|general public|public domain|wtfpl|copyleft",
                 *dict.fromkeys(keyword for _, keyword, _ in (*SHORT, *STATED, *BODIES))])
 RULE = "struct<rank:int,label:string,base:boolean,score:double,keyword:string,pattern:string>"
 
@@ -109,8 +115,9 @@ def signature_rules() -> list[dict]:
     named += [(label, "creative commons", f"creative commons {name}") for label, name in LONG_NAMES.items()]
     named += [*SHORT, *STATED]
     rules += [(label, False, 0.9, keyword, sentence) for label, keyword, sentence in BODIES]
-    rules += [(label, False, score, keyword, form.format(name)) for score, form in FORMS for label, keyword, name in named]
-    rules += [(label, False, 0.4, keyword, name) for label, keyword, name in named if any(part in name for part in PLAIN) or (label, keyword, name) in SHORT]
+    rules += [(label, False, score, keyword, form.format(name + CALLED_LICENSE * (label in unsure)))
+              for score, form, unsure in FORMS for label, keyword, name in named]
+    rules += [(label, False, 0.4, keyword, name + CALLED_LICENSE * (label in OWNERS)) for label, keyword, name in named if any(part in name for part in PLAIN) or (label, keyword, name) in SHORT]
     return [{"rank": rank, "label": label, "base": base, "score": score, "keyword": keyword, "pattern": f" ({pattern})(?= )"}
             for rank, (label, base, score, keyword, pattern) in enumerate(rules)]
 

@@ -31,15 +31,17 @@ GIVEN = re.compile(r"""(?i)(?:passw(?:or)?d|passphrase|secret|token|api[_-]?key|
 HINT = re.compile(r"(?i)passw|passphrase|secret|token|api[_-]?key|credential|[0-9]")
 NEAR = 40  # characters before and after that count as neighbours
 SECRET_WORDS = re.compile(r"(?i)passw|secret|token|key|auth|bearer|credential|login|private")
+ENCODED = re.compile(r"(?i)base64|data:|image|font/|integrity|encoding")
+#: Parts of an identifier: words in one case, or with a capital first.
+PART = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 OTHER_WORDS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|hash|uuid|revision|version|build|etag|session|order|isbn")
-DICTIONARY = re.compile(
-    "(?i)" + "|".join(sorted(("example sample test demo dummy your change password secret default user admin config index image file data report "
-                              "static assets bundle module version release build script style theme widget article page content upload "
-                              "download archive backup table column value name number string object array public private local remote "
-                              "server client service request response error warning info debug http https www com org net html json "
-                              "the and for with this that from here place holder").split(), key=len, reverse=True)))
+WORDS = ("example sample test demo dummy your change password secret default user admin config index image file data report static "
+         "assets bundle module version release build script style theme widget article page content upload download archive backup "
+         "table column value name number string object array public private local remote server client service request response error "
+         "warning info debug http https www com org net html json the and for with this that from here place holder").split()
+DICTIONARY = re.compile("(?i)" + "|".join(sorted(WORDS, key=len, reverse=True)))
 FEATURES = ("length", "digits", "upper", "symbols", "turns", "entropy", "hex", "dictionary", "slashes", "path", "extension",
-            "secret_words", "other_words", "given", "quoted")
+            "secret_words", "other_words", "given", "quoted", "parts", "encoded")
 
 
 def candidates(text: str) -> list[tuple[int, int, bool]]:
@@ -69,7 +71,8 @@ def describe(text: str, start: int, end: int, given: bool) -> list[float]:
             float(all(sign in string.hexdigits for sign in value)), sum(len(match[0]) for match in DICTIONARY.finditer(value)) / size,
             float(value.count("/")), float(before[-1:] in ("/", "\\", ".", "@", "-") or "://" in before[-12:] or after[:1] in ("/", "@")),
             float(bool(re.search(r"\.[a-z]{2,4}\d?$", value))), float(bool(SECRET_WORDS.search(before))), float(bool(OTHER_WORDS.search(before))),
-            float(given), float(before[-1:] in "\"'" and bool(before))]
+            float(given), float(before[-1:] in "\"'" and bool(before)),
+            sum(len(match[0]) for match in PART.finditer(value)) / size, float(bool(ENCODED.search(before)))]
 
 
 def labelled_findings(count: int = 4000, seed: int = 5) -> Iterator[tuple[str, int, int, bool, int]]:
@@ -84,7 +87,14 @@ def labelled_findings(count: int = 4000, seed: int = 5) -> Iterator[tuple[str, i
                  rng.choice((pick("0123456789abcdef", 32, 64), pick(mixed, 20, 48), pick(mixed + "+/", 40, 64)))),
         lambda: (rng.choice(("password = ", "passwd: ", "secret: ")), rng.choice(('"', "")), pick(mixed + "!#%&*?", 10, 20)),
         lambda: (rng.choice(("use ", "key ", "", "export ")), "", rng.choice(("AKIA", "ghp_", "sk-", "xoxb-", "AIza", "glpat-")) + pick(mixed, 16, 40)))
+    named = lambda: [rng.choice(WORDS) if rng.random() < 0.5 else pick(lower, 3, 9) for _ in range(rng.randint(2, 5))]
+    camel = lambda: "".join(part.capitalize() if at else part for at, part in enumerate(named()))
     false = (
+        # Names in program code, also where they are called or given to a name that speaks of secrets.
+        lambda: (rng.choice(("const ", "var ", "return ", "def ", "self.", "new ", "")), "", f"{camel()}{rng.randint(1, 99)}{rng.choice(('', '()', ' = ' + camel() + '2();'))}"),
+        lambda: (rng.choice(("token = ", "password: ", "api_key = ", "secret = ")), "", rng.choice((camel, lambda: "_".join(named()), lambda: ".".join(named())))() + rng.choice(("", "()", "();", "2", "(self)"))),
+        # Files written into a page as text.
+        lambda: (rng.choice(("data:image/png;base64,", "url(data:font/woff2;base64,", "src=\"data:image/jpeg;base64,", "integrity=\"sha384-")), "", pick(mixed + "+/", 40, 900)),
         lambda: (rng.choice(("commit ", "sha256: ", "md5 ", "checksum ", "revision ", "digest: ")), "", pick("0123456789abcdef", 32, 64)),
         lambda: (rng.choice(("see /", "https://", "in ", "src=\"/")), "", "/".join((word(), word(), f"{word()}-{pick('0123456789abcdef', 6, 12)}.{rng.choice(('js', 'png', 'html'))}"))),
         lambda: ("mail " + word() + ".92@", "", f"{word()}{rng.randint(1, 99)}.example.{rng.choice(('com', 'org', 'net'))}"),
