@@ -181,21 +181,6 @@ def parse_attribute_text(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema)
 
 
-def rename_with_prefix(df: DataFrame, prefix: str) -> DataFrame:
-    """Prefix every column not already carrying the prefix."""
-    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in df.columns if not c.startswith(prefix)})
-
-
-def clean_crm_columns(df: DataFrame, id_col: str, name_col: str, prefix: str = "crm") -> DataFrame:
-    """CRM field names made plain: the '__c' suffix removed, lower-cased, and
-    the id and name columns renamed to ``<prefix>_<object>_id`` / ``_name``
-    style given names."""
-    plain = {c: c[:-3].lower() if c.endswith("__c") else c.lower() for c in df.columns}
-    out = df.withColumnsRenamed(plain)
-    return out.withColumnsRenamed({plain.get(id_col, id_col): f"{prefix}_{plain.get(id_col, id_col)}",
-                                   plain.get(name_col, name_col): f"{prefix}_{plain.get(name_col, name_col)}"})
-
-
 def stringify_except(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Every column but the excluded ones as text; arrays, maps and structs
     keep their shape with text leaves, nested nulls becoming ''."""

@@ -1,12 +1,11 @@
 """Follow parent links (clone_of) to the root of each chain.
 
-Each round is one join of the still-walking rows with the parent lookup, so
-the work per round is distributed and the number of rounds is the longest
-chain, not the number of rows.  The path walked so far rides along as an
-array (its length is the chain length), which detects cycles exactly: when
-the next parent is already on the path, the walk stops and the root is the
-smallest id on the cycle.  Lineage is cut with a reliable checkpoint every
-few rounds.
+Every round doubles the links: a node that knows the ancestor n steps up, and that
+ancestor's own one, knows the one 2n steps up.  A chain of 5,000 links takes 13
+rounds, each one join of the nodes still on their way with all nodes.
+
+Chains that run into a cycle never end.  As depths on a chain have no gaps, a round
+in which no node arrives shows that only such chains are left.
 """
 
 from __future__ import annotations
@@ -18,39 +17,49 @@ from pyspark.sql import functions as F
 
 from castlake.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
+
+def _follow(links: DataFrame) -> tuple[DataFrame, int]:
+    """Rows (id, far, steps, low, open) for links (id, parent), where a null parent ends a chain; and how many stay open.
+
+    ``far`` is the root, ``steps`` links away.  Open rows lead into a cycle: their ``far`` lies on it, and their
+    ``low`` is the smallest id of at least as many nodes from theirs on as the cycle has.
+    """
+    moves = F.col("parent").isNotNull()
+    nodes = cut_lineage(links.select("id", F.coalesce("parent", "id").alias("far"), moves.cast("long").alias("steps"),
+                                     F.col("id").alias("low"), moves.alias("open")))
+    left = nodes.where("open").count()
+    for doubled in count(1):
+        if not left:
+            return nodes, 0
+        ahead = nodes.select(F.col("id").alias("far"), *(F.col(name).alias(f"next_{name}") for name in ("far", "steps", "low", "open")))
+        moved = nodes.where("open").join(ahead, "far").select(
+            "id", F.col("next_far").alias("far"), (F.col("steps") + F.col("next_steps")).alias("steps"),
+            F.least("low", "next_low").alias("low"), F.col("next_open").alias("open"))
+        nodes = cut_lineage(nodes.where("not open").unionByName(moved))
+        before, left = left, nodes.where("open").count()
+        if left == before and 2 ** doubled >= left:
+            return nodes, left
 
 
 def chain_roots(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
-    """``(id, root_id, depth)`` for every node of ``nodes``.
+    """``(id, root_id, depth)`` for every node of ``nodes``, which holds each id once.
 
-    A parent counts only when not null, not 0 and present in ``nodes``.
+    A parent counts only when not null, not 0 and present in ``nodes``.  The root of a chain that runs into a
+    cycle is the smallest id on the cycle, and its depth the number of nodes on the way and on the cycle.
     """
-    ids = nodes.select(F.col(id_col).alias("__id")).distinct()
-    parents = (nodes.where(F.col(parent_col).isNotNull() & (F.col(parent_col) != 0))
-               .select(F.col(id_col).alias("__cur"), F.col(parent_col).alias("__next"))
-               .join(ids.withColumnRenamed("__id", "__next"), "__next", "left_semi"))
-    walking = nodes.select(F.col(id_col).alias("start"), F.col(id_col).alias("__cur"),
-                           F.array(F.col(id_col)).alias("path"))
-    done = None
-    for round_no in count(1):
-        step = walking.join(parents, "__cur", "left")
-        ended = step.where(F.col("__next").isNull()).select(
-            "start", F.col("__cur").alias("root_id"), (F.size("path") - 1).alias("depth"))
-        moving = step.where(F.col("__next").isNotNull())
-        pos = F.array_position(F.col("path"), F.col("__next"))
-        cyc = moving.where(pos > 0).select(
-            "start",
-            F.array_min(F.slice(F.col("path"), pos.cast("int"),
-                                (F.size("path") - pos + 1).cast("int"))).alias("root_id"),
-            F.size("path").alias("depth"))
-        walking = moving.where(pos == 0).select(
-            "start", F.col("__next").alias("__cur"), F.concat("path", F.array("__next")).alias("path"))
-        finished = ended.unionByName(cyc)
-        done = finished if done is None else done.unionByName(finished)
-        if round_no % CHECKPOINT_EVERY == 0:
-            done = cut_lineage(done)
-            walking = cut_lineage(walking)
-        if walking.isEmpty():
-            break
-    return done.select(F.col("start").alias(id_col), "root_id", F.col("depth").cast("int"))
+    known = nodes.select(F.col(id_col).alias("parent")).where("parent != 0")
+    links = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("wanted")).join(
+        known, F.col("wanted") == F.col("parent"), "left").select("id", "parent")
+    found, endless = _follow(links)
+    roots = found.where("not open").select("id", F.col("far").alias("root_id"), F.col("steps").alias("depth"))
+    if endless:
+        lost = found.where("open").select("id", "far", "low")
+        # Many steps on, all of them stand on the cycle, and each of its nodes has one there.
+        cycle = lost.join(lost.select(F.col("far").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("entry"), F.col("low").alias("root_id"))
+        sizes = cycle.groupBy("root_id").agg(F.count("*").alias("size"))
+        ways, _ = _follow(links.join(lost.select("id"), "id", "left_semi").join(
+            cycle.select(F.col("entry").alias("id"), F.lit(True).alias("ends")), "id", "left").select(
+            "id", F.when(F.col("ends").isNull(), F.col("parent")).alias("parent")))
+        roots = roots.unionByName(ways.join(cycle.join(sizes, "root_id"), F.col("far") == F.col("entry")).select(
+            "id", "root_id", (F.col("steps") + F.col("size")).alias("depth")))
+    return roots.select(F.col("id").alias(id_col), "root_id", F.col("depth").cast("int"))

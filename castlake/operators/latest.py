@@ -67,31 +67,3 @@ def current_sessions(web_sessions: DataFrame) -> DataFrame:
     return keep_one(web_sessions.where(F.col("activity_session_id").isNotNull()),
                     ["activity_session_id"],
                     [F.col("created_time"), F.col("url"), F.col("referrer")])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove exact duplicates (over ``cols`` when given)."""
-    return df.select(*(cols or df.columns)).distinct()
-
-
-def concat_tables(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union all by column name; columns missing from a frame become null."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def order_rows(df: DataFrame, keys: Sequence[tuple[str, bool]], within_partitions: bool = False) -> DataFrame:
-    """Sort by ``(column, ascending)`` keys with nulls last either way.
-
-    ``within_partitions`` sorts each partition only (for file layout, no
-    shuffle); otherwise a global range-partitioned sort.
-    """
-    cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
-    return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)
-
-
-def take_slice(df: DataFrame, keys: Sequence[tuple[str, bool]], offset: int, n: int) -> DataFrame:
-    """Rows ``offset`` to ``offset + n`` in the given order (a top-k report)."""
-    return order_rows(df, keys).offset(offset).limit(n)

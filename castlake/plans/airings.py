@@ -24,9 +24,9 @@ from castlake.functions.conform import fill_and_override as fill_override
 from castlake.functions.conform import stamp_audit
 from castlake.operators.latest import current_airings, current_creatives
 from castlake.session import scratch_path, stage
-from castlake.sources.lake import publish, replace_partition, upsert, write_by_period, write_partitioned
+from castlake.sources.lake import publish, replace_partition, write_by_period, write_partitioned
 from castlake.sources.tables import Tables
-from castlake.sources.versions import Store
+from castlake.sources.versions import Store, merge_buckets, update_columns
 
 NATIONAL_MARKET = "808080"
 MISSING_SHOW = -10
@@ -374,9 +374,9 @@ UPSERT_COLUMNS = ["occurrence_id", "encoding_id", "date_time", "broadcaster_id",
                   "origin", "last_updated"]
 
 
-def merge_restated_airings(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
-    """Merge restated airings into the airing table by occurrence_id: listed
+def merge_restated_airings(store: Store, table: str, incoming: DataFrame) -> None:
+    """Merge restated airings into an airing table cut by ``bucket("occurrence_id")``: listed
     columns come from the restatement, the rest stay; new ids are inserted.
-    The merged table is staged and swapped in, never written over itself."""
-    upsert(spark, table_path, current_airings(incoming).select(*UPSERT_COLUMNS), ["occurrence_id"],
-           UPSERT_UPDATE_COLUMNS)
+    Only buckets with restated airings are written again."""
+    store.commit(merge_buckets(store, table, current_airings(incoming).select(*UPSERT_COLUMNS), "occurrence_id",
+                               update_columns(["occurrence_id"], UPSERT_UPDATE_COLUMNS)))

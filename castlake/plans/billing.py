@@ -16,8 +16,9 @@ from castlake.functions import calendar as cal
 from castlake.operators.latest import current_airings, current_creatives
 from castlake.plans.creatives import creative_dimension
 from castlake.session import stage
-from castlake.sources.lake import partition_path, path_exists, replace_by_key, replace_partition, replace_table
+from castlake.sources.lake import replace_table
 from castlake.sources.tables import Tables
+from castlake.sources.versions import Store, merge_buckets, replace_keys
 
 DEFAULT_CURRENCY = "USD"
 MINIMUM_LABEL = "Monthly Minimum Adjustment"
@@ -208,28 +209,25 @@ def annotate_invoice_detail(items: DataFrame) -> DataFrame:
                     F.when(is_inv_first, F.col("__sum")).cast("decimal(18,4)").alias("invoice_total"))
 
 
-def run_monthly_billing(spark: SparkSession, root: str, items: DataFrame, out_root: str,
-                        year: int, month: int) -> DataFrame:
-    """Month-end billing run into the tables under ``out_root``.
+def run_monthly_billing(store: Store, root: str, items: DataFrame, year: int, month: int) -> DataFrame:
+    """Month-end billing run into the tables of ``store``.
 
     Replaces the month's billing snapshot, the month in the airing archive
     and the month's detection summary with partition totals; replaces by
     invoice_id the invoice lines, adjustments, totals, manifest and
     opportunity change set, and drops the month's invoices that ``items`` no
-    longer holds.  Every write is a replacement, so rerunning the
+    longer holds.  All tables change in one commit, and rerunning the
     month leaves the same tables.  Returns one row per invoice.
     """
-    t = Tables(spark, root)
+    spark, t = store.spark, Tables(store.spark, root)
     items = stage(items, "billing-items")
     period = f"{year:04d}-{month:02d}"
-    spec = {"year": year, "month": month}
-    replace_partition(billing_master_rows(t, year, month), f"{out_root}/billing_snapshot", spec)
     archive = current_airings(t.detections).where(
         (F.year("date_time") == year) & (F.month("date_time") == month)).select(
         "occurrence_id", "encoding_id", "date_time", "last_updated")
-    replace_partition(archive, f"{out_root}/airing_archive", spec)
-    replace_partition(summary_with_totals(detection_summary_rows(t), year, month).drop("bcm_year", "bcm_month"),
-                      f"{out_root}/detection_summary", spec)
+    current = items.select("invoice_id").distinct()
+    monthly = {"billing_snapshot": billing_master_rows(t, year, month), "airing_archive": archive, "invoices": current,
+               "detection_summary": summary_with_totals(detection_summary_rows(t), year, month)}
     rules = t.advertiser_rules
     first_day = f"{period}-01"
     last_day = spark.range(1).select(F.last_day(F.make_date(F.lit(year), F.lit(month), F.lit(1)))).first()[0]
@@ -243,21 +241,16 @@ def run_monthly_billing(spark: SparkSession, root: str, items: DataFrame, out_ro
         "opportunities": opportunity_export(items, rules, t.crm_customers, adjustments, totals, first_day,
                                             str(last_day)),
     }
-    # Invoices that the month has held are listed until their rows are replaced, so a stop forgets none.
-    current = items.select("invoice_id").distinct()
-    listed, billed = partition_path(f"{out_root}/invoices", spec), current
-    if path_exists(spark, listed):
-        billed = billed.unionByName(spark.read.parquet(listed)).distinct()
-    billed = stage(billed, "billed-invoices")
-    replace_partition(billed, f"{out_root}/invoices", spec)
-    for name, df in outputs.items():
-        replace_by_key(spark, f"{out_root}/{name}", df, ["invoice_id"], delete_keys=billed)
-    replace_partition(current, f"{out_root}/invoices", spec)
-    tot = spark.read.parquet(f"{out_root}/invoice_totals")
-    adj = spark.read.parquet(f"{out_root}/adjustments").select("invoice_id", F.col("li_price").alias("adjustment"))
-    man = spark.read.parquet(f"{out_root}/manifest").select("invoice_id", "file_name")
-    invoices = items.select("invoice_id").distinct()
-    return (tot.join(invoices, "invoice_id", "left_semi").join(adj, "invoice_id", "left")
+    billed = current
+    if store.holds("invoices"):
+        billed = stage(current.union(store.read("invoices", [period])).distinct(), "billed-invoices")
+    store.commit(*(store.put(name, rows, F.lit(period), gone=[period]) for name, rows in monthly.items()),
+                 *(merge_buckets(store, name, rows, "invoice_id", replace_keys("invoice_id", gone=billed), billed)
+                   for name, rows in outputs.items()))
+    tot = store.read("invoice_totals")
+    adj = store.read("adjustments").select("invoice_id", F.col("li_price").alias("adjustment"))
+    man = store.read("manifest").select("invoice_id", "file_name")
+    return (tot.join(current, "invoice_id", "left_semi").join(adj, "invoice_id", "left")
             .join(man, "invoice_id", "left")
             .select("invoice_id", "grand_quantity", "grand_total", "total_airings", "adjustment", "file_name"))
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from castlake.functions import creative as cf
 from castlake.functions.conform import stamp_audit, conform_timestamps
+from castlake.operators.chains import chain_roots
 from castlake.operators.latest import current_creatives
 from castlake.operators.rules import WINNER_FIELDS, advertiser_changes, explode_code_list, match_advertisers
 from castlake.session import scratch_path, stage
-from castlake.sources.lake import replace_by_key, staging_path, swap_in, write_partitioned
 from castlake.sources.tables import Tables
+from castlake.sources.versions import Store, merge_buckets, replace_keys
 
 LOADABLE_STATUS = "encoded"
 
@@ -221,37 +222,36 @@ def unmatched_customers(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("creatives", F.lit(0).cast("bigint")).alias("creatives")))
 
 
-def load_creative_dimension(spark: SparkSession, root: str, out_path: str,
+def load_creative_dimension(store: Store, root: str, table: str = "creatives",
                             run_id: str | None = None, run_time: datetime | None = None) -> DataFrame:
     """Full load: compute the dimension, reconcile, stamp and write it.
 
-    Writes Parquet partitioned by segment_group and replaces the previous load
+    Writes the table in parts by segment_group and replaces the previous load
     once matched plus unmatched creatives equal the loadable input; raises and
     leaves the previous load in place otherwise.  Returns the reconciliation rows.
     """
-    t = Tables(spark, root)
+    t = Tables(store.spark, root)
     dim = creative_dimension(t)
     run_id = run_id or str(uuid.uuid4())
     run_time = run_time or datetime.now(timezone.utc)
     stamped = stamp_audit(dim, run_id, run_time)
-    staged = staging_path(out_path)
-    write_partitioned(stamped, staged, ["segment_group"])
-    written = spark.read.parquet(staged)
+    earlier = store.parts(table) if store.holds(table) else ()
+    load = store.put(table, stamped, F.col("segment_group"), gone=earlier)
+    written = store.read(table, pending=load)
     loadable = is_loadable(current_creatives(t.encodings, ["format_id", "status"])).agg(F.count(F.lit(1)).alias("loadable"))
     recon = stage(reconcile_matches(t.advertiser_rules, written, loadable), "reconciled")
     bad = recon.where((F.col("kind") == "check") & (F.col("n") != 0)).count()
     if bad:
         raise ValueError("creative dimension does not reconcile with its input")
-    swap_in(spark, staged, out_path)
+    store.commit(load)
     return recon
 
 
 def creative_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the full creative load into scratch space and read the table back."""
-    out = scratch_path(spark, "creative_dimension")
-    load_creative_dimension(spark, root, out)
-    loaded = spark.read.parquet(out).withColumn("segment_group", F.col("segment_group").cast("bigint"))
-    return loaded.select(*DIMENSION_COLUMNS)
+    store = Store(spark, scratch_path(spark, "creative-dimension"))
+    load_creative_dimension(store, root)
+    return store.read("creatives").select(*DIMENSION_COLUMNS)
 
 
 def timestamp_conform(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +262,6 @@ def timestamp_conform(spark: SparkSession, root: str) -> DataFrame:
 
 def clone_chain_roots(spark: SparkSession, root: str) -> DataFrame:
     """Root creative of every clone chain, followed to its end."""
-    from castlake.operators.chains import chain_roots
     c = current_creatives(Tables(spark, root).encodings, ["clone_of"])
     return chain_roots(c, "encoding_id", "clone_of")
 
@@ -296,8 +295,8 @@ def incremental_extract(source: DataFrame, loaded: DataFrame) -> DataFrame:
         "encoding_id", "last_updated", F.when(unseen, F.lit("insert")).otherwise(F.lit("update")).alias("change"))
 
 
-def merge_increment(spark: SparkSession, loaded_path: str, source: DataFrame, extract: DataFrame) -> None:
-    """Merge the selected creatives' current rows into the loaded dimension
-    by encoding_id (staged replace-by-key, so a rerun after a stop is safe)."""
+def merge_increment(store: Store, table: str, source: DataFrame, extract: DataFrame) -> None:
+    """Put the selected creatives' current rows into the loaded table, cut by
+    ``bucket("encoding_id")``, in place of their earlier ones; safe to stop and rerun."""
     rows = current_creatives(source).join(extract.select("encoding_id"), "encoding_id", "left_semi")
-    replace_by_key(spark, loaded_path, rows, ["encoding_id"])
+    store.commit(merge_buckets(store, table, rows, "encoding_id", replace_keys("encoding_id")))

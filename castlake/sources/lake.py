@@ -1,10 +1,7 @@
-"""Lake sinks: partitioned Parquet writes, period and key replacement, upserts,
+"""Lake sinks: partitioned Parquet writes, period replacement, named tables,
 external-table registration, multi-destination publish and CSV reports.
 
-Rewrites never overwrite a path they are reading: the new version is written
-beside the target and put in its place by renaming.  The version before it
-stays beside the target (``.old-...``) unless this run had written it too; if a
-stop leaves the target missing, ``recover`` puts the latest version back.
+Tables whose rows change by key are kept in versions (``castlake.sources.versions``).
 """
 
 from __future__ import annotations
@@ -22,9 +19,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 
-# Tables written by this process; their earlier versions may be removed.
-_written: set[str] = set()
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -78,11 +72,6 @@ def replace_partition(df: DataFrame, path: str, spec: dict,
      .parquet(partition_path(path, spec)))
 
 
-def staging_path(target: str) -> str:
-    """A new folder name beside ``target``, on the same file system."""
-    return f"{target.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
-
-
 def _move(spark: SparkSession, source: str, target: str) -> None:
     fs, old = _fs(spark, source)
     _, new = _fs(spark, target)
@@ -91,84 +80,6 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Put a staged table in the target's place by renaming both."""
-    target = target.rstrip("/")
-    old = f"{target}.old-{uuid.uuid4().hex[:12]}"
-    if path_exists(spark, target):
-        _move(spark, target, old)
-    _move(spark, staged, target)
-    if target in _written:
-        remove_own_folder(spark, old)
-    _written.add(target)
-
-
-def recover(spark: SparkSession, target: str) -> bool:
-    """Whether ``target`` exists, after putting back its latest version if a stop left it missing."""
-    target = target.rstrip("/")
-    if path_exists(spark, target):
-        return True
-    fs, pattern = _fs(spark, f"{target}.old-*")
-    versions = sorted(fs.globStatus(pattern) or [], key=lambda status: status.getModificationTime())
-    if versions:
-        _move(spark, versions[-1].getPath().toString(), target)
-    return bool(versions)
-
-
-def staged_rewrite(spark: SparkSession, new_table: DataFrame, target: str) -> None:
-    """Write ``new_table`` (which may read ``target``) beside the target, then swap."""
-    staged = staging_path(target)
-    new_table.write.mode("overwrite").parquet(staged)
-    swap_in(spark, staged, target)
-
-
-def replace_by_key(spark: SparkSession, target: str, batch: DataFrame,
-                   keys: Sequence[str], delete_keys: DataFrame | None = None) -> None:
-    """Delete every stored row whose key is in ``batch`` (or in
-    ``delete_keys`` when given), then append the batch.
-
-    Creates the target when absent.  Idempotent: rerunning with the same
-    batch leaves the same table.
-    """
-    if not recover(spark, target):
-        batch.write.mode("overwrite").parquet(target)
-        return
-    current = spark.read.parquet(target)
-    gone = (delete_keys if delete_keys is not None else batch).select(*keys).distinct()
-    merged = current.join(gone, list(keys), "left_anti").select(*current.columns).unionByName(batch)
-    staged_rewrite(spark, merged, target)
-
-
-def merge_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
-               update_cols: Sequence[str]) -> DataFrame:
-    """MERGE by key: listed columns come from ``incoming`` on a match, others
-    stay; unmatched incoming rows are inserted whole."""
-    t, i = target.alias("t"), incoming.alias("i")
-    cond = [F.col(f"t.{k}") == F.col(f"i.{k}") for k in keys]
-    joined = t.join(i, cond, "full_outer")
-    matched_t = F.col(f"t.{keys[0]}").isNotNull()
-    out: list[Column] = []
-    for c in target.columns:
-        if c in keys:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"i.{c}")).alias(c))
-        elif c in update_cols:
-            out.append(F.when(F.col(f"i.{keys[0]}").isNotNull(), F.col(f"i.{c}"))
-                       .otherwise(F.col(f"t.{c}")).alias(c))
-        else:
-            out.append(F.when(matched_t, F.col(f"t.{c}")).otherwise(F.col(f"i.{c}")).alias(c))
-    return joined.select(*out)
-
-
-def upsert(spark: SparkSession, target: str, incoming: DataFrame, keys: Sequence[str],
-           update_cols: Sequence[str]) -> None:
-    """Merge ``incoming`` into the Parquet table at ``target`` (staged swap)."""
-    if not recover(spark, target):
-        incoming.write.mode("overwrite").parquet(target)
-        return
-    merged = merge_rows(spark.read.parquet(target), incoming, keys, update_cols)
-    staged_rewrite(spark, merged, target)
-
-
 def register_external(spark: SparkSession, name: str, path: str,
                       partition_cols: Sequence[str] = ()) -> DataFrame:
     """Expose a Parquet folder as a catalog table and discover its partitions."""
@@ -317,13 +228,19 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     The rows are written to a new folder of the warehouse and registered under
     another name first, so ``df`` may read the table it replaces and a failed
     run leaves the old table readable.  The earlier version's files stay.
+    With the same columns as before, the name moves to the new folder in one step of the catalog.
     """
     run = uuid.uuid4().hex[:12]
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.split('.')[-1]}-{run}"
     df.write.parquet(path)
+    replaces = spark.catalog.tableExists(name)
+    external = replaces and spark.catalog.getTable(name).tableType == "EXTERNAL"
+    if external and spark.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
     incoming, outgoing = f"{name}_new_{run}", f"{name}_old_{run}"
     spark.catalog.createTable(incoming, path=path, source="parquet", schema=df.schema)
-    replaces = spark.catalog.tableExists(name)
     if replaces:
         spark.sql(f"ALTER TABLE {name} RENAME TO {outgoing}")
     try:
@@ -333,5 +250,5 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
             spark.sql(f"ALTER TABLE {outgoing} RENAME TO {name}")
         raise
     # Dropping an external table forgets its name only; a managed one would lose its files and is kept.
-    if replaces and spark.catalog.getTable(outgoing).tableType == "EXTERNAL":
+    if external:
         spark.sql(f"DROP TABLE {outgoing}")

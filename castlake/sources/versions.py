@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -144,6 +144,17 @@ def merge_buckets(store: Store, table: str, batch: DataFrame, key: str, merge: C
     return store.put(table, merge(stored, batch), bucket(key), touched)
 
 
-def replace_keys(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge in which rows of the batch take the place of stored ones with the same keys."""
-    return lambda stored, new: stored.join(new.select(*keys).distinct(), list(keys), "left_anti").unionByName(new)
+def replace_keys(*keys: str, gone: DataFrame | None = None) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which rows of the batch take the place of stored ones with the same keys, or with those in ``gone``."""
+    return lambda stored, new: stored.join((new if gone is None else gone).select(*keys).distinct(), list(keys), "left_anti").unionByName(new)
+
+
+def update_columns(keys: Sequence[str], updated: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which stored rows take the ``updated`` columns of the batch and keep the others; rows with new keys are added whole."""
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        old, fresh = (F.col(side) for side in ("_old", "_new"))
+        same = reduce(lambda a, b: a & b, (old[key] == fresh[key] for key in keys))
+        pairs = stored.select(F.struct("*").alias("_old")).join(new.select(F.struct("*").alias("_new")), same, "full_outer")
+        return pairs.select(*(F.when(fresh.isNull() if name in updated else old.isNotNull(), old[name]).otherwise(fresh[name]).alias(name)
+                              for name in stored.columns))
+    return merge

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from castlake.functions import calendar as cal
 from castlake.functions import conform
-from castlake.operators.latest import order_rows, take_slice
 from castlake.sources import lake
+from castlake.sources.versions import Store, bucket, merge_buckets, update_columns
 
 
 def test_enforce_schema_adds_coerces_and_keeps_extras(spark):
@@ -39,11 +39,7 @@ def test_parse_attribute_text_python_literal(spark):
     assert (got["isci"], got["length"], got["live"]) == ("AB12", None, True)
 
 
-def test_rename_clean_stringify_and_values(spark):
-    df = spark.createDataFrame([(1, "n")], "format_id long, name string")
-    assert conform.rename_with_prefix(df, "format_").columns == ["format_id", "format_name"]
-    crm = spark.createDataFrame([("a", "b", "c")], "Id string, Name string, Account__c string")
-    assert conform.clean_crm_columns(crm, "Id", "Name").columns == ["crm_id", "crm_name", "account"]
+def test_stringify_and_clean_values(spark):
     nested = spark.createDataFrame([(1, [1, None], {"k": None}, 2.5)],
                                    "keep int, arr array<int>, m map<string,int>, x double")
     row = conform.stringify_except(nested, ["keep"]).collect()[0]
@@ -53,12 +49,6 @@ def test_rename_clean_stringify_and_values(spark):
         (None, "2024"), (1.0, "24"), (2.0, None), (3.0, None)]
 
 
-def test_order_and_slice_put_nulls_last(spark):
-    df = spark.createDataFrame([(None,), (3,), (1,), (2,)], "v int")
-    assert [r[0] for r in order_rows(df, [("v", False)]).collect()] == [3, 2, 1, None]
-    assert [r[0] for r in take_slice(df, [("v", True)], 1, 2).collect()] == [2, 3]
-
-
 def test_month_windows_and_billing_period(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 15), 2024.1), (dt.date(2024, 1, 15), 2024.02),
                                 (dt.date(2024, 1, 15), 2024.13)], "d date, idx double")
@@ -71,30 +61,25 @@ def test_month_windows_and_billing_period(spark):
     assert rows[1]["last_day"] == dt.date(2024, 2, 29) and rows[2]["period"] is None
 
 
-def test_replace_partition_and_key_are_idempotent(spark, tmp_path):
+def test_replace_partition_is_idempotent(spark, tmp_path):
     base = str(tmp_path / "t")
     df = spark.createDataFrame([(1, 2024, 9), (2, 2024, 10)], "id long, year int, month int")
     lake.write_partitioned(df, base, ["year", "month"])
     lake.replace_partition(spark.createDataFrame([], "id long"), base, {"year": 2024, "month": 9})
     lake.replace_partition(spark.createDataFrame([], "id long"), base, {"year": 2024, "month": 9})
     assert [tuple(r) for r in lake.read_partitioned(spark, base).collect()] == [(2, 2024, 10)]
-    keyed = str(tmp_path / "k")
-    lake.replace_by_key(spark, keyed, spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), ["id"])
-    for _ in range(2):
-        lake.replace_by_key(spark, keyed, spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string"), ["id"])
-    assert sorted(tuple(r) for r in spark.read.parquet(keyed).collect()) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_upsert_keeps_unlisted_columns(spark, tmp_path):
-    target = str(tmp_path / "u")
-    spark.createDataFrame([(1, "x", 10), (2, "y", 20)], "id long, keep string, upd long").write.parquet(target)
+    store = Store(spark, str(tmp_path / "u"))
+    store.commit(store.put("t", spark.createDataFrame([(1, "x", 10), (2, "y", 20)], "id long, keep string, upd long"), bucket("id")))
     incoming = spark.createDataFrame([(2, "new", 99), (3, "z", 30)], "id long, keep string, upd long")
     for _ in range(2):
-        lake.upsert(spark, target, incoming, ["id"], ["upd"])
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "x", 10), (2, "y", 99), (3, "z", 30)]
+        store.commit(merge_buckets(store, "t", incoming, "id", update_columns(["id"], ["upd"])))
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "x", 10), (2, "y", 99), (3, "z", 30)]
 
 
-def test_replace_table_swaps_rows_and_columns(spark):
+def test_replace_table_swaps_rows_and_columns(spark, monkeypatch):
     name = "replaced_table"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     lake.replace_table(spark, spark.range(3), name)
@@ -104,6 +89,11 @@ def test_replace_table_swaps_rows_and_columns(spark):
     with pytest.raises(Exception):
         lake.replace_table(spark, spark.range(1).selectExpr("raise_error('made up for the test') AS next"), name)
     assert spark.table(name).count() == 3
+    # With the same columns the name is never missing: it moves in one step.
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.catalog, "createTable", None)
+        lake.replace_table(spark, spark.table(name).where("next > 1"), name)
+    assert sorted(r[0] for r in spark.table(name).collect()) == [2, 3]
     lake.replace_table(spark, spark.table(name).where("false"), name)
     assert spark.table(name).columns == ["next"] and spark.table(name).count() == 0
     spark.sql(f"DROP TABLE {name}")

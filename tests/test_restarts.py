@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from castlake.functions.creative import duration_seconds
 from castlake.operators.chains import chain_roots
 from castlake.plans import billing
 from castlake.plans.invoicing import rates_asof
-from castlake.sources import lake
+from castlake.sources import lake, versions
+from castlake.sources.versions import Store, merge_buckets, replace_keys
 
 
 def table(spark, rows):
@@ -61,22 +63,21 @@ def test_failed_optional_destination_is_tried_again(spark, tmp_path):
     assert write(str(tmp_path / "c"))["failed"] == {} and stored(spark, str(tmp_path / "c")) == rows == stored(spark, first)
 
 
-def test_stop_during_swap_leaves_a_table(spark, tmp_path, monkeypatch):
-    path, real = str(tmp_path / "keyed"), lake._move
-    table(spark, [(1, 1), (2, 1)]).write.parquet(path)
+def test_stop_before_commit_leaves_the_table(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"))
+    replace = lambda rows: store.commit(merge_buckets(store, "keyed", table(spark, rows), "id", replace_keys("id")))
+    rows = lambda: sorted(map(tuple, store.read("keyed").collect()))
+    replace([(1, 1), (2, 1)])
 
-    def stops(session, source, target):
-        if ".new-" in source:
-            raise RuntimeError("stopped")
-        real(session, source, target)
+    def stops(*args, **kwargs):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(lake, "_move", stops)
-    with pytest.raises(RuntimeError):
-        lake.replace_by_key(spark, path, table(spark, [(2, 5)]), ["id"])
-    monkeypatch.setattr(lake, "_move", real)
-    assert lake.recover(spark, path) and stored(spark, path) == [(1, 1), (2, 1)]
-    lake.replace_by_key(spark, path, table(spark, [(2, 5)]), ["id"])
-    assert stored(spark, path) == [(1, 1), (2, 5)]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, "write_text", stops)
+        replace([(2, 5)])
+    assert rows() == [(1, 1), (2, 1)]
+    replace([(2, 5)])
+    assert rows() == [(1, 1), (2, 5)]
 
 
 def test_one_partition_value_is_written_by_several_tasks(spark, tmp_path):
@@ -112,21 +113,33 @@ def test_two_quotes_on_one_date(spark):
     assert [r["rate"] for r in rows] == [None, 0.25, 0.25, 0.25, 0.2, 0.2]
 
 
-def test_chain_of_a_hundred_links(spark):
-    nodes = spark.createDataFrame([(n, n - 1) for n in range(1, 71)], "id long, parent long")
-    assert {(r["root_id"]) for r in chain_roots(nodes, "id", "parent").collect()} == {1}
+def test_long_chains_and_cycles(spark):
+    rng = random.Random(4)
+    parent = {n: n - 1 for n in range(1, 5002)} | {n: rng.randrange(6001, 6301) for n in range(6001, 6301)}
+    parent |= {7000: 7000, 7001: 7000, 7002: None, 7003: 0, 7004: 9999} | {n: 8001 + (n - 8000) % 70 for n in range(8001, 8071)}
+    expected = {}
+    for node in parent:
+        path, at = {}, node
+        while at in parent and at not in path:
+            path[at] = len(path)
+            last, at = at, parent[at]
+        cycle = [seen for seen in path if at in path and path[seen] >= path[at]]
+        expected[node] = (min(cycle), len(path)) if cycle else (last, len(path) - 1)
+    nodes = spark.createDataFrame(list(parent.items()), "id long, parent long")
+    assert {row["id"]: (row["root_id"], row["depth"]) for row in chain_roots(nodes, "id", "parent").collect()} == expected
 
 
 def test_billing_rerun_leaves_no_stale_rows(spark, sf001, tmp_path):
     limit = billing.Tables(spark, sf001).advertiser_rules.where("min_applied_at = 'account' and min_value > 100").select("crm_advertiser_id", "min_value").first()
+    store = Store(spark, str(tmp_path / "billing"))
     kind = "invoice_id string, crm_account_id string, crm_advertiser_id string, isci string, li_quantity long, li_price decimal(18,4), li_total decimal(18,4)"
 
     def run(*items):
         from decimal import Decimal
         rows = [(invoice, "acct", limit[0], "ISCI", 1, Decimal(total), Decimal(total)) for invoice, total in items]
         return {r["invoice_id"]: r["adjustment"] for r in billing.run_monthly_billing(
-            spark, sf001, spark.createDataFrame(rows, kind), str(tmp_path / "billing"), 2024, 6).collect()}
+            store, sf001, spark.createDataFrame(rows, kind), 2024, 6).collect()}
 
     assert run(("a", 1), ("b", 1))["a"] is not None
     assert run(("a", int(limit[1]) + 1)) == {"a": None}
-    assert {r[0] for r in spark.read.parquet(str(tmp_path / "billing/invoice_totals")).select("invoice_id").collect()} == {"a"}
+    assert {r[0] for r in store.read("invoice_totals").select("invoice_id").collect()} == {"a"}
