@@ -1,11 +1,11 @@
 """Mixing sources to target weights by apportioned blocks of words.
 
 Sainte-Lague apportionment gives the next block to the party with the highest
-quotient weight / (blocks held + 1/2).  When blocks hold ``block`` words and a
-party's weight is the words it should get, the blocks handed out are those with
-a quotient of at least ``block``: each party holds its weight over ``block``,
-rounded.  That needs no queue over all blocks, so every shard of every source
-finds its quota alone.
+quotient weight / (blocks held + 1/2).  The parties are the shards of all sources,
+and a shard's weight is the words it should get.  The blocks handed out are those
+whose quotient reaches a common divisor, so a party holds its weight over that
+divisor, rounded.  The divisor at which all quotas add up to the blocks at hand is
+found from a few sums over the shards; no queue runs over all blocks.
 """
 
 from __future__ import annotations
@@ -62,13 +62,36 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
     return table.select("source", "source_size", "docs", F.least(most, F.col("weight") * level).alias("target"))
 
 
+def _quota(divisor: float | Column) -> Column:
+    """Blocks of a party (weight, most) under a divisor."""
+    return F.least(F.floor(F.col("weight") / divisor + 0.5), F.col("most"))
+
+
+def common_divisor(parties: DataFrame, blocks: int, steps: int = 32) -> float:
+    """The divisor at which the quotas of ``parties`` (weight, most) add up to ``blocks``.
+
+    Every pass sums the quotas under ``steps`` divisors at once and goes on between the two around the goal.  Equal
+    quotients cannot be parted: where they stand at the goal, the quotas stay below it.
+    """
+    low, high = 1e-9, 1e9
+    while high / low > 1 + 1e-14:
+        tried = [low * (high / low) ** (step / (steps + 1)) for step in range(1, steps + 1)]
+        sums = [total or 0 for total in parties.agg(*(F.sum(_quota(F.lit(divisor))) for divisor in tried)).first()]
+        if blocks in sums:
+            return tried[sums.index(blocks)]
+        above = sum(total > blocks for total in sums)
+        low, high = ([low, *tried][above], [*tried, high][above])
+    return high
+
+
 def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", carry: list[str] | None = None,
         weights: tuple[float, ...] = (5.0, 2.0, 1.0), block: int = 1, shard_docs: int = 256, seed: int = 17,
         into: str = "mix") -> DataFrame:
     """``docs`` with a struct: size, source_size, target and taken (words taken, repeats counted).
 
     A source is dealt to shards of about ``shard_docs`` documents, so a source
-    with a third of all rows is as many small groups.  A shard's quota of blocks
+    with a third of all rows is as many small groups.  All quotas of blocks add
+    up to the words that the targets share.  A shard's quota
     covers it whole as often as it fits; the rest goes to the documents that
     come first in a seeded order.  Empty texts take 0.  Null sources form one
     source.  ``carry`` names the columns to return (default: all).  Blocks of
@@ -87,17 +110,23 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     shards = F.ceil(F.col("docs") / shard_docs)
     dealt = (sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
              .withColumn("draw", drawn).withColumn("shard", F.pmod(F.xxhash64("draw"), shards)))
+    # Equal shards differ by less than any word, so that the last blocks find an owner.
+    apart = 1 + F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.lit(1 << 20)) * 2.0 ** -46
+    weighed = {"weight": F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("shard_size") / block * apart,
+               "most": F.floor(REPEATS * F.col("shard_size") / block)}
+    parties = stage(dealt.groupBy("source", "shard", "target", "source_size").agg(F.sum("size").alias("shard_size"))
+                    .select(*(column.alias(name) for name, column in weighed.items())), "shards")
+    wanted = targets.agg(F.sum("target")).first()[0] or 0.0
+    divisor = common_divisor(parties, int(wanted / block + 0.5))
     group = Window.partitionBy("source", "shard")
     before = group.orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    quota = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("shard_size") / block + 0.5) * block,
-                    REPEATS * F.col("shard_size"))
     rounds = F.floor(F.col("quota") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("quota") - rounds * F.col("shard_size") - F.col("before")
     taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
         rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long")
     return (dealt.withColumn("shard_size", F.sum("size").over(group))
             .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-            .withColumn("quota", quota)
+            .withColumns(weighed).withColumn("quota", _quota(F.lit(divisor)) * block)
             .select("row.*", F.struct("size", "source_size", "target", taken.alias("taken")).alias(into)))
 
 
