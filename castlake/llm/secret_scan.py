@@ -32,8 +32,8 @@ HINT = re.compile(r"(?i)passw|passphrase|secret|token|api[_-]?key|credential|[0-
 NEAR = 40  # characters before and after that count as neighbours
 SECRET_WORDS = re.compile(r"(?i)passw|secret|token|key|auth|bearer|credential|login|private")
 ENCODED = re.compile(r"(?i)base64|data:|image|font/|integrity|encoding")
-#: Parts of an identifier: words in one case, or with a capital first.
-PART = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+#: Parts of an identifier: words in one case, or with a capital first, but not the letters of hexadecimal numbers.
+PART = re.compile(r"(?![a-fA-F]+(?:[^a-zA-Z]|$))(?:[A-Z]?[a-z]{3,}|[A-Z]{4,})")
 OTHER_WORDS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|hash|uuid|revision|version|build|etag|session|order|isbn")
 WORDS = ("example sample test demo dummy your change password secret default user admin config index image file data report static "
          "assets bundle module version release build script style theme widget article page content upload download archive backup "
@@ -84,7 +84,7 @@ def labelled_findings(count: int = 4000, seed: int = 5) -> Iterator[tuple[str, i
     words = lambda n: " ".join(word() for _ in range(n))
     real = (
         lambda: (rng.choice(("token = ", "api_key: ", "secret=", "password: ", "auth token ", "private key ")), rng.choice(('"', "'", "")),
-                 rng.choice((pick("0123456789abcdef", 32, 64), pick(mixed, 20, 48), pick(mixed + "+/", 40, 64)))),
+                 rng.choice((pick("0123456789abcdef", 16, 64), pick(mixed, 20, 48), pick(mixed + "+/", 40, 64)))),
         lambda: (rng.choice(("password = ", "passwd: ", "secret: ")), rng.choice(('"', "")), pick(mixed + "!#%&*?", 10, 20)),
         lambda: (rng.choice(("use ", "key ", "", "export ")), "", rng.choice(("AKIA", "ghp_", "sk-", "xoxb-", "AIza", "glpat-")) + pick(mixed, 16, 40)))
     named = lambda: [rng.choice(WORDS) if rng.random() < 0.5 else pick(lower, 3, 9) for _ in range(rng.randint(2, 5))]
