@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from castlake.llm.components import components
 from castlake.session import stage
 
 SAMPLE = 20_000  # distinct vectors that the cell centres are fitted on
-CELL = 2_000     # distinct vectors wanted per cell, and largest block compared at once
+CELL = 2_000     # distinct vectors wanted per cell, and about as many in a block compared at once
 CELLS = 4_096    # most cells
 
 
@@ -37,37 +39,49 @@ def fit_centres(sample: np.ndarray, cells: int, turns: int = 10, seed: int = 7)
     return centres
 
 
-def _compare(block: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of the block's left vectors to its right ones, and what they connect.
+def _near(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
+    """Whether each left unit vector has cosine ``least`` or more to each right one.
 
-    Returns per vector: how many vectors it links with, and the first of its
-    connected set inside the block.  A link counts for the left vector; it counts
-    for the right one too if the left one is not compared in the right one's home
-    cell, where the link would be met again.
+    The product of the leading parts plus that of the other parts' lengths is
+    never below the cosine; it rules out most pairs at a third of the work.
     """
-    left, right = block[block["left"]], block[~block["left"]]
-    hits = _unit(np.stack(left["vector"])) @ _unit(np.stack(right["vector"])).T >= least if len(left) and len(right) else np.zeros((len(left), len(right)), bool)
-    own = left["key"].to_numpy()[:, None] == right["key"].to_numpy()[None]
-    hits &= ~own
+    lead = left.shape[1] // 3 + 1
+    short = lambda units: np.column_stack([units[:, :lead], np.linalg.norm(units[:, lead:], axis=1)]).astype(np.float32)
+    hits = short(left) @ short(right).T >= least - 1e-4  # room for rounding
+    if np.count_nonzero(hits) > hits.size // 100:
+        return left @ right.T >= least
     a, b = np.nonzero(hits)
-    back = np.zeros(len(right), np.int64)
-    if len(a):
-        reached = np.unpackbits(np.stack([np.frombuffer(bits, np.uint8) for bits in left["reached"]]), axis=1).astype(bool)
-        back = (hits & ~reached[:, right["home"].to_numpy()]).T @ left["copies"].to_numpy()
-    keys = np.concatenate([left["key"], right["key"]])
+    hits[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= least
+    return hits
+
+
+def _compare(left: dict, right: dict, least: float) -> pd.DataFrame:
+    """Links between two blocks, or inside one, and what they connect.
+
+    Returns per linked vector: how many vectors it links with, and the first of
+    its connected set inside the two blocks.
+    """
+    (a_keys, a_copies, a_units), (b_keys, b_copies, b_units) = (
+        (np.frombuffer(side["keys"], np.int64), np.frombuffer(side["copies"], np.int64),
+         np.frombuffer(side["units"]).reshape(len(side["keys"]) // 8, -1)) for side in (left, right))
+    hits, alone = _near(a_units, b_units, least), left["block"] == right["block"]
+    if alone:
+        np.fill_diagonal(hits, False)
+        hits |= hits.T
+    a, b = np.nonzero(hits)
+    links = [np.bincount(a, b_copies[b], len(a_keys))] + ([] if alone else [np.bincount(b, a_copies[a], len(b_keys))])
+    keys = a_keys if alone else np.concatenate([a_keys, b_keys])
     names, node = np.unique(keys, return_inverse=True)
-    label, a, b = np.arange(len(names)), node[a], node[len(left) + b]
-    while True:
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
+    a, b, label = node[a], node[b if alone else b + len(a_keys)], np.arange(len(names))
+    while len(a):
+        low, before = np.minimum(label[a], label[b]), label.copy()
         np.minimum.at(label, a, low)
         np.minimum.at(label, b, low)
         label = label[label]
         if (label == before).all():
             break
-    links = np.concatenate([hits @ right["copies"].to_numpy(), back]).astype(np.int64)
-    out = pd.DataFrame({"key": keys, "links": links, "first": names[label[node]]})
-    return out[(out["links"] > 0) | (out["first"] != out["key"])]
+    out = pd.DataFrame({"key": keys, "links": np.concatenate(links).astype(np.int64), "first": names[label[node]]})
+    return out[out["links"] > 0]
 
 
 def _links(distinct: DataFrame, total: int, least: float) -> DataFrame:
@@ -75,41 +89,49 @@ def _links(distinct: DataFrame, total: int, least: float) -> DataFrame:
     sample = np.array([row["vector"] for row in distinct.orderBy("key").limit(SAMPLE).select("vector").collect()])
     centres = fit_centres(sample, min(max(total // CELL, 1), CELLS, len(sample)))
     apart = np.maximum([np.linalg.norm(centres - centre, axis=1) for centre in centres], 1e-9)
-    reach = np.sqrt(max(1 - least, 0) / 2) + 1e-6  # and some room for rounding
+    reach = float(np.sqrt(max(2 - 2 * least, 0)) + 1e-6)  # most that two linked vectors lie apart, and some room for rounding
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            near = _unit(np.stack(frame["vector"])) @ centres.T
-            home = near.argmax(axis=1)
-            margin = (near[np.arange(len(near)), home][:, None] - near) / apart[home]
-            margin[np.arange(len(near)), home] = 0
-            within = margin <= reach
-            yield frame.assign(home=home, cells=[np.flatnonzero(row) for row in within], reached=[bits.tobytes() for bits in np.packbits(within, axis=1)])
-
-    placed = stage(distinct.select("key", "copies", "vector").mapInPandas(
-        place, "key long, copies long, vector array<double>, home int, cells array<int>, reached binary"), "placed")
-    held = placed.select("home", F.explode("cells").alias("cell")).groupBy("cell").agg(F.count_if(F.col("cell") == F.col("home")).alias("homes"), F.count("*").alias("all"))
-    blocks = held.where("homes > 0").select("cell", *(F.ceil(F.col(count) / CELL).cast("int").alias(into) for count, into in (("homes", "lefts"), ("all", "rights"))))
-    members = placed.withColumn("cell", F.explode("cells")).drop("cells").join(F.broadcast(blocks), "cell")  # one row a cell, CELLS at most
-    own = lambda count: F.pmod(F.xxhash64("key"), count).cast("int")
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    sides = members.where("cell = home").select(
-        "cell", own("lefts").alias("i"), each("rights").alias("j"), F.lit(True).alias("left"), "key", "copies", "vector", "home", "reached").unionByName(
-        members.select("cell", each("lefts").alias("i"), own("rights").alias("j"), F.lit(False).alias("left"), "key", "copies", "vector", "home",
-                       F.lit(None).cast("binary").alias("reached")))
-    return stage(sides.groupBy("cell", "i", "j").applyInPandas(
-        lambda block: _compare(block, least), "key long, links long, first long"), "found")
+            yield frame.assign(home=(_unit(np.stack(frame["vector"])) @ centres.T).argmax(axis=1))
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        """One row for a block; ``border`` has the least distance of its vectors to the border with each cell."""
+        home, units = block["home"].iloc[0], _unit(np.stack(block["vector"]))
+        near = units @ centres.T
+        return pd.DataFrame({
+            "block": [int(home) << 32 | int(block["part"].iloc[0])], "home": [home],
+            "border": [((near[:, [home]] - near) / apart[home]).min(axis=0)],
+            **{name: [values.tobytes()] for name, values in (("keys", block["key"].to_numpy()), ("copies", block["copies"].to_numpy()), ("units", units))}})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                pair = batch.slice(at, 1).to_pylist()[0]
+                yield pa.RecordBatch.from_pandas(_compare(pair["left"], pair["right"], least), preserve_index=False)
+
+    placed = stage(distinct.select("key", "copies", "vector").mapInPandas(place, "key long, copies long, vector array<double>, home int"), "placed")
+    parts = placed.groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("parts"))  # one row a cell, CELLS at most
+    packed = placed.join(F.broadcast(parts), "home").withColumn("part", F.pmod(F.xxhash64("key"), "parts")).groupBy("home", "part").applyInPandas(
+        pack, "block long, home int, border array<double>, keys binary, copies binary, units binary")
+    # Every task pairs some of these files with some others, and reads them again for that: no vector is written once a pair.
+    blocks = stage(packed.repartition(math.ceil(math.sqrt(total / CELL)) + 1), "blocks")
+    left, right = (blocks.select(F.struct("block", "keys", "copies", "units").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in ("block", "home", "border")))
+                   for side in ("left", "right"))
+    close = F.get("left_border", F.col("right_home")) + F.get("right_border", F.col("left_home")) <= reach
+    pairs = left.join(right.hint("shuffle_replicate_nl"), (F.col("left_block") <= F.col("right_block")) & close)
+    return stage(pairs.select("left", "right").mapInArrow(compare, "key long, links long, first long"), "found")
 
 
 def near_vectors(table: DataFrame, id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
     """One row (id, n_links, component_id) per row of ``table``.
 
     Equal vectors are compared once and counted as often as they occur.  Cells
-    are fitted on ``SAMPLE`` vectors; every vector is compared in its own cell
-    and in cells whose border is no further than half the distance of two vectors
-    at cosine ``least``.  Of two linked vectors in different cells, one is always
-    that near to their border, so every link is found.  Crowded cells are split
-    into pairs of blocks, so no task holds a whole cell.  Vectors that
+    are fitted on ``SAMPLE`` vectors; every vector lies in the block of one cell.
+    Two blocks are compared unless the distances of their vectors to the border
+    between their cells add up to more than linked vectors lie apart, so every
+    link is found.  Crowded cells have several blocks, so no task holds a whole
+    cell, and what is written grows with the vectors, not with their pairs.  Vectors that
     are null, zero or hold null or non-finite components, and rows without id,
     link with nothing.  Vectors of different lengths never link; each length has
     cells of its own.
