@@ -3,11 +3,10 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` puts every row of a key in
 one task; one carrier IP can hold a large share of all pageviews.  Here rows
 are windowed within ``(key, chunk)`` (a time bucket, so chunk order agrees
-with the row order), the last row of every chunk is found with a grouped
-``max`` (partial aggregation), and the first row of each chunk takes the
-last row of the key's previous non-empty chunk through a window over the
-chunk summaries, whose size per key is bounded by the number of chunks, not
-of rows.
+with the row order).  Only the first and last row of every chunk go through a
+window over the whole key, where a first row finds the last one of the chunk
+before; there are at most two a chunk, however many rows it has.  All other
+rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -24,17 +23,13 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     row of the same ``key`` in ``order`` (ascending, nulls first); null on a
     key's first row.  ``order`` must be a total order within a key (append a
     unique tie-breaker otherwise) and ``chunk`` non-decreasing along it."""
+    within = Window.partitionBy(key, "__chunk").orderBy(*order)
     rows = df.withColumn("__chunk", chunk)
-    w = Window.partitionBy(key, "__chunk").orderBy(*order)
-    rows = rows.withColumns({f"__lag_{c}": F.lag(c).over(w) for c in carry})
-    rows = rows.withColumn("__first", F.row_number().over(w) == 1)
-    last = rows.groupBy(key, "__chunk").agg(
-        F.max(F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
-                       *[F.col(c).alias(c) for c in carry])).alias("__last"))
-    cw = Window.partitionBy(key).orderBy("__chunk")
-    prev_chunk = last.select(key, "__chunk", F.lag("__last").over(cw).alias("__pl"))
-    joined = rows.join(prev_chunk, [key, "__chunk"], "left")
-    out = joined.withColumns({
-        f"prev_{c}": F.when(F.col("__first"), F.col(f"__pl.{c}")).otherwise(F.col(f"__lag_{c}"))
-        for c in carry})
-    return out.drop("__chunk", "__first", "__pl", *[f"__lag_{c}" for c in carry])
+    rows = rows.withColumns({
+        "__prev": F.lag(F.struct(*carry)).over(within), "__first": F.row_number().over(within) == 1,
+        "__last": F.lead(F.lit(True), 1, False).over(within) == F.lit(False)})
+    ends = rows.where((F.col("__first") | F.col("__last")) & F.col(key).isNotNull())
+    across = Window.partitionBy(key).orderBy("__chunk", F.desc("__first"))
+    firsts = ends.withColumn("__prev", F.lag(F.struct(*carry)).over(across)).where("__first")
+    out = rows.where(~F.col("__first") | F.col(key).isNull()).unionByName(firsts)
+    return out.withColumns({f"prev_{c}": F.col("__prev")[c] for c in carry}).drop("__chunk", "__prev", "__first", "__last")

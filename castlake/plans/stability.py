@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions.web import normalize_postal
 from castlake.operators.sequence import with_previous
-from castlake.session import scratch_path
+from castlake.session import scratch_path, stage
 from castlake.sources.lake import write_csv_report
 from castlake.sources.tables import Tables
 
@@ -25,12 +25,11 @@ SECONDS_PER_DAY = 86_400
 def postal_changes(pageviews: DataFrame) -> DataFrame:
     """Every view whose raw postal code differs from the previous view of the
     same IP (null vs value differs, null vs null does not), with the whole
-    24-hour days since that view.  The first view of an IP yields nothing."""
-    views = (pageviews.where(F.lower(F.trim("country")).isin(*COUNTRIES))
-             .select("ip_address", "view_time", "zip_code", "activity_session_id", "page_path", "referrer")
-             .distinct())
-    order = ["view_time", "zip_code", "activity_session_id", "page_path", "referrer"]
-    prev = with_previous(views, "ip_address", order, F.date_trunc("hour", F.col("view_time")),
+    24-hour days since that view.  The first view of an IP yields nothing.
+    Views of one IP at one time with the same code are alike here, so no other
+    columns are read, and repeated views change nothing."""
+    views = pageviews.where(F.lower(F.trim("country")).isin(*COUNTRIES)).select("ip_address", "view_time", "zip_code")
+    prev = with_previous(views, "ip_address", ["view_time", "zip_code"], F.date_trunc("hour", F.col("view_time")),
                          ["view_time", "zip_code"])
     changed = prev.where(F.col("prev_view_time").isNotNull() & ~F.col("zip_code").eqNullSafe(F.col("prev_zip_code")))
     days = F.floor((F.unix_micros("view_time") - F.unix_micros("prev_view_time")) / F.lit(SECONDS_PER_DAY * 1_000_000))
@@ -116,9 +115,9 @@ def run_stability_study(spark: SparkSession, root: str, out_root: str) -> dict:
     """Write per-IP metrics, state and city summaries as CSV reports (with
     headers) and return their paths plus the overall cache age row."""
     t = Tables(spark, root)
-    changes = postal_changes(t.pageviews)
+    changes = stage(postal_changes(t.pageviews).select("ip_address", "zip_code", "days"), "postal-changes")
     per_ip = ip_metrics(changes)
-    per_postal = ip_postal_metrics(changes)
+    per_postal = stage(ip_postal_metrics(changes), "postal-metrics")
     paths = {n: f"{out_root}/{n}" for n in ("ip_metrics", "state_summary", "city_summary")}
     write_csv_report(per_ip, paths["ip_metrics"])
     state = place_stability(per_postal, t.geos, STATE_LEVEL).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,22 @@ def test_postal_change_day_boundary(spark):
         F.lit(None).cast("string").alias("referrer"))
     got = [(r["zip_code"], r["days"]) for r in stability.postal_changes(pv).orderBy("view_time").collect()]
     assert got == [("10002", 0), (None, 1)]
+
+
+def _views(spark, rows):
+    """Made-up pageviews (ip, time, code); each has a session, page and referrer of its own."""
+    return spark.createDataFrame(
+        [(f"s{n}", when, f"/{n}", f"r{n}", ip, code, "us") for n, (ip, when, code) in enumerate(rows)],
+        "activity_session_id string, view_time timestamp, page_path string, referrer string, ip_address string, zip_code string, country string")
+
+
+def test_postal_changes_shuffle_only_what_they_compare(spark):
+    at = lambda day, hour, minute=0: datetime(2024, 1, day, hour, minute)
+    views = _views(spark, [("a", at(1, 5), "1"), ("a", at(1, 5), "1"), ("a", at(1, 5, 9), "2"), ("a", at(1, 5, 9), "2"), ("a", at(3, 6), "3"),
+                           ("a", at(3, 6), "3"), ("a", at(3, 6), None), ("b", at(1, 5), "1"), ("b", at(9, 5), "1"), ("b", at(9, 6), "4")])
+    changes = stability.postal_changes(views)
+    assert sorted((r["ip_address"], r["prev_zip_code"] or "", r["zip_code"] or "", r["days"]) for r in changes.collect()) == [
+        ("a", "", "3", 0), ("a", "1", "2", 0), ("a", "2", "", 2), ("b", "1", "4", 0)]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert not any(name in line for line in plan.splitlines() if "LogicalRDD" not in line for name in ("page_path", "referrer", "activity_session_id"))
