@@ -30,9 +30,12 @@ def _run(spark: SparkSession, stream: DataFrame, handler, checkpoint: str) -> No
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 8) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def file_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """All files that have arrived since the last run, as one batch.
+
+    A batch rewrites the buckets it touches, mostly all of them, so many small
+    batches would write the whole table as many times."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(source_dir)
 
 
 def ingest_airings(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str) -> DataFrame:
@@ -96,9 +99,10 @@ def credit_sessions_stream(spark: SparkSession, root: str, source_dir: str, out_
 def track_ip_changes(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str) -> DataFrame:
     """Per-IP stability metrics from a pageview stream that arrives out of
     order: views are merged into an IP-bucketed table and, for each batch,
-    the metrics of the IPs it touches are recomputed from all their views."""
+    the metrics of the IPs it touches are recomputed from all their views.
+    The table keeps only what tells where an IP was at a time."""
     store = Store(spark, out_root)
-    cols = SCHEMAS["pageviews"].names
+    cols = ["ip_address", "view_time", "zip_code", "country"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         views = batch.where(F.lower(F.trim("country")).isin(*COUNTRIES)).select(*cols)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from castlake.operators.sequence import with_previous
 from castlake.plans import clicks, clicks_sql, crm, crm_sql, stability, stability_sql
 from castlake.sources.tables import Tables
+from castlake.sources.versions import Store
+from castlake.streaming import ingest
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -94,3 +96,14 @@ def test_postal_changes_shuffle_only_what_they_compare(spark):
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
     assert not any(name in line for line in plan.splitlines() if "LogicalRDD" not in line for name in ("page_path", "referrer", "activity_session_id"))
+
+
+def test_ip_stream_takes_all_arrived_files_in_one_batch(spark, tmp_path):
+    """Each batch rewrites the stored views, so their number must not grow with the files."""
+    views = _views(spark, [(f"ip{n % 3}", datetime(2024, 1, 1 + n), str(n % 5)) for n in range(20)])
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for wave in (0, 1):
+        views.where(F.pmod(F.dayofmonth("view_time"), F.lit(2)) == wave).repartition(10).write.option("maxRecordsPerFile", 1).mode("append").parquet(source)
+        found = ingest.track_ip_changes(spark, source, out, str(tmp_path / "checkpoint"))
+        assert Store(spark, out).version() == wave + 1
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, stability.ip_metrics(stability.postal_changes(views)).collect()))
