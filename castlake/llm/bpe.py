@@ -30,8 +30,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SLICE = 16_000_000  # bytes encoded at once
-TOKENS = 1_000_000  # words put together, or tokens decoded, at once
-WORDS = 25_000      # words in one query
+TOKENS = 250_000    # words put together, or tokens decoded, at once
+WORDS = 10_000      # words in one query
 LONG = 200          # bytes from which a word's equal pairs are contracted together
 
 #: One contraction a round: few rounds, as words are short.
