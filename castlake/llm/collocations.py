@@ -1,17 +1,17 @@
 """Phrase collocations: runs of two to four words that stand together far more often than apart.
 
-Phrases are counted in tries, one per language in every task: the leading bits of
-the first word's number lead to a hash container of phrases, a container that
-grows too large bursts into one per first word, and when memory runs out whole
-subtrees leave the trie as a sorted run.  Runs are written to shared scratch and
-merged per range of phrases, so that the continuations of a very common word are
-spread over many tasks.
-
 A phrase can be frequent only if all shorter ones in it are.  Words, pairs and
-triples are therefore counted first, by number, and a phrase in a trie ends where
-a rare one begins.
+triples are therefore counted first.  Then every place where a frequent pair
+starts gives one row, the words up to where a rare phrase begins, and equal rows
+are added up, in each task before they are shuffled.
 What is frequent travels to the tasks as bits under hash values, four megabytes
 whatever the corpus: a clash keeps a rare phrase in the count, and never loses one.
+
+Tries count the phrases that begin these rows.  Each task has a range of phrases, so
+that one phrase is counted in one task, or in a few at the ends of ranges, however
+many tasks read the texts.  The leading bits of the first word's number lead to a
+hash container of phrases, a container that grows too large bursts into one per
+first word, and when memory runs out whole subtrees leave the trie as a sorted run.
 """
 
 from __future__ import annotations
@@ -101,8 +101,21 @@ def _frequent(codes: np.ndarray, filters: tuple[Filter, ...]) -> list[np.ndarray
     return levels
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """Occurrences of words by language."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text, distinct in _by_language(batch):
+                times = np.bincount(text[_codes(distinct)[text] > 0], minlength=len(distinct))
+                met = np.flatnonzero(times)
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(met)), distinct.take(pa.array(met)).cast(pa.string()),
+                                                  pa.array(times[met])], names=["lang", "phrase", "times"])
+
+    return docs.mapInArrow(run, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+
+
 def count_codes(docs: DataFrame, *filters: Filter) -> DataFrame:
-    """Occurrences by language and code of words, or of runs one word longer than those of the last filter; two may share a code.
+    """Occurrences by language and code of runs one word longer than those of the last filter; two may share a code.
 
     Filters of words, pairs and so on leave out runs that hold a rare shorter one.
     """
@@ -111,25 +124,40 @@ def count_codes(docs: DataFrame, *filters: Filter) -> DataFrame:
             for lang, text, distinct in _by_language(batch):
                 codes = _codes(distinct)[text]
                 kept = _frequent(codes, filters)[-1]
-                found = _runs(codes, len(filters) + 1)[kept[:-1] & kept[1:] if filters else kept]
-                counts = pc.value_counts(pa.array(found))
+                counts = pc.value_counts(pa.array(_runs(codes, len(filters) + 1)[kept[:-1] & kept[1:]]))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), *counts.flatten()], names=["lang", "code", "times"])
 
     return docs.mapInArrow(run, "lang string, code long, times long")
 
 
+def phrase_places(docs: DataFrame, words: Filter, pairs: Filter, triples: Filter) -> DataFrame:
+    """A row for each place where a pair in the filters starts: its language and two to four words, as far as all pairs and triples are in them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text, distinct in _by_language(batch):
+                known = distinct.cast(pa.binary())
+                _, paired, tripled = _frequent(np.append(_codes(distinct)[text], [0] * LONGEST), (words, pairs, triples))
+                starts = np.flatnonzero(paired)
+                size = 2 + tripled[starts] + (tripled[starts] & tripled[starts + 1])
+                for length in range(2, LONGEST + 1):
+                    at = starts[size == length]
+                    parts = [known.take(pa.array(text[at + step])) for step in range(length)]
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(at)), pc.binary_join_element_wise(
+                        *parts, pa.scalar(b" ", pa.binary())).cast(pa.string())], names=["lang", "phrase"])
+
+    return docs.mapInArrow(run, "lang string, phrase string")
+
+
 class Vocabulary:
-    """Numbers from 1 for the frequent words that a task meets; 0 stands for line ends and rare words."""
+    """Numbers from 1 for the words that a task meets; 0 stands where a phrase has ended."""
 
     def __init__(self):
-        self.numbers, self.words, self.codes = {}, [b""], np.zeros(1, np.int64)
+        self.numbers, self.words = {}, [b""]
 
-    def number(self, words: list[bytes], codes: np.ndarray) -> np.ndarray:
+    def number(self, words: list[bytes]) -> np.ndarray:
         numbers = self.numbers
         found = np.fromiter((numbers.setdefault(word, len(numbers) + 1) for word in words), np.int64, len(words))
-        fresh = np.flatnonzero(found >= len(self.words))
-        self.words += [words[at] for at in fresh.tolist()]
-        self.codes = np.concatenate([self.codes, codes[fresh]])
+        self.words += [words[at] for at in np.flatnonzero(found >= len(self.words)).tolist()]
         return found
 
 
@@ -143,21 +171,23 @@ class Trie:
     def __len__(self) -> int:
         return sum(map(len, self.containers.values()))
 
-    def add(self, first: np.ndarray, rest: np.ndarray) -> None:
+    def add(self, first: np.ndarray, rest: np.ndarray, times: np.ndarray) -> None:
         """``rest`` holds the numbers of the following words side by side, 0 where the phrase has ended."""
         block = first >> BLOCK
         deep = self.burst[block]
         path = np.where(deep, first + (1 << ID), block)
         left = np.where(deep, rest, (first & (1 << BLOCK) - 1) << 3 * ID | rest)
         order = np.argsort(path, kind="stable")
-        path, left = path[order], left[order].tolist()
+        path, left, times = path[order], left[order].tolist(), times[order].tolist()
         starts = np.flatnonzero(np.diff(path, prepend=-1)).tolist()
         for at, start, end in zip(path[starts].tolist(), starts, [*starts[1:], len(left)]):
-            self.containers[at].update(left[start:end])
-            if len(self.containers[at]) > BURST and at < 1 << ID:
+            container = self.containers[at]
+            for phrase, more in zip(left[start:end], times[start:end]):
+                container[phrase] += more
+            if len(container) > BURST and at < 1 << ID:
                 self.burst[at] = True
-                for phrase, times in self.containers.pop(at).items():
-                    self.containers[(1 << ID) + (at << BLOCK) + (phrase >> 3 * ID)][phrase & (1 << 3 * ID) - 1] += times
+                for phrase, held in self.containers.pop(at).items():
+                    self.containers[(1 << ID) + (at << BLOCK) + (phrase >> 3 * ID)][phrase & (1 << 3 * ID) - 1] += held
 
     def take(self, leave: int) -> tuple[np.ndarray, np.ndarray]:
         """Removes the largest subtrees until ``leave`` phrases are left; the phrases as columns of words, and their counts."""
@@ -177,13 +207,15 @@ class Trie:
 
 
 def _run(lang: str, words: list[bytes], phrases: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The nodes of subtrees as a sorted run: each phrase of one to four words with its count."""
+    """The nodes of subtrees as a sorted run: each phrase of two to four words with its count."""
     order = np.lexsort(phrases[::-1])
     phrases, times, known = phrases[:, order], times[order], pa.array(words, pa.binary())
     new = np.zeros(len(times), bool)
     new[:1] = True
     for size in range(1, LONGEST + 1 if len(times) else 0):
         new[1:] |= phrases[size - 1, 1:] != phrases[size - 1, :-1]
+        if size == 1:
+            continue
         starts = np.flatnonzero(new)
         counts, real = np.add.reduceat(times, starts), phrases[size - 1, starts] > 0
         nodes = [known.take(pa.array(column[starts][real])) for column in phrases[:size]]
@@ -194,8 +226,11 @@ def _run(lang: str, words: list[bytes], phrases: np.ndarray, times: np.ndarray)
                                          names=["lang", "phrase", "size", "times"])
 
 
-def count_phrases(docs: DataFrame, words: Filter, pairs: Filter, triples: Filter) -> DataFrame:
-    """Occurrences by language of the phrases of one to four words whose words, pairs and triples are all in the filters."""
+def phrase_runs(docs: DataFrame, words: Filter, pairs: Filter, triples: Filter) -> DataFrame:
+    """Counts by language of the phrases of two to four words whose words, pairs and triples are all in the filters.
+
+    A phrase has one row, or a few that add up where a range of phrases ends within it or a trie ran out of memory.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries = Vocabulary(), defaultdict(Trie)
 
@@ -204,30 +239,27 @@ def count_phrases(docs: DataFrame, words: Filter, pairs: Filter, triples: Filter
                 yield from _run(lang, vocabulary.words, *trie.take(leave // len(tries)))
 
         for batch in batches:
-            for lang, text, distinct in _by_language(batch):
-                codes = _codes(distinct)
-                text = np.where((words.holds(codes) & (codes > 0))[text], text, -1)
-                for at in range(0, len(text), HELD):
-                    used, places = np.unique(np.append(text[at:at + HELD + LONGEST - 1], [-1] * LONGEST), return_inverse=True)
-                    if len(vocabulary.words) + len(used) > 1 << ID:
-                        yield from spill(0)
-                        vocabulary, tries = Vocabulary(), defaultdict(Trie)
-                    numbers = vocabulary.number(distinct.take(pa.array(used[1:])).to_pylist(), codes[used[1:]])
-                    part = np.append(0, numbers)[places]
-                    _, paired, tripled = _frequent(vocabulary.codes[part], (words, pairs, triples))
-                    starts = np.flatnonzero(part[:HELD])
-                    rest, goes_on = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
-                    for step in range(1, LONGEST):
-                        goes_on &= paired[starts] if step == 1 else tripled[starts + step - 2]
-                        rest = rest << ID | np.where(goes_on, part[starts + step], 0)
-                    tries[lang].add(part[starts], rest)
-                    if sum(map(len, tries.values())) > HELD:
-                        yield from spill(HELD // 2)
+            for at in range(0, len(batch), HELD // LONGEST):
+                langs, phrases, times = batch.slice(at, HELD // LONGEST).columns
+                parts = pc.split_pattern(phrases.cast(pa.binary()), " ")
+                used = parts.flatten().dictionary_encode()
+                if len(vocabulary.words) + len(used.dictionary) > 1 << ID:
+                    yield from spill(0)
+                    vocabulary, tries = Vocabulary(), defaultdict(Trie)
+                sizes = pc.list_value_length(parts).to_numpy()
+                numbers = np.zeros((len(parts), LONGEST), np.int64)
+                numbers[np.arange(LONGEST) < sizes[:, None]] = vocabulary.number(used.dictionary.to_pylist())[used.indices.to_numpy()]
+                first, second, third, fourth = numbers.T
+                langs = langs.dictionary_encode()
+                for code, lang in enumerate(langs.dictionary.to_pylist()):
+                    here = langs.indices.to_numpy() == code
+                    tries[lang].add(first[here], (second << 2 * ID | third << ID | fourth)[here], times.to_numpy()[here])
+                if sum(map(len, tries.values())) > HELD:
+                    yield from spill(HELD // 2)
         yield from spill(0) if tries else ()
 
-    runs = stage(docs.mapInArrow(run, "lang string, phrase string, size int, times long"), "phrase-runs")
-    return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(
-        F.first("size").alias("size"), F.sum("times").alias("times"))
+    places = phrase_places(docs, words, pairs, triples).groupBy("lang", "phrase").agg(F.count("*").alias("times"))
+    return places.repartitionByRange("lang", "phrase").mapInArrow(run, "lang string, phrase string, size int, times long")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, top: int = TOP, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -239,11 +271,12 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     a null language ``und``; repeated rows count each time; other columns are not read; an empty table gives no rows.
     """
     docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    words = stage(count_codes(docs).groupBy("lang", "code").agg(F.sum("times").alias("times")), "word-counts")
-    common = Filter(words, least)
+    words = stage(count_words(docs), "word-counts")
+    common = Filter(words.select(F.greatest(F.crc32(F.col("phrase").cast("binary")), F.lit(1)).alias("code"), "times"), least)
     pairs = Filter(count_codes(docs, common), least)
     triples = Filter(count_codes(docs, common, pairs), least)
-    phrases = stage(count_phrases(docs, common, pairs, triples).where(F.col("times") >= least), "phrases")
+    longer = phrase_runs(docs, common, pairs, triples).groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("times").alias("times"))
+    phrases = stage(words.withColumn("size", F.lit(1)).unionByName(longer).where(F.col("times") >= least), "phrases")
     candidates = phrases.where("size > 1").select("lang", "phrase", "size", F.col("times").alias("a"))
     parts = F.split("phrase", " ")
     cuts = candidates.select("lang", "phrase", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k"), parts.alias("parts")).select(

@@ -118,6 +118,20 @@ def test_collocations(spark, rows, monkeypatch, small):
     assert collocations.collocations(spark.createDataFrame([], KIND)).count() == 0
 
 
+def test_phrase_counts_leave_few_tasks(spark, monkeypatch):
+    """Twelve tasks that all read the same 40 words give each phrase about once, not twelve times."""
+    monkeypatch.setattr(collocations, "BITS", 256)
+    text = " ".join(f"w{n}" for n in range(40))
+    docs = spark.createDataFrame([("en", text)] * 120, "lang string, text string").repartition(12)
+    whole = collocations.Filter(spark.range(collocations.BITS).selectExpr("id code", "1L times"), 1)
+    runs = collocations.phrase_runs(docs, whole, whole, whole)
+    times = Counter()
+    for row in (rows := runs.collect()):
+        times[row["phrase"]] += row["times"]
+    assert len(times) == 39 + 38 + 37 and set(times.values()) == {120}
+    assert len(rows) < 2 * len(times)
+
+
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
